@@ -51,10 +51,10 @@ def build_pipeline(scaler: Scaler | None, features: Sequence[str], label: str, p
             maxBins=params.max_bins,
             seed=params.seed,
             lossType="logistic",
-            probabilityCol="_probability",
-            rawPredictionCol="_raw",
             predictionCol="_prediction",
         )
+        .setRawPredictionCol("_raw")
+        .setProbabilityCol("_probability")
     )
     return Pipeline(stages=stages)
 
