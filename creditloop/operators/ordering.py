@@ -88,15 +88,15 @@ def positions(
     spark = df.sparkSession
     b = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     bounds = _key_bounds(df, list(order), b, n_rows)
-    tagged = df.withColumn("_bucket", key_bucket(list(order), bounds))
-    sizes = tagged.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*groups, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    tagged = df.withColumn("__bucket", key_bucket(list(order), bounds))
+    sizes = tagged.groupBy(*groups, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy(*groups).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*groups, "__bucket", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
     bound = (len(bounds) + 1) * (max_groups if groups else 1) if (max_groups or not groups) else None
-    within = Window.partitionBy(*groups, "_bucket").orderBy(*[F.col(c) for c in order])
-    numbered = tagged.withColumn("_r", F.row_number().over(within) - 1)
-    out = numbered.join(_maybe_broadcast(offsets, bound), [*groups, "_bucket"])
-    return out.withColumn(name, (F.col("_offset") + F.col("_r")).cast("long")).drop("_bucket", "_r", "_offset")
+    within = Window.partitionBy(*groups, "__bucket").orderBy(*[F.col(c) for c in order])
+    numbered = tagged.withColumn("__rn", F.row_number().over(within) - 1)
+    out = numbered.join(_maybe_broadcast(offsets, bound), [*groups, "__bucket"])
+    return out.withColumn(name, (F.col("__offset") + F.col("__rn")).cast("long")).drop("__bucket", "__rn", "__offset")
 
 
 def cumulative_by_value(

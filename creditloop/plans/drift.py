@@ -29,6 +29,7 @@ from creditloop.operators.features import to_long, value_counts
 from creditloop.operators.psi import bin_counts, edge_arrays, full_grid, psi_from_bins
 from creditloop.operators.quantiles import approx_edges, exact_edges
 from creditloop.operators.registry_views import model_info
+from creditloop.plans.registry_jobs import MODEL_INFO_SQL
 from creditloop.sources import tables as tb
 
 LOG_COLUMNS = ("log_id", "request_id", "ts", "model_version", "endpoint", "probability")
@@ -407,3 +408,38 @@ def drift_by_model_version(spark: SparkSession, folder: str) -> DataFrame:
     """Drift of each production version: its own cutoff against the rows it scored."""
     history, log, _, runs = _inputs(spark, folder)
     return drift_by_version_frames(history, log, runs)
+
+
+# Reference SQL (DuckDB dialect) over the same tables, used by the tests.  The
+# cutoff is the production run's; edges use integer rank arithmetic as the
+# library does.
+FEATURE_QUANTILE_EDGES_SQL = """
+WITH mi AS (""" + MODEL_INFO_SQL + """),
+base AS (
+  SELECT * FROM (
+    SELECT 0 AS position, 'client_income' AS feature, CAST(CAST(client_income AS FLOAT) AS DOUBLE) AS v FROM loan_history WHERE app_date <= (SELECT data_cutoff_date FROM mi WHERE model_name = 'risk-model')
+    UNION ALL SELECT 1, 'credit_amount', CAST(CAST(credit_amount AS FLOAT) AS DOUBLE) FROM loan_history WHERE app_date <= (SELECT data_cutoff_date FROM mi WHERE model_name = 'risk-model')
+    UNION ALL SELECT 2, 'loan_annuity', CAST(CAST(loan_annuity AS FLOAT) AS DOUBLE) FROM loan_history WHERE app_date <= (SELECT data_cutoff_date FROM mi WHERE model_name = 'risk-model')
+    UNION ALL SELECT 3, 'age_days', CAST(CAST(age_days AS FLOAT) AS DOUBLE) FROM loan_history WHERE app_date <= (SELECT data_cutoff_date FROM mi WHERE model_name = 'risk-model')
+    UNION ALL SELECT 4, 'employed_days', CAST(CAST(employed_days AS FLOAT) AS DOUBLE) FROM loan_history WHERE app_date <= (SELECT data_cutoff_date FROM mi WHERE model_name = 'risk-model')
+    UNION ALL SELECT 5, 'registration_days', CAST(CAST(registration_days AS FLOAT) AS DOUBLE) FROM loan_history WHERE app_date <= (SELECT data_cutoff_date FROM mi WHERE model_name = 'risk-model')
+    UNION ALL SELECT 6, 'id_days', CAST(CAST(id_days AS FLOAT) AS DOUBLE) FROM loan_history WHERE app_date <= (SELECT data_cutoff_date FROM mi WHERE model_name = 'risk-model')
+    UNION ALL SELECT 7, 'phone_change', CAST(CAST(phone_change AS FLOAT) AS DOUBLE) FROM loan_history WHERE app_date <= (SELECT data_cutoff_date FROM mi WHERE model_name = 'risk-model')
+    UNION ALL SELECT 8, 'credit_bureau', CAST(CAST(credit_bureau AS FLOAT) AS DOUBLE) FROM loan_history WHERE app_date <= (SELECT data_cutoff_date FROM mi WHERE model_name = 'risk-model')
+    UNION ALL SELECT 9, 'education_days', CAST(CAST(education_days AS FLOAT) AS DOUBLE) FROM loan_history WHERE app_date <= (SELECT data_cutoff_date FROM mi WHERE model_name = 'risk-model')
+  ) WHERE v IS NOT NULL
+), ranked AS (
+  SELECT position, feature, v, row_number() OVER (PARTITION BY position ORDER BY v) - 1 AS r,
+         count(*) OVER (PARTITION BY position) AS n
+  FROM base
+), k AS (SELECT range AS edge_index FROM range(0, 11)),
+t AS (
+  SELECT DISTINCT position, feature, n, edge_index, (edge_index * (n - 1)) // 10 AS lo, (edge_index * (n - 1)) % 10 AS rem
+  FROM ranked, k
+)
+SELECT t.position, t.feature, CAST(t.edge_index AS INTEGER) AS edge_index,
+       a.v + (b.v - a.v) * (t.rem / 10.0) AS edge
+FROM t
+JOIN ranked a ON a.position = t.position AND a.r = t.lo
+JOIN ranked b ON b.position = t.position AND b.r = t.lo + CASE WHEN t.rem > 0 THEN 1 ELSE 0 END
+"""

@@ -79,3 +79,18 @@ def run_log(spark: SparkSession, folder: str) -> DataFrame:
     path = new_work_dir(spark, "runs")
     out.write.mode("append").parquet(path)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB dialect) over the same tables, used by the tests.
+AVERAGE_PRECISION_SQL = """
+WITH g AS (
+  SELECT run_id, model, score, count(*) AS rows, sum(label) AS pos
+  FROM holdout_scores GROUP BY 1, 2, 3
+), c AS (
+  SELECT *, sum(rows) OVER w AS n_cum, sum(pos) OVER w AS tp_cum
+  FROM g WINDOW w AS (PARTITION BY run_id, model ORDER BY score DESC ROWS UNBOUNDED PRECEDING)
+)
+SELECT run_id, model, CAST(sum(rows) AS BIGINT) AS n, CAST(sum(pos) AS BIGINT) AS n_positive,
+       CASE WHEN sum(pos) > 0 THEN sum(pos * tp_cum / n_cum) / sum(pos) ELSE 0.0 END AS average_precision
+FROM c GROUP BY 1, 2
+"""

@@ -230,3 +230,32 @@ __all__ = [
     "monthly_frames",
     "backtest_cutoffs",
 ]
+
+
+def restore_missing_model(history: DataFrame, registry: Registry, model_name: str, version: int,
+                          spec: FeatureSpec = RISK_SPEC) -> None:
+    """Rebuild a registered version whose model folder is absent, from its run record.
+
+    The run record holds the cutoff and tree settings; training is seeded, so
+    refitting on the same slice gives that run's model as this library trains it.
+    """
+    if registry.has_model(model_name, version):
+        return
+    run = registry.run_of_version(model_name, version)
+    if run is None:
+        raise RuntimeError(f"{model_name} version {version} has neither a model nor a run record")
+    p = json.loads(run["params"]) if run["params"] else {}
+    defaults = TreeParams()
+    params = TreeParams(
+        max_depth=int(p.get("max_depth", defaults.max_depth)),
+        learning_rate=float(p.get("learning_rate", defaults.learning_rate)),
+        n_estimators=int(p.get("n_estimators", defaults.n_estimators)),
+        subsample=float(p.get("subsample", defaults.subsample)),
+        colsample=float(p.get("colsample_bytree", defaults.colsample)),
+        seed=int(p.get("random_state", defaults.seed)),
+    )
+    n_rows, _ = check_guards(history, run["cutoff"], spec)
+    split = time_split(history, run["cutoff"], spec, n_rows=n_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    model, _, _ = fit_on_split(split, spec, params)
+    split.unpersist()
+    registry.save_model(model_name, version, Bundle(model, tuple(spec.features), version, run["cutoff"].isoformat(), run["run_id"]))

@@ -214,3 +214,55 @@ def score_table(spark: SparkSession, folder: str) -> DataFrame:
     rt.retrain(history, registry, rt.DEFAULT_RUN_DATE).split.unpersist()
     return score_frame(history, registry.load_production(MODEL_NAME))
 
+
+
+# Reference SQL (DuckDB dialect) over the same tables, used by the tests.
+YEARLY_LABEL_SUMMARY_SQL = """
+SELECT CAST(year(app_date) AS INTEGER) AS year, round(avg(label), 6) AS label_rate, count(*) AS n
+FROM loan_history GROUP BY 1 ORDER BY 1
+"""
+
+TIME_HOLDOUT_SPLIT_SQL = """
+WITH s AS (
+  SELECT row_index, label, row_number() OVER (ORDER BY app_date, row_index) - 1 AS position,
+         count(*) OVER () AS n
+  FROM loan_history WHERE app_date < DATE '2026-01-01'
+)
+SELECT row_index, label, position,
+       CASE WHEN position >= n - n // 10 THEN 'test' ELSE 'train' END AS split
+FROM s
+"""
+
+SPLIT_PROFILE_SQL = """
+SELECT split, count(*) AS n, avg(label) AS positive_rate FROM (""" + TIME_HOLDOUT_SPLIT_SQL + """) GROUP BY split
+"""
+
+CLASS_WEIGHT_SQL = """
+SELECT DATE '2026-01-01' AS cutoff,
+       count(*) FILTER (WHERE label = 0) AS n_negative,
+       count(*) FILTER (WHERE label = 1) AS n_positive,
+       CASE WHEN count(*) FILTER (WHERE label = 1) > 0
+            THEN count(*) FILTER (WHERE label = 0) / count(*) FILTER (WHERE label = 1) END AS positive_weight
+FROM (""" + TIME_HOLDOUT_SPLIT_SQL + """) WHERE split = 'train'
+"""
+
+TRAINING_GUARDS_SQL = """
+SELECT DATE '2026-01-01' AS cutoff, n_rows, n_labels, n_rows // 10 AS n_test,
+       reason IS NULL AS ok, reason
+FROM (
+  SELECT count(*) AS n_rows, count(DISTINCT label) AS n_labels,
+         CASE WHEN count(*) = 0 THEN 'empty' WHEN count(DISTINCT label) < 2 THEN 'one_class'
+              WHEN count(*) // 10 = 0 THEN 'no_holdout' END AS reason
+  FROM loan_history WHERE app_date < DATE '2026-01-01'
+)
+"""
+
+STRATIFIED_FOLDS_SQL = """
+WITH t AS (SELECT * FROM (""" + TIME_HOLDOUT_SPLIT_SQL + """) WHERE split = 'train'),
+r AS (
+  SELECT row_index, label, row_number() OVER (PARTITION BY label ORDER BY position) - 1 AS r,
+         count(*) OVER (PARTITION BY label) AS m
+  FROM t
+)
+SELECT row_index, label, CAST(floor(3 * r / m) AS INTEGER) AS fold FROM r
+"""
