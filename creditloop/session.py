@@ -12,12 +12,21 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs that keep state between runs (registries, logs, stream checkpoints)
-    write below this folder, so every executor can reach it.  It must be set
-    on the session; a job never invents a machine-local folder.
+    write below this folder, so every executor can reach it.  On a cluster it
+    must be set on the session; only a local session falls back to a fresh
+    folder of its own.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+        if path:
+            spark.sparkContext.setCheckpointDir(path)
+    if not path and spark.sparkContext.master.startswith("local"):
+        # A local session runs on one machine, so a local folder is shared by all its tasks.
+        import tempfile
+
+        path = tempfile.mkdtemp(prefix="creditloop-")
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
