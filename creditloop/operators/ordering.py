@@ -20,8 +20,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditloop.functions.search import with_count_below
+
 # Rows of a helper table that may be broadcast without a size check failing.
 BROADCAST_ROW_LIMIT = 2_000_000
+# Up to this many rows, one sorted task per group is cheaper than bucketing;
+# above it the bucketed plans keep every task's share bounded.
+SMALL_ORDER_ROWS = 1_000_000
 
 
 def _cols(names: Sequence[str]) -> list[Column]:
@@ -58,13 +63,14 @@ def _key_bounds(df: DataFrame, keys: Sequence[str], buckets: int, n_rows: int |
     return out
 
 
-def key_bucket(keys: Sequence[str], bounds: list) -> Column:
-    """Number of bounds strictly below the row's key tuple (lexicographic order)."""
+def _with_key_bucket(df: DataFrame, keys: Sequence[str], bounds: list, out: str) -> DataFrame:
+    """Add ``out``: the number of bounds strictly below the row's key tuple (lexicographic order)."""
     if not bounds:
-        return F.lit(0)
+        return df.withColumn(out, F.lit(0))
     key = F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)])
     arr = F.array(*[F.struct(*[F.lit(v).alias(f"k{i}") for i, v in enumerate(b)]) for b in bounds])
-    return F.size(F.filter(arr, lambda b: b < key))
+    work = df.withColumn("__bounds", arr)
+    return with_count_below(work, "__bounds", key, out, len(bounds)).drop("__bounds")
 
 
 def positions(
@@ -86,9 +92,14 @@ def positions(
     within a group, or tied rows are numbered in an arbitrary order.
     """
     spark = df.sparkSession
+    n = n_rows if n_rows is not None else df.count()
+    if n <= SMALL_ORDER_ROWS and buckets is None:
+        # Size-checked small input: a window per group over at most SMALL_ORDER_ROWS rows.
+        w = Window.partitionBy(*groups).orderBy(*[F.col(c) for c in order])
+        return df.withColumn(name, (F.row_number().over(w) - 1).cast("long"))
     b = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    bounds = _key_bounds(df, list(order), b, n_rows)
-    tagged = df.withColumn("__bucket", key_bucket(list(order), bounds))
+    bounds = _key_bounds(df, list(order), b, n)
+    tagged = _with_key_bucket(df, list(order), bounds, "__bucket")
     sizes = tagged.groupBy(*groups, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy(*groups).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*groups, "__bucket", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
@@ -108,23 +119,32 @@ def cumulative_by_value(
     buckets: int = 128,
     accuracy: int = 10_000,
     max_groups: int | None = None,
+    n_rows: int | None = None,
+    small_rows: int | None = None,
 ) -> DataFrame:
     """Add ``cum_<s>`` for each ``s`` in ``sums``: the total of ``s`` over rows of
     the same group whose ``value`` comes at or before this row's in value order.
 
     Intended for tables with one row per (group, distinct value), such as value
     counts; rows with equal values get the same running total only if they are
-    already aggregated.
+    already aggregated.  ``n_rows`` (counted when not given) picks the plan: a
+    window per group for small tables, range buckets above ``SMALL_ORDER_ROWS``.
     """
     key = F.col(value) if not descending else -F.col(value)
     work = df.withColumn("_key", key.cast("double"))
+    n = n_rows if n_rows is not None else df.count()
+    if n <= (SMALL_ORDER_ROWS if small_rows is None else small_rows):
+        upto = Window.partitionBy(*groups).orderBy("_key").rowsBetween(Window.unboundedPreceding, 0)
+        for s in sums:
+            work = work.withColumn(f"cum_{s}", F.sum(s).over(upto))
+        return work.drop("_key")
     fractions = [i / buckets for i in range(1, buckets)]
     bounds = work.groupBy(*groups).agg(
         F.percentile_approx("_key", fractions, accuracy).alias("_bounds")
     )
     limit = (max_groups * buckets if max_groups else None) if groups else buckets
     work = work.join(_maybe_broadcast(bounds, limit), list(groups)) if groups else work.crossJoin(F.broadcast(bounds))
-    work = work.withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("_key")))).drop("_bounds")
+    work = with_count_below(work, "_bounds", F.col("_key"), "_bucket", buckets - 1).drop("_bounds")
     totals = work.groupBy(*groups, "_bucket").agg(*[F.sum(s).alias(f"_t_{s}") for s in sums])
     before = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(

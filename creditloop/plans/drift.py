@@ -30,6 +30,7 @@ from creditloop.operators.psi import bin_counts, edge_arrays, full_grid, psi_fro
 from creditloop.operators.quantiles import approx_edges, exact_edges
 from creditloop.operators.registry_views import model_info
 from creditloop.plans.registry_jobs import MODEL_INFO_SQL
+from creditloop.session import materialize
 from creditloop.sources import tables as tb
 
 LOG_COLUMNS = ("log_id", "request_id", "ts", "model_version", "endpoint", "probability")
@@ -117,7 +118,8 @@ def drift_from_counts(
     ekeys = list(keys if ekeys is None else ekeys)
     if edges is None:
         edges = exact_edges(base_counts, ekeys, buckets, max_groups=max_groups)
-    arrays = edge_arrays(edges, ekeys)
+    # The edge table is tiny and read by every branch below: compute it once.
+    arrays = materialize(edge_arrays(edges, ekeys))
     base_bins, base_tot = bin_counts(base_counts, arrays, ekeys, buckets=buckets, max_groups=max_groups)
     cur_bins, cur_tot = bin_counts(cur_counts, arrays, keys, ekeys, buckets=buckets, max_groups=max_groups)
     grid = _psi_grid(groups, base_bins, base_tot, cur_bins, cur_tot, keys, ekeys, buckets)
@@ -157,12 +159,12 @@ def drift_report_frames(
     cur_long = to_long(flatten_log(recent_log(log, cutoff), spec.features), spec.features)
     edges = approx_edges(base_long) if approximate else None
     return drift_from_counts(
-        value_counts(base_long),
-        value_counts(cur_long),
+        materialize(value_counts(base_long)),
+        materialize(value_counts(cur_long)),
         feature_groups(spark, spec.features),
         threshold=threshold,
         edges=edges,
-    )
+    ).orderBy("position")
 
 
 def verdict_from_report(
@@ -223,14 +225,15 @@ def drift_backfill_frames(
     """
     spark = history.sparkSession
     base_long = to_long(baseline_rows(history, cutoff, spec).select(*spec.features), spec.features)
-    base_counts = value_counts(base_long)
+    base_counts = materialize(value_counts(base_long))
     edges = exact_edges(base_counts, (), buckets, max_groups=64)
-    arrays = edge_arrays(edges)
+    arrays = materialize(edge_arrays(edges))
     base_bins, base_tot = bin_counts(base_counts, arrays, (), buckets=buckets, max_groups=64)
 
     recent = recent_log(log, cutoff).withColumn("day", utc_date(F.col("ts")))
     cur_long = to_long(flatten_log(recent, spec.features).withColumn("day", utc_date(F.col("ts"))), spec.features, keep=["day"])
-    cur_bins, cur_tot = bin_counts(value_counts(cur_long, ["day"]), arrays, ["day"], (), buckets=buckets, max_groups=64)
+    cur_counts = materialize(value_counts(cur_long, ["day"]))
+    cur_bins, cur_tot = bin_counts(cur_counts, arrays, ["day"], (), buckets=buckets, max_groups=64)
     per_day_rows = recent.groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
 
     last_day = log.agg(F.max(utc_date(F.col("ts")))).first()[0]
@@ -292,7 +295,7 @@ def drift_by_version_frames(
     for i, c in reversed(list(enumerate(cutoffs))):
         seg = F.when(F.col(spec.time) <= F.lit(c), F.lit(i)).otherwise(seg)
     base = history.where(F.col(spec.time) <= F.lit(cutoffs[-1])).select(*spec.features, seg.alias("_seg"))
-    seg_counts = value_counts(to_long(base, spec.features, keep=["_seg"]), ["_seg"])
+    seg_counts = materialize(value_counts(to_long(base, spec.features, keep=["_seg"]), ["_seg"]))
     vseg = spark.createDataFrame(
         [(v, cutoffs.index(c)) for v, c in versions], "version int, _upto int"
     )
@@ -308,7 +311,7 @@ def drift_by_version_frames(
     )
     n_recent = cur.groupBy("version").agg(F.count(F.lit(1)).alias("n_recent"))
     cur_flat = cur.select("version", *parse_features(F.col("features"), spec.features))
-    cur_counts = value_counts(to_long(cur_flat, spec.features, keep=["version"]), ["version"])
+    cur_counts = materialize(value_counts(to_long(cur_flat, spec.features, keep=["version"]), ["version"]))
     groups = vtab.select("version").crossJoin(feature_groups(spark, spec.features))
     report = drift_from_counts(
         base_counts, cur_counts, groups, ["version"], ["version"], threshold, buckets, max_groups=64 * max(1, len(versions))
@@ -350,7 +353,7 @@ def feature_quantile_edges(spark: SparkSession, folder: str) -> DataFrame:
     history, _, events, runs = _inputs(spark, folder)
     cutoff = production_cutoff(events, runs)
     long = to_long(baseline_rows(history, cutoff).select(*RISK_SPEC.features), RISK_SPEC.features)
-    return exact_edges(value_counts(long), max_groups=64).select("position", "feature", "edge_index", "edge")
+    return exact_edges(materialize(value_counts(long)), max_groups=64).select("position", "feature", "edge_index", "edge")
 
 
 def approx_quantile_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -366,9 +369,9 @@ def feature_bin_counts(spark: SparkSession, folder: str) -> DataFrame:
     history, log, events, runs = _inputs(spark, folder)
     cutoff = production_cutoff(events, runs)
     spec = RISK_SPEC
-    base_counts = value_counts(to_long(baseline_rows(history, cutoff).select(*spec.features), spec.features))
-    cur_counts = value_counts(to_long(flatten_log(recent_log(log, cutoff)), spec.features))
-    arrays = edge_arrays(exact_edges(base_counts, max_groups=64))
+    base_counts = materialize(value_counts(to_long(baseline_rows(history, cutoff).select(*spec.features), spec.features)))
+    cur_counts = materialize(value_counts(to_long(flatten_log(recent_log(log, cutoff)), spec.features)))
+    arrays = materialize(edge_arrays(exact_edges(base_counts, max_groups=64)))
     groups = full_grid(feature_groups(spark, spec.features))
     out = None
     for side, counts in (("baseline", base_counts), ("current", cur_counts)):

@@ -46,3 +46,17 @@ def new_work_dir(spark: SparkSession, kind: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def materialize(df):
+    """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
+
+    Used for aggregates that several branches of a job read: they are computed
+    once in a single job, later stages see their real size (so small ones are
+    broadcast by adaptive execution), and a lost executor re-reads the files
+    instead of recomputing the scan.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

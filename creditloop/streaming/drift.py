@@ -19,10 +19,11 @@ from pyspark.sql.streaming import StreamingQuery
 from creditloop.config import DRIFT_THRESHOLD, PSI_BUCKETS, RISK_SPEC, FeatureSpec
 from creditloop.functions.timeutil import utc_midnight
 from creditloop.operators.features import to_long, value_counts
-from creditloop.operators.psi import bin_counts, edge_arrays
+from creditloop.operators.psi import assign_bins, bin_counts, edge_arrays
 from creditloop.operators.quantiles import exact_edges
 from creditloop.plans.drift import _psi_grid, feature_groups, flatten_log
 from creditloop.operators.psi import psi_from_bins
+from creditloop.session import materialize
 from creditloop.streaming.scoring import file_stream
 
 LOG_SCHEMA = (
@@ -45,10 +46,10 @@ def start_drift_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     base_long = to_long(history.where(F.col(spec.time) <= F.lit(cutoff)).select(*spec.features), spec.features)
-    base_counts = value_counts(base_long)
-    arrays = edge_arrays(exact_edges(base_counts, max_groups=64)).persist()
+    base_counts = materialize(value_counts(base_long))
+    arrays = materialize(edge_arrays(exact_edges(base_counts, max_groups=64)))
     base_bins, base_tot = bin_counts(base_counts, arrays, max_groups=64)
-    base_bins, base_tot = base_bins.persist(), base_tot.persist()
+    base_bins, base_tot = materialize(base_bins), materialize(base_tot)
     groups = feature_groups(spark, spec.features)
 
     reader = spark.readStream.schema(LOG_SCHEMA)
@@ -56,11 +57,8 @@ def start_drift_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     log = file_stream(reader, spark, log_source).where(F.col("ts") >= utc_midnight(F.lit(cutoff)))
     long = to_long(flatten_log(log, spec.features), spec.features).where(F.col("value").isNotNull())
-    x = F.col("value")
-    inside = (x >= F.element_at("edges", 1)) & (x <= F.element_at("edges", buckets + 1))
-    bin_ = F.least(F.size(F.filter("edges", lambda b: b <= x)), F.lit(buckets)) - 1
-    tagged = long.join(F.broadcast(arrays), ["position", "feature"]).select(
-        "position", "feature", F.when(inside, bin_).alias("bin")
+    tagged = assign_bins(long.join(F.broadcast(arrays), ["position", "feature"]), buckets).select(
+        "position", "feature", "bin"
     )
     counters = tagged.groupBy("position", "feature", "bin").agg(F.count(F.lit(1)).alias("n"))
 

@@ -162,3 +162,18 @@ def test_stream_drift_equals_batch(spark, medium):
     s = stream_drift(spark, medium).toPandas().set_index("feature").sort_index()
     b = drift.drift_report(spark, medium).toPandas().set_index("feature").sort_index()
     pd.testing.assert_frame_equal(s[b.columns], b, check_exact=False, atol=1e-12)
+
+
+def test_bucketed_edges_equal_windowed_edges(spark, medium):
+    h = spark.read.parquet(f"{medium}/loan_history.parquet")
+    counts = value_counts(to_long(h.select(*RISK_FEATURES), RISK_FEATURES))
+    import creditloop.operators.ordering as ordering
+
+    small = exact_edges(counts, max_groups=64).toPandas().sort_values(["position", "edge_index"]).reset_index(drop=True)
+    saved = ordering.SMALL_ORDER_ROWS
+    try:
+        ordering.SMALL_ORDER_ROWS = 0
+        big = exact_edges(counts, max_groups=64).toPandas().sort_values(["position", "edge_index"]).reset_index(drop=True)
+    finally:
+        ordering.SMALL_ORDER_ROWS = saved
+    pd.testing.assert_frame_equal(small, big)

@@ -1,4 +1,5 @@
 import pandas as pd
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -11,9 +12,10 @@ def _skewed(spark):
     return spark.createDataFrame(rows, "row_index long, d string, label int").withColumn("d", F.to_date("d"))
 
 
-def test_positions_match_row_number(spark):
+@pytest.mark.parametrize("buckets", [None, 7])
+def test_positions_match_row_number(spark, buckets):
     df = _skewed(spark)
-    got = positions(df, ["d", "row_index"], buckets=7)
+    got = positions(df, ["d", "row_index"], buckets=buckets)
     ref = df.withColumn("ref", F.row_number().over(Window.orderBy("d", "row_index")) - 1)
     j = got.join(ref.select("row_index", "ref"), "row_index")
     assert j.count() == 3000
@@ -34,12 +36,15 @@ def test_positions_do_not_depend_on_partitioning(spark):
     assert a.exceptAll(b).count() == 0
 
 
-def test_cumulative_by_value(spark):
+@pytest.mark.parametrize("small_rows", [0, 10_000])
+def test_cumulative_by_value(spark, small_rows):
     pdf = pd.DataFrame({"g": ["a"] * 50 + ["b"] * 30, "v": list(range(50)) + list(range(0, 60, 2)), "c": [1, 2] * 40})
     df = spark.createDataFrame(pdf)
-    got = cumulative_by_value(df, ["g"], "v", ["c"], buckets=4, max_groups=2).toPandas().sort_values(["g", "v"])
+    got = cumulative_by_value(df, ["g"], "v", ["c"], buckets=4, max_groups=2, small_rows=small_rows)
+    got = got.toPandas().sort_values(["g", "v"])
     exp = pdf.sort_values(["g", "v"]).groupby("g")["c"].cumsum()
     assert list(got["cum_c"]) == list(exp)
-    desc = cumulative_by_value(df, ["g"], "v", ["c"], descending=True, buckets=3).toPandas().sort_values(["g", "v"])
+    desc = cumulative_by_value(df, ["g"], "v", ["c"], descending=True, buckets=3, small_rows=small_rows)
+    desc = desc.toPandas().sort_values(["g", "v"])
     exp_desc = pdf.sort_values(["g", "v"], ascending=[True, False]).groupby("g")["c"].cumsum()
     assert list(desc.sort_values(["g", "v"], ascending=[True, False])["cum_c"]) == list(exp_desc)
