@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -26,17 +27,21 @@ from creditloop.operators.registry import RUN_COLUMNS, RUNS_SCHEMA, Registry
 from creditloop.operators.scaling import fit_scaler
 from creditloop.operators.splits import GuardError, check_guards, cutoff_profiles, time_split
 from creditloop.operators.training import Bundle
+from creditloop.session import materialize
 
 DEFAULT_RUN_DATE = dt.date(2026, 5, 1)
 
 
 class TrainingRun:
-    """Everything one retrain computes, kept for callers that need more than the record."""
+    """Everything one retrain computes, kept for callers that need more than the record.
 
-    def __init__(self, record: dict, bundle: Bundle, split: DataFrame, scores: DataFrame, promoted: bool):
+    ``test`` holds the holdout rows (id, label, features) as written during the run.
+    """
+
+    def __init__(self, record: dict, bundle: Bundle, test: DataFrame, scores: DataFrame, promoted: bool):
         self.record = record
         self.bundle = bundle
-        self.split = split
+        self.test = test
         self.scores = scores
         self.promoted = promoted
 
@@ -93,6 +98,87 @@ def t_test_values(scores: DataFrame) -> tuple[float | None, float | None]:
     return t, t_two_sided_p(t, df)
 
 
+class Candidate:
+    """A model fitted on one cutoff's train split, with that cutoff's holdout rows."""
+
+    def __init__(self, cutoff: dt.date, params: TreeParams, model, stats: dict, test: DataFrame):
+        self.cutoff = cutoff
+        self.params = params
+        self.model = model
+        self.stats = stats
+        self.test = test
+
+
+def fit_candidate(
+    history: DataFrame, cutoff: dt.date, params: TreeParams = TreeParams(), spec: FeatureSpec = RISK_SPEC
+) -> Candidate:
+    """Slice, split and fit; the holdout rows are written out and the split released.
+
+    Raises ``GuardError`` when the slice is empty, has one class or no holdout.
+    """
+    n_rows, _ = check_guards(history, cutoff, spec)
+    split = time_split(history, cutoff, spec, n_rows=n_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stats = _split_stats(split, spec.label)
+        model, _, _ = fit_on_split(split, spec, params, stats)
+        test = materialize(
+            split.where(F.col("split") == "test").select(spec.id, spec.label, *spec.features, "split")
+        )
+    finally:
+        split.unpersist()
+    return Candidate(cutoff, params, model, stats, test)
+
+
+def decide(
+    candidate: Candidate, registry: Registry, spec: FeatureSpec = RISK_SPEC, model_name: str = MODEL_NAME
+) -> TrainingRun:
+    """Score the holdout with the candidate and the live model, record the run, promote a winner."""
+    cutoff, params, model, stats = candidate.cutoff, candidate.params, candidate.model, candidate.stats
+    run_id = uuid.uuid4().hex
+    test = candidate.test.select(spec.id, spec.label, *spec.features)
+    scores = training.score(model, test).select(spec.id, spec.label, F.lit("candidate").alias("model"), "score")
+    live = registry.load_production(model_name)
+    if live is not None:
+        scores = scores.unionByName(
+            training.score(live.model, test).select(spec.id, spec.label, F.lit("production").alias("model"), "score")
+        )
+    aps = {
+        r["model"]: r["average_precision"]
+        for r in average_precision(scores, ["model"], label=spec.label, max_groups=2).collect()
+    }
+    new_ap, live_ap = aps.get("candidate"), aps.get("production")
+    promote = live_ap is None or new_ap > live_ap
+    p_value = significance = None
+    if promote and live_ap is not None:
+        _, p_value = t_test_values(scores)
+        significance = None if p_value is None else bool(p_value < 0.05)
+    version = registry.latest_version(model_name) + 1 if promote else None
+    record = {
+        "run_id": run_id,
+        "model_name": model_name,
+        "cutoff": cutoff,
+        "params": json.dumps(params.as_params()),
+        "train_size": stats["train_size"],
+        "test_size": stats["test_size"],
+        "positive_class_ratio_train": stats["positive_class_ratio_train"],
+        "positive_class_ratio_test": stats["positive_class_ratio_test"],
+        "average_precision": new_ap,
+        "production_average_precision": live_ap,
+        "comparison_result": None if live_ap is None else f"{new_ap:.4f} vs {live_ap:.4f}",
+        "p_value": p_value,
+        "stat_significance": significance,
+        "status": PROMOTED if promote else NOT_PROMOTED,
+        "version": version,
+    }
+    bundle = Bundle(model, tuple(spec.features), version, cutoff.isoformat(), run_id)
+    if promote:
+        registry.save_model(model_name, version, bundle)
+    registry.append_run(record)
+    if promote:
+        registry.promote(model_name, version)
+    return TrainingRun(record, bundle, candidate.test, scores, promote)
+
+
 def retrain(
     history: DataFrame,
     registry: Registry,
@@ -105,61 +191,7 @@ def retrain(
 
     Raises ``GuardError`` when the slice is empty, has one class or no holdout.
     """
-    n_rows, _ = check_guards(history, cutoff, spec)
-    split = time_split(history, cutoff, spec, n_rows=n_rows).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        stats = _split_stats(split, spec.label)
-        model, scaler, _ = fit_on_split(split, spec, params, stats)
-        run_id = uuid.uuid4().hex
-        test = split.where(F.col("split") == "test").select(spec.id, spec.label, *spec.features)
-        scores = training.score(model, test).select(
-            spec.id, spec.label, F.lit("candidate").alias("model"), "score"
-        )
-        live = registry.load_production(model_name)
-        if live is not None:
-            scores = scores.unionByName(
-                training.score(live.model, test).select(
-                    spec.id, spec.label, F.lit("production").alias("model"), "score"
-                )
-            )
-        aps = {
-            r["model"]: r["average_precision"]
-            for r in average_precision(scores, ["model"], label=spec.label, max_groups=2).collect()
-        }
-        new_ap, live_ap = aps.get("candidate"), aps.get("production")
-        promote = live_ap is None or new_ap > live_ap
-        p_value = significance = None
-        if promote and live_ap is not None:
-            _, p_value = t_test_values(scores)
-            significance = None if p_value is None else bool(p_value < 0.05)
-        version = registry.latest_version(model_name) + 1 if promote else None
-        record = {
-            "run_id": run_id,
-            "model_name": model_name,
-            "cutoff": cutoff,
-            "params": json.dumps(params.as_params()),
-            "train_size": stats["train_size"],
-            "test_size": stats["test_size"],
-            "positive_class_ratio_train": stats["positive_class_ratio_train"],
-            "positive_class_ratio_test": stats["positive_class_ratio_test"],
-            "average_precision": new_ap,
-            "production_average_precision": live_ap,
-            "comparison_result": None if live_ap is None else f"{new_ap:.4f} vs {live_ap:.4f}",
-            "p_value": p_value,
-            "stat_significance": significance,
-            "status": PROMOTED if promote else NOT_PROMOTED,
-            "version": version,
-        }
-        bundle = Bundle(model, tuple(spec.features), version, cutoff.isoformat(), run_id)
-        if promote:
-            registry.save_model(model_name, version, bundle)
-        registry.append_run(record)
-        if promote:
-            registry.promote(model_name, version)
-        return TrainingRun(record, bundle, split, scores, promote)
-    except BaseException:
-        split.unpersist()
-        raise
+    return decide(fit_candidate(history, cutoff, params, spec), registry, spec, model_name)
 
 
 def run_record_frame(spark: SparkSession, records: list[dict]) -> DataFrame:
@@ -170,7 +202,6 @@ def retrain_and_promote_frames(
     history: DataFrame, registry: Registry, cutoff: dt.date, params: TreeParams = TreeParams()
 ) -> DataFrame:
     run = retrain(history, registry, cutoff, params)
-    run.split.unpersist()
     return run_record_frame(history.sparkSession, [run.record])
 
 
@@ -181,18 +212,39 @@ def walk_forward(
     params: TreeParams = TreeParams(),
     spec: FeatureSpec = RISK_SPEC,
     model_name: str = MODEL_NAME,
+    parallel_fits: int = 4,
 ) -> DataFrame:
-    """Retrain at each cutoff in order; a failed cutoff is recorded and the rest still run."""
+    """Retrain at each cutoff in order; a failed cutoff is recorded and the rest still run.
+
+    Candidate fits do not depend on one another, so up to ``parallel_fits`` of
+    them run as concurrent Spark jobs.  Comparison with the live model and
+    promotion then run strictly in cutoff order, so each cutoff is judged
+    against the model the previous ones left in production.
+    """
     spark = history.sparkSession
     cached = history.persist(StorageLevel.MEMORY_AND_DISK)
     profiles = {r["cutoff"]: r for r in cutoff_profiles(cached, cutoffs, spec).collect()}
-    records = []
-    for c in cutoffs:
+
+    def fit_one(c: dt.date):
         try:
-            run = retrain(cached, registry, c, params, spec, model_name)
-            run.split.unpersist()
-            records.append(run.record)
-        except Exception:
+            return fit_candidate(cached, c, params, spec)
+        except Exception as e:  # a failed cutoff is reported, not fatal
+            return e
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
+        futures = {c: pool.submit(fit_one, c) for c in cutoffs}
+        records = []
+        for c in cutoffs:
+            outcome = futures[c].result()
+            run = None
+            if not isinstance(outcome, Exception):
+                try:
+                    run = decide(outcome, registry, spec, model_name)
+                except Exception:
+                    run = None
+            if run is not None:
+                records.append(run.record)
+                continue
             p = profiles[c]
             records.append(
                 {

@@ -35,7 +35,7 @@ def stream_score(spark: SparkSession, folder: str) -> DataFrame:
     """Score the request table read as a stream with the production model; return the log."""
     work = new_work_dir(spark, "stream-score")
     registry = Registry(spark, f"{work}/registry")
-    rt.retrain(tb.read_table(spark, folder, tb.LOAN_HISTORY), registry, rt.DEFAULT_RUN_DATE).split.unpersist()
+    rt.retrain(tb.read_table(spark, folder, tb.LOAN_HISTORY), registry, rt.DEFAULT_RUN_DATE)
     q, _ = start_scoring_stream(
         spark,
         tb.table_path(folder, tb.SCORE_REQUESTS),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -129,36 +130,45 @@ def feature_importance(spark: SparkSession, folder: str, cutoff: dt.date = RUN_D
 
 
 def grid_search(
-    split: DataFrame, grid: list[TreeParams], spec: FeatureSpec = RISK_SPEC, folds: int = 3
+    split: DataFrame, grid: list[TreeParams], spec: FeatureSpec = RISK_SPEC, folds: int = 3, parallel_fits: int = 4
 ) -> tuple[DataFrame, object]:
-    """Mean holdout-fold AP per grid point over stratified folds, and the refit best model."""
+    """Mean holdout-fold AP per grid point over stratified folds, and the refit best model.
+
+    The fold fits are independent Spark jobs and run concurrently (up to
+    ``parallel_fits``); with a single grid point the refit on the whole train
+    split runs alongside them, since its settings are already known.
+    """
     spark = split.sparkSession
     folded = sp.stratified_folds(split, spec, folds).persist(StorageLevel.MEMORY_AND_DISK)
     train = split.where(F.col("split") == "train")
     scaler = fit_scaler(train, spec.features)
     counts = {r[0]: r[1] for r in train.groupBy(spec.label).count().collect()}
     weight = counts.get(0, 0) / counts[1] if counts.get(1) else 1.0
-    results = []
-    for params in grid:
-        aps = []
-        for k in range(folds):
-            fit_rows = folded.where(F.col("fold") != k)
-            model = training.fit(fit_rows, scaler, spec.features, spec.label, params, weight)
-            held = training.score(model, folded.where(F.col("fold") == k).select(spec.label, *spec.features))
-            ap = average_precision(held.withColumn("_g", F.lit(0)), ["_g"], label=spec.label, max_groups=1).first()
-            aps.append(float(ap["average_precision"]))
-        results.append((params, sum(aps) / len(aps)))
+
+    def fold_ap(params: TreeParams, k: int) -> float:
+        model = training.fit(folded.where(F.col("fold") != k), scaler, spec.features, spec.label, params, weight)
+        held = training.score(model, folded.where(F.col("fold") == k).select(spec.label, *spec.features))
+        ap = average_precision(held.withColumn("_g", F.lit(0)), ["_g"], label=spec.label, max_groups=1).first()
+        return float(ap["average_precision"])
+
+    def refit(params: TreeParams):
+        return training.fit(train, scaler, spec.features, spec.label, params, weight)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
+        jobs = {(i, k): pool.submit(fold_ap, p, k) for i, p in enumerate(grid) for k in range(folds)}
+        early = pool.submit(refit, grid[0]) if len(grid) == 1 else None
+        results = [(p, sum(jobs[(i, k)].result() for k in range(folds)) / folds) for i, p in enumerate(grid)]
+        best = max(results, key=lambda r: r[1])[0]
+        model = early.result() if early is not None else refit(best)
     folded.unpersist()
     ordered = sorted((m for _, m in results), reverse=True)
     rows = [
         (p.max_depth, float(p.learning_rate), p.n_estimators, m, 1 + ordered.index(m)) for p, m in results
     ]
-    best = max(results, key=lambda r: r[1])[0]
-    refit = training.fit(train, scaler, spec.features, spec.label, best, weight)
     table = spark.createDataFrame(
         rows, "max_depth int, learning_rate double, n_estimators int, mean_average_precision double, rank int"
     )
-    return table, refit
+    return table, model
 
 
 def grid_search_cv(spark: SparkSession, folder: str, cutoff: dt.date = RUN_DATE) -> DataFrame:
@@ -196,7 +206,7 @@ def model_roundtrip(spark: SparkSession, folder: str, cutoff: dt.date = RUN_DATE
         raise RuntimeError("the production alias does not name the model just promoted")
     if loaded.features != run.bundle.features or loaded.cutoff != run.bundle.cutoff:
         raise RuntimeError("the loaded model's signature or cutoff differs from the saved one")
-    test = run.split.where(F.col("split") == "test").select("row_index", *RISK_SPEC.features)
+    test = run.test.select("row_index", *RISK_SPEC.features)
     saved = training.score(run.bundle.model, test, "score_saved")
     both = training.score(loaded.model, saved, "score_loaded")
     return both.select("row_index", "score_saved", "score_loaded")
@@ -211,7 +221,7 @@ def score_table(spark: SparkSession, folder: str) -> DataFrame:
     """Score every training-table row with the production model of a freshly trained registry."""
     history = _history(spark, folder)
     registry = _registry(spark)
-    rt.retrain(history, registry, rt.DEFAULT_RUN_DATE).split.unpersist()
+    rt.retrain(history, registry, rt.DEFAULT_RUN_DATE)
     return score_frame(history, registry.load_production(MODEL_NAME))
 
 

@@ -50,7 +50,7 @@ def test_promotion_and_reload(spark, scratch, medium):
     assert run.record["version"] == 1 and run.record["production_average_precision"] is None
     assert reg.production_version("risk-model") == 1
     loaded = reg.load_production("risk-model")
-    test = run.split.where(F.col("split") == "test").select("row_index", *loaded.features)
+    test = run.test.select("row_index", *loaded.features)
     a = training.score(run.bundle.model, test, "s1")
     b = training.score(loaded.model, a, "s2")
     assert b.where("s1 != s2 OR s1 < 0 OR s1 > 1").count() == 0
