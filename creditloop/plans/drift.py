@@ -26,6 +26,7 @@ from creditloop.config import (
 from creditloop.functions.json_features import parse_features
 from creditloop.functions.timeutil import utc_date, utc_midnight
 from creditloop.operators.features import to_long, value_counts
+from creditloop.operators.filters import time_range_filter
 from creditloop.operators.psi import bin_counts, edge_arrays, full_grid, psi_from_bins
 from creditloop.operators.quantiles import approx_edges, exact_edges
 from creditloop.operators.registry_views import model_info
@@ -54,12 +55,12 @@ def production_cutoff(events: DataFrame, runs: DataFrame, model_name: str = MODE
 
 def baseline_rows(history: DataFrame, cutoff: dt.date, spec: FeatureSpec = RISK_SPEC) -> DataFrame:
     """Training rows dated on or before the cutoff (the drift baseline)."""
-    return history.where(F.col(spec.time) <= F.lit(cutoff))
+    return time_range_filter(history, spec.time, until=cutoff)
 
 
 def recent_log(log: DataFrame, cutoff: dt.date) -> DataFrame:
     """Log rows stamped at or after 00:00 UTC of the cutoff, judged by ``ts``."""
-    return log.where(F.col("ts") >= utc_midnight(F.lit(cutoff)))
+    return time_range_filter(log, "ts", since=cutoff)
 
 
 # ---------------------------------------------------------------- core
