@@ -222,12 +222,13 @@ def walk_forward(
     against the model the previous ones left in production.
     """
     spark = history.sparkSession
-    cached = history.persist(StorageLevel.MEMORY_AND_DISK)
-    profiles = {r["cutoff"]: r for r in cutoff_profiles(cached, cutoffs, spec).collect()}
+    # Each fit reads its own slice; the cutoff filter reaches the scan, and only
+    # the slice being fitted is kept in executor memory.
+    profiles = {r["cutoff"]: r for r in cutoff_profiles(history, cutoffs, spec).collect()}
 
     def fit_one(c: dt.date):
         try:
-            return fit_candidate(cached, c, params, spec)
+            return fit_candidate(history, c, params, spec)
         except Exception as e:  # a failed cutoff is reported, not fatal
             return e
 
@@ -257,7 +258,6 @@ def walk_forward(
                     "status": "failed",
                 }
             )
-    cached.unpersist()
     return run_record_frame(spark, records)
 
 
