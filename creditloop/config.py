@@ -2,7 +2,7 @@
 
 The risk model's preset mirrors the prepared training table: nine amount and
 day-count features, then the label, then the encoded education level.  Feature
-order is part of the model contract: it fixes the model's input order and the
+order is part of the model interface: it fixes the model's input order and the
 order in which drift checks report.
 """
 

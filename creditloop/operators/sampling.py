@@ -18,9 +18,13 @@ from creditloop.functions.draws import bernoulli, choice
 from creditloop.operators.ordering import positions
 
 
-def scaled_size(base: int, n_rows: int, reference_rows: int = 106_990) -> int:
-    """round(base * n_rows / reference_rows), at least 1."""
-    return max(1, int((base * n_rows) / reference_rows + 0.5))
+def scaled_size(base: int, n_rows: int, base_rows: int = 106_990) -> int:
+    """round(base * n_rows / base_rows), at least 1.
+
+    ``base`` draws were sized for a training table of ``base_rows`` rows (the mock
+    later year); the sample keeps that proportion for any table size.
+    """
+    return max(1, int((base * n_rows) / base_rows + 0.5))
 
 
 def sample_with_replacement(

@@ -414,7 +414,8 @@ def drift_by_model_version(spark: SparkSession, folder: str) -> DataFrame:
     return drift_by_version_frames(history, log, runs)
 
 
-# Reference SQL (DuckDB dialect) over the same tables, used by the tests.  The
+# SQL stating the expected result (DuckDB dialect) over the same tables, used by the
+# tests.  The
 # cutoff is the production run's; edges use integer rank arithmetic as the
 # library does.
 FEATURE_QUANTILE_EDGES_SQL = """

@@ -81,7 +81,7 @@ def run_log(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# Reference SQL (DuckDB dialect) over the same tables, used by the tests.
+# SQL stating the expected result (DuckDB dialect) over the same tables, used by the tests.
 AVERAGE_PRECISION_SQL = """
 WITH g AS (
   SELECT run_id, model, score, count(*) AS rows, sum(label) AS pos

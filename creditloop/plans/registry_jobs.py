@@ -30,7 +30,7 @@ def production_timeline(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over the same tables, used by the tests.
+# SQL stating the expected result (DuckDB dialect) over the same tables, used by the tests.
 CURRENT_ALIASES_SQL = """
 SELECT model_name, alias, version, seq, set_at FROM (
   SELECT *, row_number() OVER (PARTITION BY model_name, alias ORDER BY seq DESC) AS rn

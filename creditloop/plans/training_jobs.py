@@ -226,7 +226,7 @@ def score_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB dialect) over the same tables, used by the tests.
+# SQL stating the expected result (DuckDB dialect) over the same tables, used by the tests.
 YEARLY_LABEL_SUMMARY_SQL = """
 SELECT CAST(year(app_date) AS INTEGER) AS year, round(avg(label), 6) AS label_rate, count(*) AS n
 FROM loan_history GROUP BY 1 ORDER BY 1

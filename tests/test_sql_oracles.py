@@ -1,4 +1,4 @@
-"""Queries compared with reference SQL run by DuckDB over the same Parquet tables."""
+"""Queries compared with SQL stating their expected result, run by DuckDB over the same Parquet tables."""
 
 import datetime as dt
 import os
