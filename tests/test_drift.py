@@ -177,3 +177,21 @@ def test_bucketed_edges_equal_windowed_edges(spark, medium):
     finally:
         ordering.SMALL_ORDER_ROWS = saved
     pd.testing.assert_frame_equal(small, big)
+
+
+def test_backfill_day_matches_brute_force(spark, medium):
+    h = pd.read_parquet(f"{medium}/loan_history.parquet")
+    log = pd.read_parquet(f"{medium}/prediction_log.parquet")
+    back = drift.drift_backfill_daily(spark, medium).toPandas().set_index("day")
+    cutoff = dt.date(2026, 2, 1)
+    base = h[h.app_date <= cutoff]
+    day = dt.date(2026, 3, 15)
+    cur = log[(log.ts >= pd.Timestamp(cutoff, tz="UTC")) & (log.ts < pd.Timestamp(day + dt.timedelta(days=1), tz="UTC"))]
+    assert back.loc[day, "n_recent"] == len(cur)
+    flat = pd.DataFrame([_flatten_py(t) for t in cur.features])
+    psis = [brute_psi(base[f].tolist(), flat[f].tolist())[0] for f in RISK_FEATURES]
+    if len(cur) >= 1000:
+        assert back.loc[day, "max_psi"] == pytest.approx(max(psis), abs=1e-9)
+        assert back.loc[day, "n_drifted"] == sum(p > 0.05 for p in psis)
+    else:
+        assert back.loc[day, "status"] == "insufficient_data"
