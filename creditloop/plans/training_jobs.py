@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloop.config import MODEL_NAME, RISK_SPEC, FeatureSpec, TreeParams
-from creditloop.functions.timeutil import parse_run_date
 from creditloop.operators import training
 from creditloop.operators.metrics import average_precision
 from creditloop.operators.registry import Registry

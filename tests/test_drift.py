@@ -195,3 +195,52 @@ def test_backfill_day_matches_brute_force(spark, medium):
         assert back.loc[day, "n_drifted"] == sum(p > 0.05 for p in psis)
     else:
         assert back.loc[day, "status"] == "insufficient_data"
+
+
+def _brute_bins(base, cur, buckets=10):
+    _, edges, _ = brute_psi(base, cur, buckets)
+
+    def hist(v):
+        c = [0] * buckets
+        for x in v:
+            if x is None or np.isnan(x):
+                continue
+            x = float(np.float32(x))
+            if edges[0] <= x <= edges[-1]:
+                c[min(sum(1 for t in edges if t <= x), buckets) - 1] += 1
+        return c
+
+    return hist(base), hist(cur)
+
+
+def test_bin_counts_match_brute_force(spark, medium):
+    h = pd.read_parquet(f"{medium}/loan_history.parquet")
+    log = pd.read_parquet(f"{medium}/prediction_log.parquet")
+    got = drift.feature_bin_counts(spark, medium).toPandas()
+    cutoff = dt.date(2026, 2, 1)
+    base = h[h.app_date <= cutoff]
+    cur = log[log.ts >= pd.Timestamp(cutoff, tz="UTC")]
+    flat = pd.DataFrame([_flatten_py(t) for t in cur.features])
+    for f in ("age_days", "phone_change", "education_days"):
+        b, c = _brute_bins(base[f].astype(float).tolist(), flat[f].tolist())
+        for side, exp in (("baseline", b), ("current", c)):
+            g = got[(got.side == side) & (got.feature == f)].sort_values("bin")
+            assert list(g["bin"]) == list(range(10))
+            assert list(g["n"]) == exp, (side, f)
+
+
+def test_drift_by_version_matches_brute_force(spark, medium):
+    h = pd.read_parquet(f"{medium}/loan_history.parquet")
+    log = pd.read_parquet(f"{medium}/prediction_log.parquet")
+    runs = pd.read_parquet(f"{medium}/model_runs.parquet")
+    got = drift.drift_by_model_version(spark, medium).toPandas()
+    for _, run in runs[runs.version.notna() & (runs.model_name == "risk-model")].iterrows():
+        v, c = int(run.version), run.cutoff
+        base = h[h.app_date <= c]
+        cur = log[(log.model_version == str(v)) & (log.ts >= pd.Timestamp(c, tz="UTC"))]
+        flat = pd.DataFrame([_flatten_py(t) for t in cur.features], columns=RISK_FEATURES)
+        for f in ("age_days", "education_days"):
+            psi, _, _ = brute_psi(base[f].tolist(), flat[f].tolist())
+            row = got[(got.version == v) & (got.feature == f)].iloc[0]
+            assert row["psi"] == pytest.approx(psi, abs=1e-9)
+            assert row["n_recent"] == len(cur)

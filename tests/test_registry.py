@@ -37,8 +37,6 @@ def test_timeline_intervals(spark):
 
 
 def test_promotion_and_reload(spark, scratch, medium):
-    from pyspark.sql import functions as F
-
     from creditloop.config import TreeParams
     from creditloop.operators import training
     from creditloop.plans import retrain as rt
