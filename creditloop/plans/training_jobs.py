@@ -100,31 +100,22 @@ def scaler_fit(spark: SparkSession, folder: str, cutoff: dt.date = RUN_DATE) ->
 
 def scaler_apply(spark: SparkSession, folder: str, cutoff: dt.date = RUN_DATE) -> DataFrame:
     """Every slice row standardised with the scaler fitted on its train split."""
-    split = _split(spark, folder, cutoff).persist(StorageLevel.MEMORY_AND_DISK)
+    split = _split(spark, folder, cutoff)
     scaler = fit_scaler(split.where(F.col("split") == "train"), RISK_SPEC.features)
     return apply_scaler(split, scaler, keep=["row_index", "split", "label"])
 
 
-def fitted_model(spark: SparkSession, folder: str, cutoff: dt.date = RUN_DATE, params: TreeParams = TreeParams()):
-    split = _split(spark, folder, cutoff).persist(StorageLevel.MEMORY_AND_DISK)
-    model, _, _ = rt.fit_on_split(split, RISK_SPEC, params)
-    return model, split
-
-
 def train_boosted_trees(spark: SparkSession, folder: str, cutoff: dt.date = RUN_DATE) -> DataFrame:
     """Fit the default boosted trees on the scaled train split and score the holdout."""
-    model, split = fitted_model(spark, folder, cutoff)
-    test = split.where(F.col("split") == "test")
-    return training.score(model, test.select("row_index", "label", *RISK_SPEC.features)).select(
-        "row_index", "label", "score"
-    )
+    cand = rt.fit_candidate(_history(spark, folder), cutoff)
+    test = cand.test.select("row_index", "label", *RISK_SPEC.features)
+    return training.score(cand.model, test).select("row_index", "label", "score")
 
 
 def feature_importance(spark: SparkSession, folder: str, cutoff: dt.date = RUN_DATE) -> DataFrame:
     """Each feature's share of the fitted model's split gain."""
-    model, split = fitted_model(spark, folder, cutoff)
-    rows = training.feature_importances(model, RISK_SPEC.features)
-    split.unpersist()
+    cand = rt.fit_candidate(_history(spark, folder), cutoff)
+    rows = training.feature_importances(cand.model, RISK_SPEC.features)
     return spark.createDataFrame(rows, "position int, feature string, importance double")
 
 
@@ -173,7 +164,10 @@ def grid_search(
 def grid_search_cv(spark: SparkSession, folder: str, cutoff: dt.date = RUN_DATE) -> DataFrame:
     """Three-fold stratified cross-validation of the tree settings, then a refit."""
     split = _split(spark, folder, cutoff).persist(StorageLevel.MEMORY_AND_DISK)
-    table, _ = grid_search(split, [TreeParams()])
+    try:
+        table, _ = grid_search(split, [TreeParams()])
+    finally:
+        split.unpersist()
     return table
 
 
