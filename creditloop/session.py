@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 import os
+import threading
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Stage folders written by ``materialize`` in this process, oldest first.
+_staged: list[str] = []
+_staged_lock = threading.Lock()
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
@@ -58,5 +64,48 @@ def materialize(df):
     """
     spark = df.sparkSession
     path = new_work_dir(spark, "stage")
+    with _staged_lock:
+        _staged.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def _delete_staged(spark: SparkSession, paths: list[str]) -> None:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for path in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(conf).delete(hpath, True)
+
+
+def drop_staged(spark: SparkSession) -> int:
+    """Delete every stage folder ``materialize`` wrote in this process.
+
+    Results that read a stage folder stay lazy until an action runs, so call
+    this only after they have been collected or written.  Returns how many
+    folders were removed.
+    """
+    with _staged_lock:
+        paths = list(_staged)
+        _staged.clear()
+    _delete_staged(spark, paths)
+    return len(paths)
+
+
+@contextmanager
+def staged(spark: SparkSession):
+    """Remove the stage folders written inside the block when it ends.
+
+    ``with staged(spark): drift_report(...).write.parquet(out)`` leaves only
+    ``out`` behind.  Folders staged before the block began stay; those staged
+    while it ran, by any thread of the job, go.
+    """
+    with _staged_lock:
+        before = set(_staged)
+    try:
+        yield
+    finally:
+        with _staged_lock:
+            mine = [p for p in _staged if p not in before]
+            _staged[:] = [p for p in _staged if p in before]
+        _delete_staged(spark, mine)
