@@ -109,3 +109,27 @@ def staged(spark: SparkSession):
             mine = [p for p in _staged if p not in before]
             _staged[:] = [p for p in _staged if p in before]
         _delete_staged(spark, mine)
+
+
+class Scratch:
+    """Parquet tables that one run of a job keeps below the shared folder.
+
+    Every run has a folder of its own, so concurrent jobs never touch each
+    other's tables.  ``keep`` writes a table and reads it back, which cuts the
+    lineage: after the loss of an executor, Spark reads the files again.
+    ``drop`` removes a table that later steps no longer read.
+    """
+
+    def __init__(self, spark: SparkSession, kind: str = "job"):
+        self.spark = spark
+        self.path = new_work_dir(spark, kind)
+        self._kept: dict[str, str] = {}
+
+    def keep(self, df, name: str):
+        path = f"{self.path}/{name}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(path)
+        self._kept[name] = path
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        _delete_staged(self.spark, [self._kept.pop(name) for name in names])
