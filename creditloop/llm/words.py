@@ -89,8 +89,13 @@ def chunks(batch: pa.RecordBatch, column: str, size: int = CHUNK_BYTES) -> Itera
         first = last
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
-    """Find and hash every word.  ``lower`` folds A-Z to a-z first."""
+def split_words(
+    data: np.ndarray, offsets: np.ndarray, lower: bool = False, breaks: np.ndarray | None = None
+) -> Words:
+    """Find and hash every word.  ``lower`` folds A-Z to a-z first.
+
+    ``breaks`` marks bytes at which a new word starts even without white space before.
+    """
     n = len(data)
     if n == 0:
         none = np.zeros(0, dtype=np.int64)
@@ -98,6 +103,8 @@ def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> W
     inside = ~_IS_SPACE[data]
     cut = np.zeros(n + 1, dtype=bool)
     cut[offsets] = True
+    if breaks is not None:
+        cut[:-1] |= breaks
     before = np.empty(n, dtype=bool)
     before[0] = False
     before[1:] = inside[:-1]
