@@ -20,19 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from creditloop.llm.words import chunks, split_words, text_bytes
+from creditloop.llm.words import chunks, split_words, text_bytes, unit_breaks
 from creditloop.session import Scratch
 
-#: Byte classes: white space, letters, digits, punctuation, and the rest, which may join what stands beside it.
-_SPACE, _LETTER, _DIGIT, _MARK, _OTHER = range(5)
-_CLASS = np.full(256, _OTHER, dtype=np.uint8)
-_CLASS[33:127] = _MARK
-_CLASS[[*range(65, 91), *range(97, 123)]] = _LETTER
-_CLASS[48:58] = _DIGIT
-_CLASS[ord("'")] = _OTHER
-_CLASS[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = _SPACE
-
-
 class WordTokenizer:
     """Token ids of whole texts, looked up by word.
 
@@ -83,14 +73,7 @@ class WordTokenizer:
 
     def encode(self, column: pa.Array) -> list[np.ndarray]:
         data, offsets = text_bytes(column)
-        kind = _CLASS[data]
-        # Accented Latin letters, two bytes each.
-        lead = np.flatnonzero(data[:-1] == 0xC3)
-        lead = lead[~np.isin(data[lead + 1], [0x97, 0xB7])]
-        kind[lead] = kind[lead + 1] = _LETTER
-        breaks = np.zeros(len(data), dtype=bool)
-        breaks[1:] = ((kind[1:] != kind[:-1]) | (kind[1:] == _DIGIT)) & (kind[1:] != _OTHER) & (kind[:-1] != _OTHER)
-        words = split_words(data, offsets, lower=True, breaks=breaks)
+        words = split_words(data, offsets, lower=True, breaks=unit_breaks(data))
         keys, firsts, spot = np.unique(words.hashes, return_index=True, return_inverse=True)
         names = keys.tolist()
         if len(self.slots) + len(names) > self.MOST_WORDS:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from functools import lru_cache
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -135,8 +136,6 @@ def masked(text: str) -> str:
 
 def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with personal data masked in ``text_col``; all rows and columns stay, and null texts stay null."""
-    import pandas as pd
-
     @F.pandas_udf("string")
     def mask(texts: pd.Series) -> pd.Series:
         return pd.Series([text if text is None else masked(text) for text in texts], dtype=object)

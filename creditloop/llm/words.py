@@ -38,6 +38,16 @@ _LOWER_CODES = _BYTE_CODES.copy()
 _LOWER_CODES[65:91] = _BYTE_CODES[97:123]
 
 
+#: Byte classes: white space, letters, digits, punctuation, and the rest, which may join what stands beside it.
+_SPACE, _LETTER, _DIGIT, _MARK, _OTHER = range(5)
+_CLASS = np.full(256, _OTHER, dtype=np.uint8)
+_CLASS[33:127] = _MARK
+_CLASS[[*range(65, 91), *range(97, 123)]] = _LETTER
+_CLASS[48:58] = _DIGIT
+_CLASS[ord("'")] = _OTHER
+_CLASS[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = _SPACE
+
+
 class _Powers:
     """Powers of the hash base and of its inverse, grown as longer texts arrive."""
 
@@ -55,6 +65,21 @@ class _Powers:
         return cls.up[:n], cls.down[:n]
 
 
+def unit_breaks(data: np.ndarray) -> np.ndarray:
+    """Bytes at which letters, single digits and punctuation part, as ``breaks`` of ``split_words``.
+
+    Apostrophes and characters beyond accented Latin letters stay with their neighbours.
+    """
+    kind = _CLASS[data]
+    # Accented Latin letters, two bytes each.
+    lead = np.flatnonzero(data[:-1] == 0xC3)
+    lead = lead[~np.isin(data[lead + 1], [0x97, 0xB7])]
+    kind[lead] = kind[lead + 1] = _LETTER
+    breaks = np.zeros(len(data), dtype=bool)
+    breaks[1:] = ((kind[1:] != kind[:-1]) | (kind[1:] == _DIGIT)) & (kind[1:] != _OTHER) & (kind[:-1] != _OTHER)
+    return breaks
+
+
 class Words(NamedTuple):
     """The words of a run of texts, in order."""
 
