@@ -22,7 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -197,32 +197,49 @@ def lowest_reachable(link: np.ndarray) -> np.ndarray:
         label = lower
 
 
+#: Bits in the map of group members.  Its size is fixed, so it can go to every task.
+_MARKS = 1 << 26
+
+
+def _spot(id_col: str) -> Column:
+    return F.pmod(F.xxhash64(id_col), F.lit(_MARKS))
+
+
+def _marked(groups: DataFrame) -> np.ndarray:
+    """A bit map in which the hashed id of every group member is set.
+
+    It keeps most other documents out of the join with the groups.  The join decides, so
+    two ids at one bit do no harm.
+    """
+    spot = _spot("id")
+    parts = groups.groupBy(F.floor(spot / 32768).alias("part")).agg(F.bitmap_construct_agg(spot % 32768).alias("bits"))
+    marks = np.zeros(_MARKS // 8, dtype=np.uint8)
+    for row in parts.collect():
+        marks[row["part"] * 4096:(row["part"] + 1) * 4096] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return marks
+
+
 def _confirmed(docs: DataFrame, groups: DataFrame, s: NearDuplicateSettings) -> DataFrame:
     """Links between members of a group, from their full sets: enough of them to connect what is linked."""
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / s.block).alias("blocks"))
     members = groups.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-    texts = members.join(docs, "id").select("component", "blocks", "block", "id", "text")
     kind = docs.schema["id"]
-    held = T.StructType([
-        T.StructField("component", groups.schema["component"].dataType),
-        T.StructField("blocks", T.LongType()),
-        T.StructField("block", T.LongType()),
-        kind,
-        T.StructField("shingles", T.BinaryType()),
-    ])
+    marks = _marked(groups)
+    held = T.StructType([kind, T.StructField("shingles", T.BinaryType())])
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in chunks(batch, "text"):
+            spot = batch.column("spot").to_numpy(zero_copy_only=False)
+            member = np.flatnonzero(marks[spot >> 3] >> (spot & 7) & 1)
+            for part in chunks(batch.take(pa.array(member)), "text"):
                 shingles, bounds = shingle_sets(split_words(*text_bytes(part.column("text")), lower=True), s.width)
                 own = [shingles[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [*(part.column(x) for x in held.names[:4]), pa.array(own, pa.binary())], names=held.names
-                )
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(own, pa.binary())], names=held.names)
 
+    sets = docs.where("id is not null").withColumn("spot", _spot("id")).mapInArrow(to_sets, held)
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     tasks = (
-        texts.mapInArrow(to_sets, held)
+        members.join(sets, "id")
         .withColumn("other", other)
         .where("blocks = 1 or other != block")
         .select(F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("task"), "id", "shingles")
