@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from functools import lru_cache
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -136,9 +136,9 @@ def masked(text: str) -> str:
 
 def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with personal data masked in ``text_col``; all rows and columns stay, and null texts stay null."""
-    @F.pandas_udf("string")
-    def mask(texts: pd.Series) -> pd.Series:
-        return pd.Series([text if text is None else masked(text) for text in texts], dtype=object)
+    @F.arrow_udf("string")
+    def mask(texts: pa.Array) -> pa.Array:
+        return pa.array([masked(text.as_py()) if text.is_valid else None for text in texts], pa.string())
 
     return docs.withColumn(text_col, mask(F.col(text_col)))
 

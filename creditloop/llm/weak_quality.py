@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -180,12 +179,12 @@ def score_quality(docs: DataFrame, model: QualityModel | None, text_col: str = "
     Null texts and texts without words score 0, and so do all texts without a model.  All
     rows stay as they are; a column already named ``score_col`` is replaced.
     """
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
         if model is None or not len(texts):
-            return pd.Series(np.zeros(len(texts)))
-        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
-        return pd.Series(np.concatenate([model.score(traits(part.column("text"))[1]) for part in chunks(batch, "text")]))
+            return pa.array(np.zeros(len(texts)))
+        batch = pa.RecordBatch.from_arrays([texts], names=["text"])
+        return pa.array(np.concatenate([model.score(traits(part.column("text"))[1]) for part in chunks(batch, "text")]))
 
     return docs.withColumn(score_col, score(F.col(text_col)))
 
