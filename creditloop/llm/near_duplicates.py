@@ -134,12 +134,40 @@ def _bands(classes: DataFrame, s: NearDuplicateSettings) -> DataFrame:
     return classes.select("id", "n_shingles", "sketch").mapInArrow(run, schema)
 
 
+#: Bits in a map of ids.  Its size is fixed, so it can go to every task.
+_MARKS = 1 << 26
+
+
+def _among(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``column`` is in no row of ``wanted``, ahead of a join.
+
+    The test is a bit map of hashed values.  Values that share a bit pass it, and the join
+    then drops them, so the map saves shuffling and never decides.
+    """
+
+    def spot() -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(_MARKS))
+
+    parts = wanted.groupBy(F.floor(spot() / 32768).alias("part")).agg(F.bitmap_construct_agg(spot() % 32768).alias("bits"))
+    marks = np.zeros(_MARKS // 8, dtype=np.uint8)
+    for row in parts.collect():
+        marks[row["part"] * 4096:(row["part"] + 1) * 4096] = np.frombuffer(row["bits"], dtype=np.uint8)
+
+    @F.arrow_udf("boolean")
+    def marked(at: pa.Array) -> pa.Array:
+        spots = at.to_numpy(zero_copy_only=False)
+        return pa.array((marks[spots >> 3] >> (spots & 7) & 1).astype(bool))
+
+    return rows.where(marked(spot()))
+
+
 def _possible_links(classes: DataFrame, s: NearDuplicateSettings, scratch: Scratch) -> DataFrame:
     """Edges that bring together every two classes that share a band and may be similar enough."""
     bands = scratch.keep(_bands(classes, s), "bands")
     buckets = bands.groupBy("band").agg(F.count("*").alias("members"), F.min("id").alias("first")).where("members > 1")
-    shared = scratch.keep(bands.join(buckets, "band"), "shared")
-    scratch.drop("bands")
+    buckets = scratch.keep(buckets, "buckets")
+    shared = scratch.keep(_among(bands, "band", buckets).join(buckets, "band"), "shared")
+    scratch.drop("bands", "buckets")
     large = shared.where(F.col("members") > s.pair_bucket).select(F.col("first").alias("a"), F.col("id").alias("b"))
     small = shared.where(F.col("members") <= s.pair_bucket)
     left = small.select("band", F.col("id").alias("a"), F.col("size").alias("size_a"))
@@ -151,8 +179,9 @@ def _possible_links(classes: DataFrame, s: NearDuplicateSettings, scratch: Scrat
         .select("a", "b", "size_a", "size_b")
         .distinct()
     )
+    compared = _among(classes, "id", small)
     for end in ("a", "b"):
-        pairs = pairs.join(classes.select(F.col("id").alias(end), F.col("sketch").alias(f"sketch_{end}")), end)
+        pairs = pairs.join(compared.select(F.col("id").alias(end), F.col("sketch").alias(f"sketch_{end}")), end)
     least = s.percent / 100 - s.slack
 
     @F.pandas_udf("boolean")
@@ -197,46 +226,21 @@ def lowest_reachable(link: np.ndarray) -> np.ndarray:
         label = lower
 
 
-#: Bits in the map of group members.  Its size is fixed, so it can go to every task.
-_MARKS = 1 << 26
-
-
-def _spot(id_col: str) -> Column:
-    return F.pmod(F.xxhash64(id_col), F.lit(_MARKS))
-
-
-def _marked(groups: DataFrame) -> np.ndarray:
-    """A bit map in which the hashed id of every group member is set.
-
-    It keeps most other documents out of the join with the groups.  The join decides, so
-    two ids at one bit do no harm.
-    """
-    spot = _spot("id")
-    parts = groups.groupBy(F.floor(spot / 32768).alias("part")).agg(F.bitmap_construct_agg(spot % 32768).alias("bits"))
-    marks = np.zeros(_MARKS // 8, dtype=np.uint8)
-    for row in parts.collect():
-        marks[row["part"] * 4096:(row["part"] + 1) * 4096] = np.frombuffer(row["bits"], dtype=np.uint8)
-    return marks
-
-
 def _confirmed(docs: DataFrame, groups: DataFrame, s: NearDuplicateSettings) -> DataFrame:
     """Links between members of a group, from their full sets: enough of them to connect what is linked."""
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / s.block).alias("blocks"))
     members = groups.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
     kind = docs.schema["id"]
-    marks = _marked(groups)
     held = T.StructType([kind, T.StructField("shingles", T.BinaryType())])
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spot = batch.column("spot").to_numpy(zero_copy_only=False)
-            member = np.flatnonzero(marks[spot >> 3] >> (spot & 7) & 1)
-            for part in chunks(batch.take(pa.array(member)), "text"):
+            for part in chunks(batch, "text"):
                 shingles, bounds = shingle_sets(split_words(*text_bytes(part.column("text")), lower=True), s.width)
                 own = [shingles[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(own, pa.binary())], names=held.names)
 
-    sets = docs.where("id is not null").withColumn("spot", _spot("id")).mapInArrow(to_sets, held)
+    sets = _among(docs.where("id is not null"), "id", groups).mapInArrow(to_sets, held)
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     tasks = (
         members.join(sets, "id")

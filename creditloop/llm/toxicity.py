@@ -32,7 +32,7 @@ class ToxicitySettings:
     #: A word stands out when its log odds ratio, less two standard errors, is above this.
     stands_out: float = 1.2
     neighbours: int = 25
-    prior_votes: float = 3.0
+    prior_votes: float = 6.0
     threshold: float = 0.3
     block: int = 64
 
