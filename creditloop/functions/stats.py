@@ -1,71 +1,19 @@
-"""Student's t distribution tail probability, vectorised for pandas UDFs.
-
-The two-sided p-value of a t statistic with ``df`` degrees of freedom is the
-regularised incomplete beta ``I_x(df/2, 1/2)`` with ``x = df / (df + t^2)``,
-evaluated with the standard continued fraction (modified Lentz).
-"""
+"""Tail probability of Student's t distribution, as a column expression."""
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_EPS = 3e-16
-_TINY = 1e-300
-
-
-def _beta_cf(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > _TINY else _TINY)
-    h = d
-    for m in range(1, 400):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
-
-
-def regularized_beta(a: float, b: float, x: float) -> float:
-    """I_x(a, b) for a, b > 0 and 0 <= x <= 1."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    ln_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    front = math.exp(ln_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _beta_cf(a, b, x) / a
-    return 1.0 - front * _beta_cf(b, a, 1.0 - x) / b
-
 
-def t_two_sided_p(t: float | None, df: float | None) -> float | None:
-    if t is None or df is None or df < 1 or not math.isfinite(t):
-        return None
-    return regularized_beta(df / 2.0, 0.5, df / (df + t * t))
 
+def t_test_p_value(t: Column, df: Column) -> Column:
+    """Two-sided p-value of a t statistic with ``df`` degrees of freedom.
 
-@F.pandas_udf(T.DoubleType())
-def t_test_p_value(t: pd.Series, df: pd.Series) -> pd.Series:
-    """Two-sided p-value of Student's t; applied to one aggregated row per test."""
-    out = [
-        t_two_sided_p(None if pd.isna(a) else float(a), None if pd.isna(b) else float(b))
-        for a, b in zip(t, df)
-    ]
-    return pd.Series(out, dtype="float64")
+    It is the regularised incomplete beta function ``I_x(df / 2, 1 / 2)`` at
+    ``x = df / (df + t * t)``, from the mathematics library that Spark ships with.
+    """
+    df = df.cast("double")
+    value = F.java_method(
+        F.lit("org.apache.commons.math3.special.Beta"), F.lit("regularizedBeta"), df / (df + t * t), df / 2, F.lit(0.5)
+    )
+    return F.when(t.isNotNull() & (df >= 1), value.cast("double"))

@@ -6,6 +6,7 @@ Timestamps are instants; a "day" here is always a UTC calendar day.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,11 +34,9 @@ def as_date(value: str | dt.date) -> dt.date:
 
 def parse_run_date(text: str | None, today: dt.date | None = None) -> dt.date:
     """A ``yyyy-mm-dd`` run date, falling back to today (UTC) when missing or invalid."""
-    if text:
+    if text and re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text.strip()):
         try:
-            parts = str(text).strip().split("-")
-            if len(parts) == 3:
-                return dt.date(int(parts[0]), int(parts[1]), int(parts[2]))
+            return dt.date.fromisoformat(text.strip())
         except ValueError:
             pass
     return today or dt.datetime.now(dt.timezone.utc).date()

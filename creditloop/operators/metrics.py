@@ -31,7 +31,7 @@ def average_precision(
         F.count(F.lit(1)).alias("_rows"), F.sum(F.col(label).cast("long")).alias("_pos")
     )
     cum = cumulative_by_value(steps, keys, score, ["_rows", "_pos"], descending=True, max_groups=max_groups)
-    term = F.col("_pos") * F.col("cum__pos") / F.col("cum__rows")
+    term = F.col("_pos").cast("double") * F.col("cum__pos") / F.col("cum__rows")
     agg = cum.groupBy(*keys).agg(
         F.sum("_rows").alias("n"), F.sum("_pos").alias("n_positive"), F.sum(term).alias("_s")
     )
@@ -81,7 +81,7 @@ def t_test(scored: DataFrame, run: str = "run_id", model: str = "model", score:
         df.cast("long").alias("df"),
         t.alias("t_statistic"),
     )
-    return out.withColumn("p_value", F.when(F.col("t_statistic").isNotNull(), t_test_p_value("t_statistic", "df")))
+    return out.withColumn("p_value", F.when(F.col("t_statistic").isNotNull(), t_test_p_value(F.col("t_statistic"), F.col("df"))))
 
 
 def promotion(comparison: DataFrame, tests: DataFrame, run: str = "run_id") -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import logging
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -19,16 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloop.config import MODEL_NAME, NOT_PROMOTED, PROMOTED, RISK_SPEC, FeatureSpec, TreeParams
-from creditloop.functions.stats import t_two_sided_p
 from creditloop.functions.timeutil import month_starts, parse_run_date
 from creditloop.operators import training
-from creditloop.operators.metrics import average_precision
+from creditloop.operators.metrics import average_precision, t_test
 from creditloop.operators.registry import RUN_COLUMNS, RUNS_SCHEMA, Registry
 from creditloop.operators.scaling import fit_scaler
 from creditloop.operators.splits import GuardError, check_guards, cutoff_profiles, time_split
 from creditloop.operators.training import Bundle
 from creditloop.session import materialize
 
+log = logging.getLogger(__name__)
+
 DEFAULT_RUN_DATE = dt.date(2026, 5, 1)
 
 
@@ -76,28 +78,6 @@ def fit_on_split(split: DataFrame, spec: FeatureSpec, params: TreeParams, stats:
     return model, scaler, weight
 
 
-def t_test_values(scores: DataFrame) -> tuple[float | None, float | None]:
-    """(t, p) of candidate against production scores, from one aggregated row."""
-    r = scores.groupBy().agg(
-        *[
-            f(F.when(F.col("model") == m, F.col("score"))).alias(f"{n}_{m}")
-            for m in ("candidate", "production")
-            for n, f in (("n", F.count), ("m", F.avg), ("v", F.var_samp))
-        ]
-    ).first()
-    n1, n2 = r["n_candidate"], r["n_production"]
-    if not n1 or not n2:
-        return None, None
-    df = n1 + n2 - 2
-    if df < 1:
-        return None, None
-    s2p = ((n1 - 1) * (r["v_candidate"] or 0.0) + (n2 - 1) * (r["v_production"] or 0.0)) / df
-    if s2p <= 0:
-        return None, None
-    t = (r["m_candidate"] - r["m_production"]) / (s2p * (1.0 / n1 + 1.0 / n2)) ** 0.5
-    return t, t_two_sided_p(t, df)
-
-
 class Candidate:
     """A model fitted on one cutoff's train split, with that cutoff's holdout rows."""
 
@@ -150,7 +130,8 @@ def decide(
     promote = live_ap is None or new_ap > live_ap
     p_value = significance = None
     if promote and live_ap is not None:
-        _, p_value = t_test_values(scores)
+        tested = t_test(scores.withColumn("run_id", F.lit(run_id))).first()
+        p_value = tested["p_value"] if tested else None
         significance = None if p_value is None else bool(p_value < 0.05)
     version = registry.latest_version(model_name) + 1 if promote else None
     record = {
@@ -229,8 +210,8 @@ def walk_forward(
     def fit_one(c: dt.date):
         try:
             return fit_candidate(history, c, params, spec)
-        except Exception as e:  # a failed cutoff is reported, not fatal
-            return e
+        except Exception as error:  # a failed cutoff is recorded, not fatal
+            return error
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
         futures = {c: pool.submit(fit_one, c) for c in cutoffs}
@@ -241,14 +222,16 @@ def walk_forward(
             if not isinstance(outcome, Exception):
                 try:
                     run = decide(outcome, registry, spec, model_name)
-                except Exception:
-                    run = None
+                except Exception as error:
+                    outcome = error
             if run is not None:
                 records.append(run.record)
                 continue
+            log.warning("retrain at cutoff %s failed: %s", c, outcome)
             p = profiles[c]
             records.append(
                 {
+                    "run_id": uuid.uuid4().hex,
                     "model_name": model_name,
                     "cutoff": c,
                     "train_size": p["train_size"],
@@ -258,6 +241,7 @@ def walk_forward(
                     "status": "failed",
                 }
             )
+            registry.append_run(records[-1])
     return run_record_frame(spark, records)
 
 
@@ -266,10 +250,13 @@ def backtest_cutoffs(first: dt.date = dt.date(2025, 5, 1), last: dt.date = dt.da
 
 
 def monthly_frames(history: DataFrame, registry: Registry, today: str | None) -> DataFrame:
-    """Retrain with today's date as the cutoff; ``deployed`` tells whether serving switched."""
+    """Retrain with today's date as the cutoff; ``deployed`` tells whether the model now
+    loaded for serving is the new one."""
     cutoff = parse_run_date(today)
-    out = retrain_and_promote_frames(history, registry, cutoff)
-    return out.withColumn("deployed", F.col("status") == PROMOTED)
+    run = retrain(history, registry, cutoff)
+    served = registry.load_production(MODEL_NAME) if run.record["status"] == PROMOTED else None
+    deployed = served is not None and served.version == run.record["version"]
+    return run_record_frame(history.sparkSession, [run.record]).withColumn("deployed", F.lit(deployed))
 
 
 __all__ = [

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloop.functions.timeutil import utc_date
-
-LOG_KEY = ("request_id", "position")
+LOG_SCHEMA = (
+    "request_id string, position int, ts timestamp, model_version string, probability double, features string, endpoint string"
+)
 
 
 def overwrite_table(df: DataFrame, path: str) -> None:
@@ -22,20 +22,27 @@ def _exists(df: DataFrame, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def append_log(rows: DataFrame, path: str) -> DataFrame:
-    """Append scored rows to the prediction log once: rows whose key is already logged are skipped.
+def undecided(requests: DataFrame, paths: list[str], delivery: str) -> DataFrame:
+    """``requests`` whose id no other delivery has written below one of ``paths``.
 
-    The log is partitioned by the UTC day of ``ts``; only the days present in
-    ``rows`` are read to find keys already written, so a rerun of the same
-    input adds nothing.  Returns the rows that were new.
+    Only the request ids of earlier output are read, whatever day they are from.
     """
-    rows = rows.withColumn("log_date", utc_date(F.col("ts")))
-    if _exists(rows, path):
-        days = [r[0] for r in rows.select("log_date").distinct().collect()]
-        existing = rows.sparkSession.read.parquet(path).where(F.col("log_date").isin(days)).select(*LOG_KEY)
-        rows = rows.join(existing, list(LOG_KEY), "left_anti")
-    rows.write.mode("append").partitionBy("log_date").parquet(path)
-    return rows.drop("log_date")
+    for path in paths:
+        if _exists(requests, path):
+            known = requests.sparkSession.read.schema("request_id string, delivery string").parquet(path)
+            known = known.where(F.col("delivery") != delivery).select("request_id").distinct()
+            requests = requests.join(known, "request_id", "left_anti")
+    return requests
+
+
+def write_delivery(rows: DataFrame, path: str, delivery: str) -> None:
+    """Write the output of one delivery; a replay of the delivery replaces it."""
+    rows.write.mode("overwrite").parquet(f"{path}/delivery={delivery}")
+
+
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """All scored instances of a prediction log; none when every request so far was rejected."""
+    return spark.read.schema(LOG_SCHEMA).parquet(path)
 
 
 def write_instances_document(instances: DataFrame, path: str, position: str = "position", instance: str = "instance") -> None:

@@ -1,15 +1,15 @@
 """Score requests as they arrive and append each scored instance to the log exactly once.
 
-The request table is read as a file stream.  Re-delivered requests are dropped
-with streaming de-duplication on ``request_id`` (state bounded by a watermark
-on ``received_at``).  Each micro-batch resolves the production alias, loads
-that version if it changed, validates and scores, quarantines rejected
-requests and appends new log rows.  Log writes skip keys already logged, so a
-micro-batch replayed after a failure adds nothing.
+The request table is read as a file stream.  Each micro-batch resolves the production
+alias, loads that version if it changed, validates and scores, logs accepted requests and
+quarantines rejected ones.  A request may arrive however late: it is served unless an
+earlier micro-batch decided the same id.  A micro-batch replayed after a failure replaces
+its own output.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 from creditloop.config import MODEL_NAME
 from creditloop.operators.registry import Registry
 from creditloop.plans.serving import serve_batch
+from creditloop.sources.sinks import read_log
+
+__all__ = ["ModelCache", "file_stream", "read_log", "request_stream", "start_scoring_stream"]
+
 
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -74,30 +78,21 @@ def start_scoring_stream(
     quarantine_path: str,
     checkpoint: str,
     model_name: str = MODEL_NAME,
-    late_delay: str = "3 days",
     max_files_per_trigger: int | None = None,
     on_batch_end: Callable[[int, ModelCache], None] | None = None,
     available_now: bool = True,
 ) -> tuple[StreamingQuery, ModelCache]:
     cache = ModelCache(registry, model_name)
-    stream = (
-        request_stream(spark, source, max_files_per_trigger)
-        .withWatermark("received_at", late_delay)
-        .dropDuplicatesWithinWatermark(["request_id"])
-    )
+    stream = request_stream(spark, source, max_files_per_trigger)
+    # Batch numbers start anew with each checkpoint folder, so its name is part of the delivery's.
+    stream_name = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         bundle = cache.current(batch_id)
-        serve_batch(batch, bundle, log_path, f"{quarantine_path}")
+        serve_batch(batch, bundle, log_path, quarantine_path, delivery=f"{stream_name}-{batch_id}")
         if on_batch_end is not None:
             on_batch_end(batch_id, cache)
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start(), cache
-
-
-def read_log(spark: SparkSession, log_path: str) -> DataFrame:
-    return spark.read.parquet(log_path).select(
-        "request_id", "position", "ts", "model_version", "probability", "features", "endpoint"
-    )

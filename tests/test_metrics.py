@@ -1,6 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
-from creditloop.functions.stats import t_two_sided_p
+from creditloop.functions.stats import t_test_p_value
 from creditloop.operators.metrics import average_precision, compare, promotion, t_test
 
 
@@ -35,9 +36,16 @@ def test_t_test_hand_case(spark):
     assert r["p_value"] == pytest.approx(0.287864, abs=1e-6)
 
 
-def test_p_value_known_points():
-    assert t_two_sided_p(0.0, 10) == pytest.approx(1.0)
-    assert t_two_sided_p(2.228138851986, 10) == pytest.approx(0.05, abs=1e-9)
+def test_p_value_known_points(spark):
+    points = spark.createDataFrame([(0.0, 10), (2.228138851986, 10), (1.959963985, 10**8), (None, 10)], "t double, df long")
+    got = [r[0] for r in points.coalesce(1).select(t_test_p_value(F.col("t"), F.col("df"))).collect()]
+    assert got[:2] == [pytest.approx(1.0), pytest.approx(0.05, abs=1e-9)]
+    assert got[2] == pytest.approx(0.05, abs=1e-6) and got[3] is None
+
+
+def test_average_precision_of_billions_of_positives(spark):
+    counted = spark.createDataFrame([(0.5, 4_000_000_000)], "score double, label long").withColumn("run_id", F.lit("r"))
+    assert average_precision(counted, ["run_id"]).first()["n_positive"] == 4_000_000_000
 
 
 def test_promotion_rule(spark):
