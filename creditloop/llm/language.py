@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditloop.llm.folds import fold, picked
-from creditloop.llm.words import chunks, text_bytes
+from creditloop.llm.words import chunks, limit_batches, text_bytes
 
 #: Byte sequences are hashed to so many places.
 PLACES = 8192
@@ -62,6 +62,7 @@ def fit_language_model(
 
     None when no row has both a text and a language.
     """
+    limit_batches(docs.sparkSession)
     labelled = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         "text is not null and lang is not null"
     )
@@ -107,6 +108,7 @@ def predict_language(docs: DataFrame, model: LanguageModel | None, id_col: str =
     and score 0.  Each input row, repeated or with a null id, gives a row.  Other columns
     are ignored; an empty table gives an empty result.
     """
+    limit_batches(docs.sparkSession)
     source = docs.select(F.col(id_col), F.col(text_col).alias("_text"))
     schema = T.StructType([source.schema[id_col], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
 

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from creditloop.llm.components import connected_components
 from creditloop.llm.runs import sorted_runs
-from creditloop.llm.words import chunks, mix, shingle_sets, split_words, text_bytes
+from creditloop.llm.words import chunks, limit_batches, mix, shingle_sets, split_words, text_bytes
 from creditloop.session import Scratch
 
 
@@ -281,6 +281,7 @@ def near_duplicates(
     their links count together.  A row with a null id gets a null component and a
     null ``kept``.  Other columns are ignored; an empty table gives an empty result.
     """
+    limit_batches(docs.sparkSession)
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sketches = scratch.keep(_sketches(docs, settings), "sketches")

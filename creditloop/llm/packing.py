@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from creditloop.llm.words import chunks, split_words, text_bytes, unit_breaks
+from creditloop.llm.words import chunks, limit_batches, split_words, text_bytes, unit_breaks
 from creditloop.session import Scratch
 
 class WordTokenizer:
@@ -124,6 +124,7 @@ def pack_documents(
     null ids are packed like any others.  Other columns are ignored; an empty table gives
     an empty result.
     """
+    limit_batches(docs.sparkSession)
     scratch = Scratch(docs.sparkSession, "packing")
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = source.schema["id"]

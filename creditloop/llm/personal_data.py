@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloop.llm.spans import Span, count_of, find_spans, span_digest
+from creditloop.llm.words import limit_batches
 
 KINDS = ("email", "ip", "card", "phone", "login", "account")
 
@@ -136,6 +137,8 @@ def masked(text: str) -> str:
 
 def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with personal data masked in ``text_col``; all rows and columns stay, and null texts stay null."""
+    limit_batches(docs.sparkSession)
+
     @F.arrow_udf("string")
     def mask(texts: pa.Array) -> pa.Array:
         return pa.array([masked(text.as_py()) if text.is_valid else None for text in texts], pa.string())

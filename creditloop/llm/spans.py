@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from creditloop.llm.words import chunks
+from creditloop.llm.words import chunks, limit_batches
 
 #: Kind, start and end in code points, end exclusive.
 Span = tuple[str, int, int]
@@ -24,6 +24,7 @@ def find_spans(docs: DataFrame, find: Callable[[str], tuple[list[Span], list[Spa
 
     ``find`` gives the spans of fixed patterns and all spans of a text.  Null texts count as empty.
     """
+    limit_batches(docs.sparkSession)
     source = docs.select(F.col(id_col), F.col(text_col).alias("_text"))
     schema = T.StructType([source.schema[id_col], T.StructField("base", SPAN_TYPE), T.StructField("spans", SPAN_TYPE)])
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))

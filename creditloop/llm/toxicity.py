@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditloop.llm.folds import fold, picked
-from creditloop.llm.words import chunks, split_words, text_bytes, unit_breaks
+from creditloop.llm.words import chunks, limit_batches, split_words, text_bytes, unit_breaks
 
 
 @dataclass(frozen=True)
@@ -136,6 +136,7 @@ def fit_toxicity(
     Labels other than 0 and 1 are left out; an id with several labels is toxic if one says
     so.  Document frequencies cover all of ``docs``.  None without any usable label.
     """
+    limit_batches(docs.sparkSession)
     s = settings
     marks = (
         labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("long").alias("toxic"))
@@ -208,6 +209,7 @@ def score_toxicity(
     repeated or with a null id, gives a row.  Other columns are ignored; an empty table
     gives an empty result.
     """
+    limit_batches(docs.sparkSession)
     s = settings
     source = docs.select(F.col(id_col), F.col(text_col).alias("_text"))
     kind = source.schema[id_col]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditloop.llm.folds import picked
-from creditloop.llm.words import chunks, mix, split_words, text_bytes
+from creditloop.llm.words import chunks, limit_batches, mix, split_words, text_bytes
 from creditloop.session import Scratch
 
 JUNK, GOOD, SILENT = 0, 1, 2
@@ -138,6 +138,7 @@ def fit_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     None when no document has a word.
     """
+    limit_batches(docs.sparkSession)
     scratch = Scratch(docs.sparkSession, "quality")
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     total = docs.count()
@@ -179,6 +180,8 @@ def score_quality(docs: DataFrame, model: QualityModel | None, text_col: str = "
     Null texts and texts without words score 0, and so do all texts without a model.  All
     rows stay as they are; a column already named ``score_col`` is replaced.
     """
+    limit_batches(docs.sparkSession)
+
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         if model is None or not len(texts):

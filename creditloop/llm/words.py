@@ -12,10 +12,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 #: Text bytes worked on at once.  A longer single text is still taken whole.
 CHUNK_BYTES = 1 << 18
 
+#: Bytes of rows that Spark hands to a Python worker at once.  A longer single row still comes whole.
+BATCH_BYTES = 4 << 20
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -80,6 +84,15 @@ def unit_breaks(data: np.ndarray) -> np.ndarray:
     return breaks
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Bound the rows sent to Python workers by bytes, for this session.
+
+    A batch is held several times over, in the JVM and in Python, so Spark's default of
+    64 MB costs each core a few hundred MB when texts are long.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 class Words(NamedTuple):
     """The words of a run of texts, in order."""
 
