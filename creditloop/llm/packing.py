@@ -10,6 +10,7 @@ can need padding.
 from __future__ import annotations
 
 import zlib
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,9 +33,11 @@ class WordTokenizer:
     """
 
     #: Words remembered before the memory starts anew.
-    MOST_WORDS = 1_000_000
+    MOST_WORDS = 200_000
 
     def __init__(self, path: str):
+        # A task has one core; threads of its own would only take memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
