@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditloop.config import RISK_SPEC, FeatureSpec
+
 
 def single_precision(c: Column) -> Column:
     """Round to float32 and widen back to DOUBLE; NaN becomes NULL."""
@@ -38,6 +40,11 @@ def to_long(
     return df.select(*keep, F.inline(cells))
 
 
+def tally(long: DataFrame) -> DataFrame:
+    """Each long-form value, null or not, as a count of one: input for binning."""
+    return long.withColumn("cnt", F.lit(1).cast("long"))
+
+
 def value_counts(long: DataFrame, keys: Sequence[str] = (), value: str = "value") -> DataFrame:
     """Count non-null values: one row per (keys, position, feature, value) with ``cnt``.
 
@@ -49,3 +56,12 @@ def value_counts(long: DataFrame, keys: Sequence[str] = (), value: str = "value"
         .groupBy(*keys, "position", "feature", value)
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
+
+
+def signature_frame(history: DataFrame, spec: FeatureSpec = RISK_SPEC) -> DataFrame:
+    """Model inputs: every column but id, label and date, in table order, typed float."""
+    skip = {spec.id, spec.label, spec.time}
+    names = [c for c in history.columns if c not in skip]
+    return history.sparkSession.createDataFrame(
+        [(i, n, "float") for i, n in enumerate(names)], "position int, name string, type string"
+    )

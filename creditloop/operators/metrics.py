@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from creditloop.config import NOT_PROMOTED, PROMOTED
 from creditloop.functions.stats import t_test_p_value
 from creditloop.operators.ordering import cumulative_by_value
+from creditloop.session import materialize
 
 
 def average_precision(
@@ -24,13 +25,12 @@ def average_precision(
     keys: Sequence[str],
     score: str = "score",
     label: str = "label",
-    max_groups: int | None = None,
 ) -> DataFrame:
     """``(keys..., n, n_positive, average_precision)`` per group of ``keys``."""
-    steps = scored.groupBy(*keys, score).agg(
-        F.count(F.lit(1)).alias("_rows"), F.sum(F.col(label).cast("long")).alias("_pos")
+    steps = materialize(
+        scored.groupBy(*keys, score).agg(F.count(F.lit(1)).alias("_rows"), F.sum(F.col(label).cast("long")).alias("_pos"))
     )
-    cum = cumulative_by_value(steps, keys, score, ["_rows", "_pos"], descending=True, max_groups=max_groups)
+    cum = cumulative_by_value(steps, keys, score, ["_rows", "_pos"], descending=True)
     term = F.col("_pos").cast("double") * F.col("cum__pos") / F.col("cum__rows")
     agg = cum.groupBy(*keys).agg(
         F.sum("_rows").alias("n"), F.sum("_pos").alias("n_positive"), F.sum(term).alias("_s")

@@ -1,76 +1,62 @@
 """Row positions and running totals without a single-task window.
 
 A global ``row_number()`` (a window with no partition) sends every row to one
-task.  These helpers keep the work spread out:
+task.  These helpers cut the rows into key-range buckets at sampled bounds,
+work within each bucket, and add what the earlier buckets hold (a small table
+of one row per bucket and group).  ``positions`` numbers rows this way and
+``cumulative_by_value`` sums them.
 
-* ``positions`` cuts rows into key-range buckets at sampled bounds, numbers
-  rows within each bucket, and adds the size of all earlier buckets (a small
-  table of one row per bucket and group).
-* ``cumulative_by_value`` splits each group's values into buckets at
-  approximate quantiles, sums within buckets, and adds the totals of the
-  earlier buckets (again a small table).
-
-Both give exact results; the approximation only balances the work.
+Results are exact; the sampled bounds only balance the work.  The number of
+buckets follows the number of rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloop.functions.search import with_count_below
 
-# Rows of a helper table that may be broadcast without a size check failing.
-BROADCAST_ROW_LIMIT = 2_000_000
-# Up to this many rows, one sorted task per group is cheaper than bucketing;
-# above it the bucketed plans keep every task's share bounded.
-SMALL_ORDER_ROWS = 1_000_000
-
+# Rows aimed at per bucket, and the fewest and most buckets.  Bounds are part of the
+# plan, so their number stays limited; beyond it, buckets grow and spill to disk.
+BUCKET_ROWS = 250_000
+MIN_BUCKETS = 8
+MAX_BUCKETS = 2048
 
-def _cols(names: Sequence[str]) -> list[Column]:
-    return [F.col(c) for c in names]
 
+def bucket_count(n_rows: int) -> int:
+    return min(MAX_BUCKETS, max(MIN_BUCKETS, n_rows // BUCKET_ROWS))
 
-def _maybe_broadcast(small: DataFrame, max_rows: int | None) -> DataFrame:
-    """Broadcast ``small`` only when its row count has a known bound under the limit."""
-    return F.broadcast(small) if max_rows is not None and max_rows <= BROADCAST_ROW_LIMIT else small
 
+def _sort_key(values: tuple) -> tuple:
+    return tuple((v is not None, v) for v in values)
 
-def _key_bounds(df: DataFrame, keys: Sequence[str], buckets: int, n_rows: int | None, seed: int = 17) -> list:
-    """Approximate quantile bounds of the key tuples, from a bounded sample.
 
-    The bounds only balance the buckets; results do not depend on them.
-    """
-    n = n_rows if n_rows is not None else df.count()
-    if n == 0 or buckets <= 1:
-        return []
-    fraction = min(1.0, 20.0 * buckets / n)
-    sample = [tuple(r) for r in df.select(*keys).sample(fraction=fraction, seed=seed).collect()]
-    if not sample:
+def _key_bounds(df: DataFrame, keys: Sequence[str], buckets: int, n_rows: int, seed: int = 17) -> list[tuple]:
+    """Approximate quantiles of the key tuples, from a sample of about 20 rows per bucket."""
+    if n_rows == 0 or buckets <= 1:
         return []
-
-    def sort_key(t):
-        return tuple((v is not None, v) for v in t)
-
-    sample.sort(key=sort_key)
-    picks = [sample[(i * len(sample)) // buckets] for i in range(1, buckets)]
-    out = []
-    for p in picks:
-        if not out or sort_key(p) != sort_key(out[-1]):
-            out.append(p)
+    fraction = min(1.0, 20.0 * buckets / n_rows)
+    sample = sorted((tuple(r) for r in df.select(*keys).sample(fraction=fraction, seed=seed).collect()), key=_sort_key)
+    out: list[tuple] = []
+    for i in range(1, buckets if sample else 1):
+        pick = sample[(i * len(sample)) // buckets]
+        if not out or _sort_key(pick) != _sort_key(out[-1]):
+            out.append(pick)
     return out
 
 
-def _with_key_bucket(df: DataFrame, keys: Sequence[str], bounds: list, out: str) -> DataFrame:
-    """Add ``out``: the number of bounds strictly below the row's key tuple (lexicographic order)."""
+def _with_key_bucket(df: DataFrame, keys: Sequence[str], n_rows: int, buckets: int | None) -> DataFrame:
+    """Add ``__bucket``: the number of bounds strictly below the row's key tuple (lexicographic order)."""
+    bounds = _key_bounds(df, keys, buckets or bucket_count(n_rows), n_rows)
     if not bounds:
-        return df.withColumn(out, F.lit(0))
+        return df.withColumn("__bucket", F.lit(0))
+    kinds = [df.schema[k].dataType for k in keys]
     key = F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)])
-    arr = F.array(*[F.struct(*[F.lit(v).alias(f"k{i}") for i, v in enumerate(b)]) for b in bounds])
-    work = df.withColumn("__bounds", arr)
-    return with_count_below(work, "__bounds", key, out, len(bounds)).drop("__bounds")
+    arr = F.array(*[F.struct(*[F.lit(v).cast(t).alias(f"k{i}") for i, (v, t) in enumerate(zip(b, kinds))]) for b in bounds])
+    return with_count_below(df.withColumn("__bounds", arr), "__bounds", key, "__bucket", len(bounds)).drop("__bounds")
 
 
 def positions(
@@ -79,34 +65,22 @@ def positions(
     groups: Sequence[str] = (),
     name: str = "position",
     buckets: int | None = None,
-    max_groups: int | None = None,
     n_rows: int | None = None,
 ) -> DataFrame:
     """Add ``name``: the 0-based place of each row in ``order`` within ``groups``.
 
-    Rows are cut into key-range buckets at sampled bounds; each bucket is
-    numbered with a window of its own, and the sizes of all earlier buckets
-    (a table of at most ``groups * buckets`` rows) are added.  The bucket is a
-    pure function of the key, so the result does not depend on the physical
-    plan, task retries or partitioning.  ``order`` must identify rows uniquely
-    within a group, or tied rows are numbered in an arbitrary order.
+    The bucket is a pure function of the key, so the result does not depend on the
+    physical plan, task retries or partitioning.  ``order`` must identify rows
+    uniquely within a group, or tied rows are numbered in an arbitrary order.
+    ``n_rows`` saves counting the rows.
     """
-    spark = df.sparkSession
     n = n_rows if n_rows is not None else df.count()
-    if n <= SMALL_ORDER_ROWS and buckets is None:
-        # Size-checked small input: a window per group over at most SMALL_ORDER_ROWS rows.
-        w = Window.partitionBy(*groups).orderBy(*[F.col(c) for c in order])
-        return df.withColumn(name, (F.row_number().over(w) - 1).cast("long"))
-    b = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    bounds = _key_bounds(df, list(order), b, n)
-    tagged = _with_key_bucket(df, list(order), bounds, "__bucket")
+    tagged = _with_key_bucket(df, [*groups, *order], n, buckets)
     sizes = tagged.groupBy(*groups, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy(*groups).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*groups, "__bucket", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
-    bound = (len(bounds) + 1) * (max_groups if groups else 1) if (max_groups or not groups) else None
-    within = Window.partitionBy(*groups, "__bucket").orderBy(*[F.col(c) for c in order])
-    numbered = tagged.withColumn("__rn", F.row_number().over(within) - 1)
-    out = numbered.join(_maybe_broadcast(offsets, bound), [*groups, "__bucket"])
+    within = Window.partitionBy(*groups, "__bucket").orderBy(*order)
+    out = tagged.withColumn("__rn", F.row_number().over(within) - 1).join(offsets, [*groups, "__bucket"])
     return out.withColumn(name, (F.col("__offset") + F.col("__rn")).cast("long")).drop("__bucket", "__rn", "__offset")
 
 
@@ -116,44 +90,28 @@ def cumulative_by_value(
     value: str,
     sums: Sequence[str],
     descending: bool = False,
-    buckets: int = 128,
-    accuracy: int = 10_000,
-    max_groups: int | None = None,
+    buckets: int | None = None,
     n_rows: int | None = None,
-    small_rows: int | None = None,
 ) -> DataFrame:
     """Add ``cum_<s>`` for each ``s`` in ``sums``: the total of ``s`` over rows of
     the same group whose ``value`` comes at or before this row's in value order.
 
     Intended for tables with one row per (group, distinct value), such as value
     counts; rows with equal values get the same running total only if they are
-    already aggregated.  ``n_rows`` (counted when not given) picks the plan: a
-    window per group for small tables, range buckets above ``SMALL_ORDER_ROWS``.
+    already aggregated.
     """
-    key = F.col(value) if not descending else -F.col(value)
-    work = df.withColumn("_key", key.cast("double"))
     n = n_rows if n_rows is not None else df.count()
-    if n <= (SMALL_ORDER_ROWS if small_rows is None else small_rows):
-        upto = Window.partitionBy(*groups).orderBy("_key").rowsBetween(Window.unboundedPreceding, 0)
-        for s in sums:
-            work = work.withColumn(f"cum_{s}", F.sum(s).over(upto))
-        return work.drop("_key")
-    fractions = [i / buckets for i in range(1, buckets)]
-    bounds = work.groupBy(*groups).agg(
-        F.percentile_approx("_key", fractions, accuracy).alias("_bounds")
-    )
-    limit = (max_groups * buckets if max_groups else None) if groups else buckets
-    work = work.join(_maybe_broadcast(bounds, limit), list(groups)) if groups else work.crossJoin(F.broadcast(bounds))
-    work = with_count_below(work, "_bounds", F.col("_key"), "_bucket", buckets - 1).drop("_bounds")
-    totals = work.groupBy(*groups, "_bucket").agg(*[F.sum(s).alias(f"_t_{s}") for s in sums])
-    before = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    key = -F.col(value) if descending else F.col(value)
+    work = _with_key_bucket(df.withColumn("_key", key.cast("double")), [*groups, "_key"], n, buckets)
+    totals = work.groupBy(*groups, "__bucket").agg(*[F.sum(s).alias(f"_t_{s}") for s in sums])
+    before = Window.partitionBy(*groups).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(
-        *groups,
-        "_bucket",
-        *[F.coalesce(F.sum(f"_t_{s}").over(before), F.lit(0)).alias(f"_o_{s}") for s in sums],
+        *groups, "__bucket", *[F.coalesce(F.sum(f"_t_{s}").over(before), F.lit(0)).alias(f"_o_{s}") for s in sums]
     )
-    work = work.join(_maybe_broadcast(totals, limit), [*groups, "_bucket"])
-    within = Window.partitionBy(*groups, "_bucket").orderBy("_key").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy(*groups, "__bucket").orderBy("_key").rowsBetween(Window.unboundedPreceding, 0)
+    for s in sums:
+        work = work.withColumn(f"cum_{s}", F.sum(s).over(within))
+    work = work.join(totals, [*groups, "__bucket"])
     for s in sums:
-        work = work.withColumn(f"cum_{s}", F.col(f"_o_{s}") + F.sum(s).over(within))
-    return work.drop("_key", "_bucket", *[f"_o_{s}" for s in sums])
+        work = work.withColumn(f"cum_{s}", F.col(f"_o_{s}") + F.col(f"cum_{s}"))
+    return work.drop("_key", "__bucket", *[f"_o_{s}" for s in sums])

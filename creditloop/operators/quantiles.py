@@ -15,19 +15,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloop.operators.ordering import BROADCAST_ROW_LIMIT, cumulative_by_value
+from creditloop.operators.ordering import cumulative_by_value
 
 
-def exact_edges(
-    counts: DataFrame, keys: Sequence[str] = (), buckets: int = 10, max_groups: int | None = None
-) -> DataFrame:
+def exact_edges(counts: DataFrame, keys: Sequence[str] = (), buckets: int = 10) -> DataFrame:
     """Edges from value counts ``(keys..., position, feature, value, cnt)``.
 
     Returns ``(keys..., position, feature, edge_index, edge, n)`` with
     ``buckets + 1`` edges per group; ``n`` is the group's number of values.
     """
     group = [*keys, "position", "feature"]
-    ranked = cumulative_by_value(counts, group, "value", ["cnt"], max_groups=max_groups)
+    ranked = cumulative_by_value(counts, group, "value", ["cnt"])
     ranked = ranked.select(
         *group, "value", (F.col("cum_cnt") - F.col("cnt")).alias("_first"), (F.col("cum_cnt") - 1).alias("_last")
     )
@@ -57,14 +55,12 @@ def exact_edges(
             )
         ).alias("_t"),
     ).select(*group, "n", "edge_index", "_rem", "_t._side", "_t._rank")
-    bound = (max_groups or 0) * 2 * (buckets + 1)
     targets = targets.select(*[F.col(c).alias(f"_g_{c}") for c in group], "n", "edge_index", "_rem", "_side", "_rank")
-    t = F.broadcast(targets) if max_groups and bound <= BROADCAST_ROW_LIMIT else targets
     cond = [F.col(c) == F.col(f"_g_{c}") for c in group] + [
         F.col("_rank") >= F.col("_first"),
         F.col("_rank") <= F.col("_last"),
     ]
-    hit = ranked.join(t, cond).select(*group, "n", "edge_index", "_rem", "_side", "value")
+    hit = ranked.join(targets, cond).select(*group, "n", "edge_index", "_rem", "_side", "value")
     edges = hit.groupBy(*group, "n", "edge_index", "_rem").agg(
         F.max(F.when(F.col("_side") == 0, F.col("value"))).alias("_vlo"),
         F.max(F.when(F.col("_side") == 1, F.col("value"))).alias("_vhi"),

@@ -81,10 +81,31 @@ def time_split(
     )
 
 
+def split_by_time(history: DataFrame, cutoff: dt.date, spec: FeatureSpec = RISK_SPEC) -> DataFrame:
+    """The slice with ``split`` ('train'/'test'), as ``time_split`` gives it, without ordering the slice.
+
+    Daily counts tell on which day the holdout starts; only that day's rows are ranked.
+    """
+    s = training_slice(history, cutoff, spec)
+    days = sorted(tuple(r) for r in s.groupBy(spec.time).agg(F.count(F.lit(1))).collect())
+    n_rows = sum(rows for _, rows in days)
+    need = n_test_of(n_rows)
+    if need == 0:
+        raise GuardError(f"training slice before {cutoff} has {n_rows} rows: the holdout is empty")
+    for day, rows in reversed(days):
+        if rows >= need:
+            break
+        need -= rows
+    ranked = positions(s.where(F.col(spec.time) == F.lit(day)).select(spec.id), [spec.id], n_rows=rows)
+    first = ranked.where(F.col("position") == rows - need).first()[spec.id]
+    late = (F.col(spec.time) > F.lit(day)) | ((F.col(spec.time) == F.lit(day)) & (F.col(spec.id) >= F.lit(first)))
+    return s.withColumn("split", F.when(late, "test").otherwise("train"))
+
+
 def stratified_folds(split: DataFrame, spec: FeatureSpec = RISK_SPEC, folds: int = CV_FOLDS) -> DataFrame:
     """Train rows with ``fold``: each label's rows, in time order, cut into ``folds`` contiguous blocks."""
     train = split.where(F.col("split") == "train").drop("position")
-    ranked = positions(train, list(spec.order), [spec.label], name="_rank", max_groups=2)
+    ranked = positions(train, list(spec.order), [spec.label], name="_rank")
     sizes = train.groupBy(spec.label).agg(F.count(F.lit(1)).alias("_m"))
     j = ranked.join(F.broadcast(sizes), spec.label)
     fold = F.floor(F.lit(folds) * F.col("_rank") / F.col("_m")).cast("int")
@@ -156,7 +177,7 @@ def cutoff_profiles(
     tail_pos: dict[tuple[dt.date, int], int] = {}
     if boundary_days:
         days = history.where(F.col(spec.time).isin(boundary_days))
-        ranked = positions(days, [spec.id], [spec.time], name="_r", max_groups=len(boundary_days))
+        ranked = positions(days, [spec.id], [spec.time], name="_r")
         sizes = {r["day"]: r["rows"] for r in daily if r["day"] in set(boundary_days)}
         want = spark.createDataFrame(
             [(b[0], sizes[b[0]] - b[1]) for *_, b in plan if b is not None], f"{spec.time} date, _from long"

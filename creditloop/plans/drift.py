@@ -25,7 +25,7 @@ from creditloop.config import (
 )
 from creditloop.functions.json_features import parse_features
 from creditloop.functions.timeutil import utc_date, utc_midnight
-from creditloop.operators.features import to_long, value_counts
+from creditloop.operators.features import signature_frame, tally, to_long, value_counts
 from creditloop.operators.filters import time_range_filter
 from creditloop.operators.psi import bin_counts, edge_arrays, full_grid, psi_from_bins
 from creditloop.operators.quantiles import approx_edges, exact_edges
@@ -85,7 +85,7 @@ def _psi_grid(
         .join(cur_bins.withColumnRenamed("n", "n_cur"), [*cg, "bin"], "left")
         .join(base_tot.select(*eg, F.col("n_values").alias("nb_total")), eg, "left")
         .join(
-            cur_tot.select(*cg, F.col("n_values").alias("nc_total"), "n_out_of_range"), cg, "left"
+            cur_tot.select(*cg, F.col("n_values").alias("nc_total"), F.col("n_rows").alias("nc_rows"), "n_out_of_range"), cg, "left"
         )
     )
     return grid.select(
@@ -95,6 +95,7 @@ def _psi_grid(
         F.coalesce("n_cur", F.lit(0)).alias("n_cur"),
         F.coalesce("nb_total", F.lit(0)).alias("nb_total"),
         F.coalesce("nc_total", F.lit(0)).alias("nc_total"),
+        F.coalesce("nc_rows", F.lit(0)).alias("nc_rows"),
         F.coalesce("n_out_of_range", F.lit(0)).alias("n_out_of_range"),
     )
 
@@ -107,7 +108,6 @@ def drift_from_counts(
     ekeys: Sequence[str] | None = None,
     threshold: float = DRIFT_THRESHOLD,
     buckets: int = PSI_BUCKETS,
-    max_groups: int | None = 64,
     edges: DataFrame | None = None,
 ) -> DataFrame:
     """PSI per (keys, feature) from value counts of both sides.
@@ -118,11 +118,11 @@ def drift_from_counts(
     """
     ekeys = list(keys if ekeys is None else ekeys)
     if edges is None:
-        edges = exact_edges(base_counts, ekeys, buckets, max_groups=max_groups)
+        edges = exact_edges(base_counts, ekeys, buckets)
     # The edge table is tiny and read by every branch below: compute it once.
     arrays = materialize(edge_arrays(edges, ekeys))
-    base_bins, base_tot = bin_counts(base_counts, arrays, ekeys, buckets=buckets, max_groups=max_groups)
-    cur_bins, cur_tot = bin_counts(cur_counts, arrays, keys, ekeys, buckets=buckets, max_groups=max_groups)
+    base_bins, base_tot = bin_counts(base_counts, arrays, ekeys, buckets=buckets)
+    cur_bins, cur_tot = bin_counts(cur_counts, arrays, keys, ekeys, buckets=buckets)
     grid = _psi_grid(groups, base_bins, base_tot, cur_bins, cur_tot, keys, ekeys, buckets)
     cg = [*keys, "position", "feature"]
     oor = grid.groupBy(*cg).agg(F.max("n_out_of_range").alias("n_out_of_range"))
@@ -160,8 +160,8 @@ def drift_report_frames(
     cur_long = to_long(flatten_log(recent_log(log, cutoff), spec.features), spec.features)
     edges = approx_edges(base_long) if approximate else None
     return drift_from_counts(
-        materialize(value_counts(base_long)),
-        materialize(value_counts(cur_long)),
+        tally(base_long) if approximate else materialize(value_counts(base_long)),
+        tally(cur_long),
         feature_groups(spark, spec.features),
         threshold=threshold,
         edges=edges,
@@ -227,14 +227,13 @@ def drift_backfill_frames(
     spark = history.sparkSession
     base_long = to_long(baseline_rows(history, cutoff, spec).select(*spec.features), spec.features)
     base_counts = materialize(value_counts(base_long))
-    edges = exact_edges(base_counts, (), buckets, max_groups=64)
+    edges = exact_edges(base_counts, (), buckets)
     arrays = materialize(edge_arrays(edges))
-    base_bins, base_tot = bin_counts(base_counts, arrays, (), buckets=buckets, max_groups=64)
+    base_bins, base_tot = bin_counts(base_counts, arrays, (), buckets=buckets)
 
     recent = recent_log(log, cutoff).withColumn("day", utc_date(F.col("ts")))
     cur_long = to_long(flatten_log(recent, spec.features).withColumn("day", utc_date(F.col("ts"))), spec.features, keep=["day"])
-    cur_counts = materialize(value_counts(cur_long, ["day"]))
-    cur_bins, cur_tot = bin_counts(cur_counts, arrays, ["day"], (), buckets=buckets, max_groups=64)
+    cur_bins, cur_tot = bin_counts(tally(cur_long), arrays, ["day"], (), buckets=buckets)
     per_day_rows = recent.groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
 
     last_day = log.agg(F.max(utc_date(F.col("ts")))).first()[0]
@@ -246,9 +245,10 @@ def drift_backfill_frames(
     grid = grid.withColumn("n_cur", F.sum("n_cur").over(upto))
     # Per-day totals are repeated on each bin row; accumulate them once per (day, feature).
     tot_w = Window.partitionBy("position", "feature").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    per_feature = grid.select("day", "position", "feature", "nc_total").dropDuplicates(["day", "position", "feature"])
-    per_feature = per_feature.withColumn("nc_total", F.sum("nc_total").over(tot_w))
-    grid = grid.drop("nc_total").join(per_feature, ["day", "position", "feature"])
+    per_feature = grid.select("day", "position", "feature", "nc_total", "nc_rows").dropDuplicates(["day", "position", "feature"])
+    for total in ("nc_total", "nc_rows"):
+        per_feature = per_feature.withColumn(total, F.sum(total).over(tot_w))
+    grid = grid.drop("nc_total", "nc_rows").join(per_feature, ["day", "position", "feature"])
     report = psi_from_bins(grid, ["day", "position", "feature"], buckets=buckets)
     report = report.select("day", "position", "feature", "psi", (F.col("psi") > F.lit(threshold)).alias("drifted"))
 
@@ -263,60 +263,41 @@ def drift_backfill_frames(
     return v.select("day", "n_recent", "status", "n_drifted", "first_drifted_feature", "max_psi")
 
 
-def drift_by_version_frames(
+def drift_of_versions(
     history: DataFrame,
-    log: DataFrame,
-    runs: DataFrame,
-    model_name: str = MODEL_NAME,
+    served: DataFrame,
+    versions: Sequence[tuple[int, dt.date]],
     spec: FeatureSpec = RISK_SPEC,
     threshold: float = DRIFT_THRESHOLD,
     buckets: int = PSI_BUCKETS,
 ) -> DataFrame:
-    """PSI per served version: its own run's cutoff against the rows it scored.
+    """PSI per model version and feature: training rows up to its cutoff against the rows it served.
 
-    Baseline rows are counted once per segment between consecutive cutoffs and
-    the small per-segment counts are summed up to each version's cutoff, so
-    no training row is copied once per version.
+    ``served`` holds ``version`` and the logged ``features`` text.  Baseline rows are counted
+    once per segment between consecutive cutoffs and the segment counts are summed up to each
+    version's cutoff, so no training row is copied once per version.
     """
     spark = history.sparkSession
-    versions = [
-        (int(r["version"]), r["cutoff"])
-        for r in runs.where((F.col("model_name") == model_name) & F.col("version").isNotNull())
-        .select("version", "cutoff")
-        .collect()
-    ]
-    vtab = spark.createDataFrame(versions, "version int, cutoff date")
+    vtab = spark.createDataFrame(list(versions), "version int, cutoff date")
     cutoffs = sorted({c for _, c in versions})
-    if not cutoffs:
-        return spark.createDataFrame(
-            [],
-            "version int, cutoff date, feature string, position int, psi double, drifted boolean, n_current long, n_recent long",
-        )
     seg = F.lit(None).cast("int")
     for i, c in reversed(list(enumerate(cutoffs))):
         seg = F.when(F.col(spec.time) <= F.lit(c), F.lit(i)).otherwise(seg)
-    base = history.where(F.col(spec.time) <= F.lit(cutoffs[-1])).select(*spec.features, seg.alias("_seg"))
+    upto = cutoffs[-1] if cutoffs else None
+    base = history.where(F.col(spec.time) <= F.lit(upto).cast("date")).select(*spec.features, seg.alias("_seg"))
     seg_counts = materialize(value_counts(to_long(base, spec.features, keep=["_seg"]), ["_seg"]))
-    vseg = spark.createDataFrame(
-        [(v, cutoffs.index(c)) for v, c in versions], "version int, _upto int"
-    )
-    base_counts = (
+    vseg = spark.createDataFrame([(v, cutoffs.index(c)) for v, c in versions], "version int, _upto int")
+    base_counts = materialize(
         seg_counts.join(F.broadcast(vseg), F.col("_seg") <= F.col("_upto"))
         .groupBy("version", "position", "feature", "value")
         .agg(F.sum("cnt").alias("cnt"))
     )
-    vcut = F.broadcast(vtab)
-    cur = (
-        log.join(vcut, F.col("model_version") == F.col("version").cast("string"))
-        .where(F.col("ts") >= utc_midnight(F.col("cutoff")))
-    )
-    n_recent = cur.groupBy("version").agg(F.count(F.lit(1)).alias("n_recent"))
-    cur_flat = cur.select("version", *parse_features(F.col("features"), spec.features))
-    cur_counts = materialize(value_counts(to_long(cur_flat, spec.features, keep=["version"]), ["version"]))
+    flat = served.select("version", *parse_features(F.col("features"), spec.features))
     groups = vtab.select("version").crossJoin(feature_groups(spark, spec.features))
     report = drift_from_counts(
-        base_counts, cur_counts, groups, ["version"], ["version"], threshold, buckets, max_groups=64 * max(1, len(versions))
+        base_counts, tally(to_long(flat, spec.features, keep=["version"])), groups, ["version"], ["version"], threshold, buckets
     )
+    n_recent = served.groupBy("version").agg(F.count(F.lit(1)).alias("n_recent"))
     return (
         report.join(vtab, "version")
         .join(n_recent, "version", "left")
@@ -333,6 +314,55 @@ def drift_by_version_frames(
     )
 
 
+def drift_by_version_frames(
+    history: DataFrame,
+    log: DataFrame,
+    runs: DataFrame,
+    model_name: str = MODEL_NAME,
+    spec: FeatureSpec = RISK_SPEC,
+    threshold: float = DRIFT_THRESHOLD,
+    buckets: int = PSI_BUCKETS,
+) -> DataFrame:
+    """PSI per served version: its own run's cutoff against the rows it scored."""
+    registered = runs.where((F.col("model_name") == model_name) & F.col("version").isNotNull())
+    versions = [(int(r["version"]), r["cutoff"]) for r in registered.select("version", "cutoff").collect()]
+    vtab = history.sparkSession.createDataFrame(versions, "version int, cutoff date")
+    served = log.join(F.broadcast(vtab), F.col("model_version") == F.col("version").cast("string"))
+    return drift_of_versions(
+        history, served.where(F.col("ts") >= utc_midnight(F.col("cutoff"))), versions, spec, threshold, buckets
+    )
+
+
+def logged_keys_frames(log: DataFrame, features: Sequence[str] = RISK_SPEC.features) -> DataFrame:
+    """Per model version, how many log rows hold each feature key, and how many a number under it.
+
+    Lists the keys found in the log and those of ``features``; of a key repeated in one
+    object, the last value counts.
+    """
+    text = F.col("features")
+    entries = F.map_entries(F.from_json(F.when(text.rlike(r"(?s)^\s*\{.*\}\s*$"), text), "map<string,variant>"))
+    numbered = log.select("log_id", "model_version", F.posexplode(entries).alias("place", "entry"))
+    kind = F.schema_of_variant("entry.value")
+    number = kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)") & ~F.isnan(F.try_variant_get("entry.value", "$", "double"))
+    found = (
+        numbered.select("log_id", "model_version", F.col("entry.key").alias("key"), "place", F.coalesce(number, F.lit(False)).alias("number"))
+        .groupBy("log_id", "model_version", "key")
+        .agg(F.max_by("number", "place").alias("number"))
+        .groupBy("model_version", "key")
+        .agg(F.count(F.lit(1)).alias("n_present"), F.count_if("number").alias("n_numeric"))
+    )
+    versions = log.groupBy("model_version").agg(F.count(F.lit(1)).alias("n_rows"))
+    signature = versions.select("model_version", F.explode(F.array(*map(F.lit, features))).alias("key"), F.lit(True).alias("in_signature"))
+    return (
+        found.join(signature, ["model_version", "key"], "full")
+        .join(versions, "model_version")
+        .select(
+            "model_version", "key", F.coalesce("in_signature", F.lit(False)).alias("in_signature"), "n_rows",
+            *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_present", "n_numeric")),
+        )
+    )
+
+
 # ---------------------------------------------------------------- jobs on a data folder
 
 
@@ -354,7 +384,7 @@ def feature_quantile_edges(spark: SparkSession, folder: str) -> DataFrame:
     history, _, events, runs = _inputs(spark, folder)
     cutoff = production_cutoff(events, runs)
     long = to_long(baseline_rows(history, cutoff).select(*RISK_SPEC.features), RISK_SPEC.features)
-    return exact_edges(materialize(value_counts(long)), max_groups=64).select("position", "feature", "edge_index", "edge")
+    return exact_edges(materialize(value_counts(long))).select("position", "feature", "edge_index", "edge")
 
 
 def approx_quantile_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -371,12 +401,12 @@ def feature_bin_counts(spark: SparkSession, folder: str) -> DataFrame:
     cutoff = production_cutoff(events, runs)
     spec = RISK_SPEC
     base_counts = materialize(value_counts(to_long(baseline_rows(history, cutoff).select(*spec.features), spec.features)))
-    cur_counts = materialize(value_counts(to_long(flatten_log(recent_log(log, cutoff)), spec.features)))
-    arrays = materialize(edge_arrays(exact_edges(base_counts, max_groups=64)))
+    cur_counts = tally(to_long(flatten_log(recent_log(log, cutoff)), spec.features))
+    arrays = materialize(edge_arrays(exact_edges(base_counts)))
     groups = full_grid(feature_groups(spark, spec.features))
     out = None
     for side, counts in (("baseline", base_counts), ("current", cur_counts)):
-        bins, _ = bin_counts(counts, arrays, max_groups=64)
+        bins, _ = bin_counts(counts, arrays)
         part = groups.join(bins, ["position", "feature", "bin"], "left").select(
             F.lit(side).alias("side"), "feature", "bin", F.coalesce("n", F.lit(0)).cast("long").alias("n")
         )
@@ -414,6 +444,24 @@ def drift_by_model_version(spark: SparkSession, folder: str) -> DataFrame:
     return drift_by_version_frames(history, log, runs)
 
 
+def logged_feature_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Which feature keys the log really holds under each model version, beside the signature's."""
+    features = [r["name"] for r in signature_frame(tb.read_table(spark, folder, tb.LOAN_HISTORY)).collect()]
+    return logged_keys_frames(tb.read_table(spark, folder, tb.PREDICTION_LOG), features)
+
+
+def drift_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that the drift report compares: training rows up to the cutoff, log rows since."""
+    history, log, events, runs = _inputs(spark, folder)
+    cutoff = production_cutoff(events, runs)
+    features = [F.col(f).cast("double").alias(f) for f in RISK_SPEC.features]
+    base = baseline_rows(history, cutoff).select(
+        F.lit("baseline").alias("side"), F.col(RISK_SPEC.id).alias("row_id"), utc_midnight(F.col(RISK_SPEC.time)).alias("at"), *features
+    )
+    recent = flatten_log(recent_log(log, cutoff)).select(F.lit("current").alias("side"), F.col("log_id").alias("row_id"), F.col("ts").alias("at"), *features)
+    return base.unionByName(recent)
+
+
 # SQL stating the expected result (DuckDB dialect) over the same tables, used by the
 # tests.  The
 # cutoff is the production run's; edges use integer rank arithmetic as the

@@ -16,16 +16,16 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from creditloop.config import MODEL_NAME, NOT_PROMOTED, PROMOTED, RISK_SPEC, FeatureSpec, TreeParams
-from creditloop.functions.timeutil import month_starts, parse_run_date
+from creditloop.functions.timeutil import month_starts, parse_run_date, utc_midnight
 from creditloop.operators import training
 from creditloop.operators.metrics import average_precision, t_test
 from creditloop.operators.registry import RUN_COLUMNS, RUNS_SCHEMA, Registry
 from creditloop.operators.scaling import fit_scaler
-from creditloop.operators.splits import GuardError, check_guards, cutoff_profiles, time_split
+from creditloop.operators.splits import GuardError, check_guards, cutoff_profiles, split_by_time
 from creditloop.operators.training import Bundle
 from creditloop.session import materialize
 
@@ -96,8 +96,8 @@ def fit_candidate(
 
     Raises ``GuardError`` when the slice is empty, has one class or no holdout.
     """
-    n_rows, _ = check_guards(history, cutoff, spec)
-    split = time_split(history, cutoff, spec, n_rows=n_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    check_guards(history, cutoff, spec)
+    split = split_by_time(history, cutoff, spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stats = _split_stats(split, spec.label)
         model, _, _ = fit_on_split(split, spec, params, stats)
@@ -122,9 +122,10 @@ def decide(
         scores = scores.unionByName(
             training.score(live.model, test).select(spec.id, spec.label, F.lit("production").alias("model"), "score")
         )
+    scores = materialize(scores)
     aps = {
         r["model"]: r["average_precision"]
-        for r in average_precision(scores, ["model"], label=spec.label, max_groups=2).collect()
+        for r in average_precision(scores, ["model"], label=spec.label).collect()
     }
     new_ap, live_ap = aps.get("candidate"), aps.get("production")
     promote = live_ap is None or new_ap > live_ap
@@ -245,6 +246,19 @@ def walk_forward(
     return run_record_frame(spark, records)
 
 
+def promoted_runs(runs: DataFrame) -> list[Row]:
+    """The promoted runs in the order of their versions: one row per promotion."""
+    return runs.where(F.col("status") == PROMOTED).orderBy("version").collect()
+
+
+def version_at(ts: Column, promoted: list[Row]) -> Column:
+    """The version live at ``ts``: each serves from 00:00 UTC of its run's cutoff until the next one's."""
+    live = F.lit(None).cast("int")
+    for run in promoted:
+        live = F.when(ts >= utc_midnight(F.lit(run["cutoff"])), F.lit(run["version"])).otherwise(live)
+    return live
+
+
 def backtest_cutoffs(first: dt.date = dt.date(2025, 5, 1), last: dt.date = dt.date(2026, 4, 1)) -> list[dt.date]:
     return month_starts(first, last)
 
@@ -293,8 +307,8 @@ def restore_missing_model(history: DataFrame, registry: Registry, model_name: st
         colsample=float(p.get("colsample_bytree", defaults.colsample)),
         seed=int(p.get("random_state", defaults.seed)),
     )
-    n_rows, _ = check_guards(history, run["cutoff"], spec)
-    split = time_split(history, run["cutoff"], spec, n_rows=n_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    check_guards(history, run["cutoff"], spec)
+    split = split_by_time(history, run["cutoff"], spec).persist(StorageLevel.MEMORY_AND_DISK)
     model, _, _ = fit_on_split(split, spec, params)
     split.unpersist()
     registry.save_model(model_name, version, Bundle(model, tuple(spec.features), version, run["cutoff"].isoformat(), run["run_id"]))

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 
 from creditloop.config import MODEL_NAME, RISK_SPEC, FeatureSpec, TreeParams
 from creditloop.operators import training
+from creditloop.operators.features import signature_frame
 from creditloop.operators.metrics import average_precision
 from creditloop.operators.registry import Registry
 from creditloop.operators.scaling import apply_scaler, fit_scaler, scaler_stats
@@ -26,15 +30,6 @@ def _history(spark: SparkSession, folder: str) -> DataFrame:
     return tb.read_table(spark, folder, tb.LOAN_HISTORY)
 
 
-def signature_frame(history: DataFrame, spec: FeatureSpec = RISK_SPEC) -> DataFrame:
-    """Model inputs: every column but id, label and date, in table order, typed float."""
-    skip = {spec.id, spec.label, spec.time}
-    names = [c for c in history.columns if c not in skip]
-    return history.sparkSession.createDataFrame(
-        [(i, n, "float") for i, n in enumerate(names)], "position int, name string, type string"
-    )
-
-
 def model_signature(spark: SparkSession, folder: str) -> DataFrame:
     """The ordered input signature derived from the training table."""
     return signature_frame(_history(spark, folder))
@@ -64,12 +59,12 @@ def training_guards(spark: SparkSession, folder: str, cutoff: dt.date = RUN_DATE
 
 
 def _split(spark: SparkSession, folder: str, cutoff: dt.date) -> DataFrame:
-    return sp.time_split(_history(spark, folder), cutoff)
+    return sp.split_by_time(_history(spark, folder), cutoff)
 
 
 def time_holdout_split(spark: SparkSession, folder: str, cutoff: dt.date = RUN_DATE) -> DataFrame:
     """Position of each slice row in time order, and its split."""
-    return _split(spark, folder, cutoff).select("row_index", "label", "position", "split")
+    return sp.time_split(_history(spark, folder), cutoff).select("row_index", "label", "position", "split")
 
 
 def stratified_folds(spark: SparkSession, folder: str, cutoff: dt.date = RUN_DATE) -> DataFrame:
@@ -119,56 +114,97 @@ def feature_importance(spark: SparkSession, folder: str, cutoff: dt.date = RUN_D
     return spark.createDataFrame(rows, "position int, feature string, importance double")
 
 
-def grid_search(
+def cross_validate(
     split: DataFrame, grid: list[TreeParams], spec: FeatureSpec = RISK_SPEC, folds: int = 3, parallel_fits: int = 4
-) -> tuple[DataFrame, object]:
-    """Mean holdout-fold AP per grid point over stratified folds, and the refit best model.
+) -> list[float]:
+    """Mean held-out AP of each grid point over stratified folds of the train split.
 
-    The fold fits are independent Spark jobs and run concurrently (up to
-    ``parallel_fits``); with a single grid point the refit on the whole train
-    split runs alongside them, since its settings are already known.
+    The fits are independent Spark jobs; up to ``parallel_fits`` run at once.
     """
-    spark = split.sparkSession
     folded = sp.stratified_folds(split, spec, folds).persist(StorageLevel.MEMORY_AND_DISK)
-    train = split.where(F.col("split") == "train")
-    scaler = fit_scaler(train, spec.features)
-    counts = {r[0]: r[1] for r in train.groupBy(spec.label).count().collect()}
+    scaler = fit_scaler(folded, spec.features)
+    counts = {r[0]: r[1] for r in folded.groupBy(spec.label).count().collect()}
     weight = counts.get(0, 0) / counts[1] if counts.get(1) else 1.0
 
     def fold_ap(params: TreeParams, k: int) -> float:
         model = training.fit(folded.where(F.col("fold") != k), scaler, spec.features, spec.label, params, weight)
         held = training.score(model, folded.where(F.col("fold") == k).select(spec.label, *spec.features))
-        ap = average_precision(held.withColumn("_g", F.lit(0)), ["_g"], label=spec.label, max_groups=1).first()
-        return float(ap["average_precision"])
+        return float(average_precision(held, [], label=spec.label).first()["average_precision"])
 
-    def refit(params: TreeParams):
-        return training.fit(train, scaler, spec.features, spec.label, params, weight)
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
+            jobs = [[pool.submit(fold_ap, p, k) for k in range(folds)] for p in grid]
+            return [sum(job.result() for job in point) / folds for point in jobs]
+    finally:
+        folded.unpersist()
 
-    with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
-        jobs = {(i, k): pool.submit(fold_ap, p, k) for i, p in enumerate(grid) for k in range(folds)}
-        early = pool.submit(refit, grid[0]) if len(grid) == 1 else None
-        results = [(p, sum(jobs[(i, k)].result() for k in range(folds)) / folds) for i, p in enumerate(grid)]
-        best = max(results, key=lambda r: r[1])[0]
-        model = early.result() if early is not None else refit(best)
-    folded.unpersist()
-    ordered = sorted((m for _, m in results), reverse=True)
-    rows = [
-        (p.max_depth, float(p.learning_rate), p.n_estimators, m, 1 + ordered.index(m)) for p, m in results
-    ]
-    table = spark.createDataFrame(
+
+def grid_search_cv(spark: SparkSession, folder: str, cutoff: dt.date = RUN_DATE) -> DataFrame:
+    """Three-fold stratified cross-validation of the tree settings, then a refit."""
+    history, grid = _history(spark, folder), [TreeParams()]
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        # The grid has one point, so its refit need not wait for the search.
+        refit = pool.submit(rt.fit_candidate, history, cutoff, grid[0])
+        means = cross_validate(sp.split_by_time(history, cutoff), grid)
+        refit.result()
+    ordered = sorted(means, reverse=True)
+    rows = [(p.max_depth, p.learning_rate, p.n_estimators, m, 1 + ordered.index(m)) for p, m in zip(grid, means)]
+    return spark.createDataFrame(
         rows, "max_depth int, learning_rate double, n_estimators int, mean_average_precision double, rank int"
     )
-    return table, model
 
 
-def grid_search_cv(spark: SparkSession, folder: str, cutoff: dt.date = RUN_DATE) -> DataFrame:
-    """Three-fold stratified cross-validation of the tree settings, then a refit."""
-    split = _split(spark, folder, cutoff).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        table, _ = grid_search(split, [TreeParams()])
-    finally:
-        split.unpersist()
-    return table
+def retrain_with_grid(
+    history: DataFrame, registry: Registry, cutoff: dt.date, grid: Mapping[str, Sequence[float]]
+) -> DataFrame:
+    """Search the tree settings by cross-validation, then retrain with the best; the run record.
+
+    ``grid`` lists values by ``TreeParams`` field; every combination is tried, and of equal
+    means the first wins.  The holdout plays no part in the choice.
+    """
+    sp.check_guards(history, cutoff)
+    points = [TreeParams(**dict(zip(grid, values))) for values in itertools.product(*grid.values())]
+    means = cross_validate(sp.split_by_time(history, cutoff), points)
+    best = means.index(max(means))
+    found = rt.retrain_and_promote_frames(history, registry, cutoff, points[best])
+    return found.withColumn("cv_average_precision", F.lit(means[best]))
+
+
+def retrain_with_grid_search(spark: SparkSession, folder: str, cutoff: dt.date = rt.DEFAULT_RUN_DATE) -> DataFrame:
+    """The retraining job with the tree depth searched first."""
+    return retrain_with_grid(_history(spark, folder), _registry(spark), cutoff, {"max_depth": (2, 3)})
+
+
+def model_decay(
+    history: DataFrame, cutoffs: Sequence[dt.date], params: TreeParams = TreeParams(), spec: FeatureSpec = RISK_SPEC, parallel_fits: int = 4
+) -> DataFrame:
+    """AP of each cutoff's own model on every later month; null where the cutoff cannot be trained on."""
+    def fit_one(cutoff: dt.date):
+        try:
+            return rt.fit_candidate(history, cutoff, params, spec).model
+        except sp.GuardError:
+            return None
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
+        models = dict(zip(cutoffs, pool.map(fit_one, cutoffs)))
+    parts = []
+    for cutoff, model in models.items():
+        later = history.where(F.col(spec.time) >= F.lit(cutoff)).select(
+            F.lit(cutoff).alias("cutoff"), F.trunc(spec.time, "month").alias("month"), spec.label, *spec.features
+        )
+        scored = training.score(model, later) if model else later.withColumn("score", F.lit(None).cast("double"))
+        parts.append(scored.select("cutoff", "month", spec.label, "score"))
+    found = average_precision(reduce(DataFrame.unionByName, parts), ["cutoff", "month"], label=spec.label)
+    fitted = F.col("cutoff").isin([c for c, model in models.items() if model])
+    return found.select(
+        "cutoff", "month", F.months_between("month", "cutoff").cast("int").alias("months_since"), F.col("n").alias("n_rows"), "n_positive",
+        F.when(fitted, F.col("average_precision")).alias("average_precision"),
+    )
+
+
+def model_decay_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """How fast each monthly backtest model loses precision on later applications."""
+    return model_decay(_history(spark, folder), rt.backtest_cutoffs())
 
 
 def _registry(spark: SparkSession) -> Registry:

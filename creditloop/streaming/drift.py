@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from creditloop.config import DRIFT_THRESHOLD, PSI_BUCKETS, RISK_SPEC, FeatureSpec
 from creditloop.functions.timeutil import utc_midnight
 from creditloop.operators.features import to_long, value_counts
-from creditloop.operators.psi import assign_bins, bin_counts, edge_arrays
+from creditloop.operators.psi import assign_bins, bin_counts, edge_arrays, split_totals
 from creditloop.operators.quantiles import exact_edges
 from creditloop.plans.drift import _psi_grid, feature_groups, flatten_log
 from creditloop.operators.psi import psi_from_bins
@@ -47,8 +47,8 @@ def start_drift_stream(
 ) -> StreamingQuery:
     base_long = to_long(history.where(F.col(spec.time) <= F.lit(cutoff)).select(*spec.features), spec.features)
     base_counts = materialize(value_counts(base_long))
-    arrays = materialize(edge_arrays(exact_edges(base_counts, max_groups=64)))
-    base_bins, base_tot = bin_counts(base_counts, arrays, max_groups=64)
+    arrays = materialize(edge_arrays(exact_edges(base_counts)))
+    base_bins, base_tot = bin_counts(base_counts, arrays)
     base_bins, base_tot = materialize(base_bins), materialize(base_tot)
     groups = feature_groups(spark, spec.features)
 
@@ -56,19 +56,13 @@ def start_drift_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     log = file_stream(reader, spark, log_source).where(F.col("ts") >= utc_midnight(F.lit(cutoff)))
-    long = to_long(flatten_log(log, spec.features), spec.features).where(F.col("value").isNotNull())
-    tagged = assign_bins(long.join(F.broadcast(arrays), ["position", "feature"]), buckets).select(
-        "position", "feature", "bin"
-    )
-    counters = tagged.groupBy("position", "feature", "bin").agg(F.count(F.lit(1)).alias("n"))
+    long = to_long(flatten_log(log, spec.features), spec.features)
+    tagged = assign_bins(long.join(F.broadcast(arrays), ["position", "feature"]), buckets)
+    counters = tagged.groupBy("position", "feature", "bin").agg(F.count(F.lit(1)).alias("rows"), F.count("value").alias("n"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         state = batch.persist()
-        cur_bins = state.where(F.col("bin").isNotNull()).select("position", "feature", F.col("bin").cast("int"), "n")
-        cur_tot = state.groupBy("position", "feature").agg(
-            F.sum("n").alias("n_values"),
-            F.coalesce(F.sum(F.when(F.col("bin").isNull(), F.col("n"))), F.lit(0)).alias("n_out_of_range"),
-        )
+        cur_bins, cur_tot = split_totals(state, ["position", "feature"])
         grid = _psi_grid(groups, base_bins, base_tot, cur_bins, cur_tot, [], [], buckets)
         oor = grid.groupBy("position", "feature").agg(F.max("n_out_of_range").alias("n_out_of_range"))
         psi = psi_from_bins(grid, ["position", "feature"], buckets=buckets).join(oor, ["position", "feature"])

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditloop.config import RISK_FEATURES
-from creditloop.operators.features import to_long, value_counts
+from creditloop.operators.features import tally, to_long, value_counts
 from creditloop.operators.psi import edge_arrays
 from creditloop.operators.quantiles import approx_edges, exact_edges
 from creditloop.plans import drift
@@ -19,7 +19,7 @@ def brute_psi(expected, actual, buckets=10):
     e = np.asarray([v for v in expected if v is not None], dtype=np.float32).astype(float)
     a = np.asarray([v for v in actual if v is not None], dtype=np.float32).astype(float)
     e, a = e[~np.isnan(e)], a[~np.isnan(a)]
-    if len(e) == 0 or len(a) == 0:
+    if len(e) == 0 or len(actual) == 0:
         return 0.0, None, 0
     s = np.sort(e)
     n = len(s)
@@ -47,7 +47,7 @@ def _psi_of(spark, base, cur, buckets):
     c = spark.createDataFrame([(None if v is None else float(v),) for v in cur], "client_income double")
     feats = ["client_income"]
     bc = value_counts(to_long(b, feats))
-    cc = value_counts(to_long(c, feats))
+    cc = tally(to_long(c, feats))
     groups = drift.feature_groups(spark, feats)
     return drift.drift_from_counts(bc, cc, groups, buckets=buckets).first()
 
@@ -164,19 +164,14 @@ def test_stream_drift_equals_batch(spark, medium):
     pd.testing.assert_frame_equal(s[b.columns], b, check_exact=False, atol=1e-12)
 
 
-def test_bucketed_edges_equal_windowed_edges(spark, medium):
+def test_edges_do_not_depend_on_the_number_of_buckets(spark, medium, monkeypatch):
     h = spark.read.parquet(f"{medium}/loan_history.parquet")
     counts = value_counts(to_long(h.select(*RISK_FEATURES), RISK_FEATURES))
-    import creditloop.operators.ordering as ordering
-
-    small = exact_edges(counts, max_groups=64).toPandas().sort_values(["position", "edge_index"]).reset_index(drop=True)
-    saved = ordering.SMALL_ORDER_ROWS
-    try:
-        ordering.SMALL_ORDER_ROWS = 0
-        big = exact_edges(counts, max_groups=64).toPandas().sort_values(["position", "edge_index"]).reset_index(drop=True)
-    finally:
-        ordering.SMALL_ORDER_ROWS = saved
-    pd.testing.assert_frame_equal(small, big)
+    found = []
+    for buckets in (1, 40):
+        monkeypatch.setattr("creditloop.operators.ordering.MIN_BUCKETS", buckets)
+        found.append(exact_edges(counts).toPandas().sort_values(["position", "edge_index"]).reset_index(drop=True))
+    pd.testing.assert_frame_equal(*found)
 
 
 def test_backfill_day_matches_brute_force(spark, medium):

@@ -24,7 +24,7 @@ def test_positions_match_row_number(spark, buckets):
 
 def test_positions_within_groups(spark):
     df = _skewed(spark)
-    got = positions(df, ["d", "row_index"], ["label"], name="r", buckets=5, max_groups=2)
+    got = positions(df, ["d", "row_index"], ["label"], name="r", buckets=5)
     ref = df.withColumn("ref", F.row_number().over(Window.partitionBy("label").orderBy("d", "row_index")) - 1)
     assert got.join(ref.select("row_index", "ref"), "row_index").where("r != ref").count() == 0
 
@@ -36,15 +36,15 @@ def test_positions_do_not_depend_on_partitioning(spark):
     assert a.exceptAll(b).count() == 0
 
 
-@pytest.mark.parametrize("small_rows", [0, 10_000])
-def test_cumulative_by_value(spark, small_rows):
+@pytest.mark.parametrize("buckets", [None, 4])
+def test_cumulative_by_value(spark, buckets):
     pdf = pd.DataFrame({"g": ["a"] * 50 + ["b"] * 30, "v": list(range(50)) + list(range(0, 60, 2)), "c": [1, 2] * 40})
     df = spark.createDataFrame(pdf)
-    got = cumulative_by_value(df, ["g"], "v", ["c"], buckets=4, max_groups=2, small_rows=small_rows)
+    got = cumulative_by_value(df, ["g"], "v", ["c"], buckets=buckets)
     got = got.toPandas().sort_values(["g", "v"])
     exp = pdf.sort_values(["g", "v"]).groupby("g")["c"].cumsum()
     assert list(got["cum_c"]) == list(exp)
-    desc = cumulative_by_value(df, ["g"], "v", ["c"], descending=True, buckets=3, small_rows=small_rows)
+    desc = cumulative_by_value(df, ["g"], "v", ["c"], descending=True, buckets=buckets)
     desc = desc.toPandas().sort_values(["g", "v"])
     exp_desc = pdf.sort_values(["g", "v"], ascending=[True, False]).groupby("g")["c"].cumsum()
     assert list(desc.sort_values(["g", "v"], ascending=[True, False])["cum_c"]) == list(exp_desc)
