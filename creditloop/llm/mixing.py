@@ -161,9 +161,10 @@ def repeat_documents(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id") ->
     """The rows of ``docs``, each as often as ``mix`` takes it, with the columns of ``docs``.
 
     A repeated id takes the largest count among its rows.  Rows with a null id are left out.
+    The counts are hashed at every size, so the texts are never sorted.
     """
     counts = mix.groupBy(F.col(id_col).alias("_taken_id")).agg(F.max("copies").cast("int").alias("_copies")).where("_copies > 0")
-    joined = docs.join(counts, F.col(id_col) == F.col("_taken_id"))
+    joined = docs.join(counts.hint("shuffle_hash"), F.col(id_col) == F.col("_taken_id"))
     return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
