@@ -20,9 +20,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -134,31 +133,21 @@ def _bands(classes: DataFrame, s: NearDuplicateSettings) -> DataFrame:
     return classes.select("id", "n_shingles", "sketch").mapInArrow(run, schema)
 
 
-#: Bits in a map of ids.  Its size is fixed, so it can go to every task.
+#: Bits in a map of ids, sent to executors as at most a million rows of 64 bits.
 _MARKS = 1 << 26
 
 
-def _among(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+def _among(rows: DataFrame, column: str, wanted: DataFrame, scratch: Scratch) -> DataFrame:
     """``rows`` without most of those whose ``column`` is in no row of ``wanted``, ahead of a join.
 
     The test is a bit map of hashed values.  Values that share a bit pass it, and the join
     then drops them, so the map saves shuffling and never decides.
     """
-
-    def spot() -> Column:
-        return F.pmod(F.xxhash64(column), F.lit(_MARKS))
-
-    parts = wanted.groupBy(F.floor(spot() / 32768).alias("part")).agg(F.bitmap_construct_agg(spot() % 32768).alias("bits"))
-    marks = np.zeros(_MARKS // 8, dtype=np.uint8)
-    for row in parts.collect():
-        marks[row["part"] * 4096:(row["part"] + 1) * 4096] = np.frombuffer(row["bits"], dtype=np.uint8)
-
-    @F.arrow_udf("boolean")
-    def marked(at: pa.Array) -> pa.Array:
-        spots = at.to_numpy(zero_copy_only=False)
-        return pa.array((marks[spots >> 3] >> (spots & 7) & 1).astype(bool))
-
-    return rows.where(marked(spot()))
+    spot = F.pmod(F.xxhash64(column), F.lit(_MARKS))
+    spots = wanted.select(F.floor(spot / 64).alias("_part"), (spot % 64).cast("int").alias("_bit"))
+    marks = scratch.keep(spots.groupBy("_part").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits")), "marks")
+    marked = F.call_function("shiftright", F.col("_bits"), (spot % 64).cast("int")).bitwiseAND(F.lit(1)) == 1
+    return rows.join(F.broadcast(marks), (F.floor(spot / 64) == F.col("_part")) & marked, "left_semi")
 
 
 def _possible_links(classes: DataFrame, s: NearDuplicateSettings, scratch: Scratch) -> DataFrame:
@@ -166,7 +155,7 @@ def _possible_links(classes: DataFrame, s: NearDuplicateSettings, scratch: Scrat
     bands = scratch.keep(_bands(classes, s), "bands")
     buckets = bands.groupBy("band").agg(F.count("*").alias("members"), F.min("id").alias("first")).where("members > 1")
     buckets = scratch.keep(buckets, "buckets")
-    shared = scratch.keep(_among(bands, "band", buckets).join(buckets, "band"), "shared")
+    shared = scratch.keep(_among(bands, "band", buckets, scratch).join(buckets, "band"), "shared")
     scratch.drop("bands", "buckets")
     large = shared.where(F.col("members") > s.pair_bucket).select(F.col("first").alias("a"), F.col("id").alias("b"))
     small = shared.where(F.col("members") <= s.pair_bucket)
@@ -179,17 +168,18 @@ def _possible_links(classes: DataFrame, s: NearDuplicateSettings, scratch: Scrat
         .select("a", "b", "size_a", "size_b")
         .distinct()
     )
-    compared = _among(classes, "id", small)
+    compared = _among(classes, "id", small, scratch)
     for end in ("a", "b"):
         pairs = pairs.join(compared.select(F.col("id").alias(end), F.col("sketch").alias(f"sketch_{end}")), end)
     least = s.percent / 100 - s.slack
 
-    @F.pandas_udf("boolean")
-    def may_link(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series) -> pd.Series:
+    @F.arrow_udf("boolean")
+    def may_link(a: pa.Array, b: pa.Array, size_a: pa.Array, size_b: pa.Array) -> pa.Array:
         if not len(a):
-            return pd.Series([], dtype=bool)
-        first, second = (np.frombuffer(b"".join(x), dtype=np.uint16).reshape(len(x), -1) for x in (a, b))
-        return pd.Series(likely_similarity(first, second, size_a.to_numpy(float), size_b.to_numpy(float)) >= least)
+            return pa.array([], pa.bool_())
+        first, second = (np.frombuffer(b"".join(x.to_pylist()), dtype=np.uint16).reshape(len(x), -1) for x in (a, b))
+        sizes = (x.to_numpy(zero_copy_only=False).astype(float) for x in (size_a, size_b))
+        return pa.array(likely_similarity(first, second, *sizes) >= least)
 
     near = pairs.where(may_link("sketch_a", "sketch_b", "size_a", "size_b")).select("a", "b")
     return near.unionByName(large)
@@ -226,7 +216,7 @@ def lowest_reachable(link: np.ndarray) -> np.ndarray:
         label = lower
 
 
-def _confirmed(docs: DataFrame, groups: DataFrame, s: NearDuplicateSettings) -> DataFrame:
+def _confirmed(docs: DataFrame, groups: DataFrame, s: NearDuplicateSettings, scratch: Scratch) -> DataFrame:
     """Links between members of a group, from their full sets: enough of them to connect what is linked."""
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / s.block).alias("blocks"))
     members = groups.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
@@ -240,7 +230,7 @@ def _confirmed(docs: DataFrame, groups: DataFrame, s: NearDuplicateSettings) ->
                 own = [shingles[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(own, pa.binary())], names=held.names)
 
-    sets = _among(docs.where("id is not null"), "id", groups).mapInArrow(to_sets, held)
+    sets = _among(docs.where("id is not null"), "id", groups, scratch).mapInArrow(to_sets, held)
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     tasks = (
         members.join(sets, "id")
@@ -292,7 +282,7 @@ def near_duplicates(
         "classes",
     )
     groups = connected_components(_possible_links(classes, settings, scratch), scratch)
-    found = connected_components(_confirmed(docs, groups, settings), scratch)
+    found = connected_components(_confirmed(docs, groups, settings, scratch), scratch)
     firsts = classes.select("set_a", "set_b", F.col("id").alias("first"))
     joined = sketches.select("id", "n_shingles", "set_a", "set_b").join(firsts, ["set_a", "set_b"], "left")
     component = F.coalesce("component", "first", "id")
