@@ -20,7 +20,8 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs that keep state between runs (registries, logs, stream checkpoints)
     write below this folder, so every executor can reach it.  On a cluster it
     must be set on the session; only a local session falls back to a fresh
-    folder of its own.
+    folder of its own.  The path keeps its scheme, which may name another file
+    system than the cluster's default.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
@@ -37,8 +38,6 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
         )
-    if path.startswith("file:"):
-        path = path[len("file:"):]
     return path
 
 

@@ -7,7 +7,7 @@ from creditloop.plans import drift
 
 
 def _stage_dirs(spark):
-    base = session.shared_dir(spark)
+    base = session.shared_dir(spark).removeprefix("file:")
     return {d for d in os.listdir(base) if d.startswith("stage-")}
 
 
@@ -25,3 +25,10 @@ def test_staged_block_removes_only_its_own_folders(spark, small):
     assert kept.agg(F.sum("id")).first()[0] == 10
     assert session.drop_staged(spark) >= 1
     assert kept_dir not in _stage_dirs(spark)
+
+
+def test_work_folders_keep_the_scheme_of_the_shared_folder(spark):
+    base = session.shared_dir(spark)
+    assert base.startswith("file:")
+    assert session.new_work_dir(spark, "job").startswith(f"{base}/job-")
+    assert session.materialize(spark.range(3)).count() == 3
