@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloop.llm.mixing import mix_sources, repeat_documents
+from creditloop.llm.mixing import mix_documents
 from creditloop.llm.near_duplicates import near_duplicates
 from creditloop.llm.packing import pack_documents
 from creditloop.llm.personal_data import mask_personal_data
@@ -39,7 +39,7 @@ def mask_persons(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until the sources reach their target weights."""
-    return repeat_documents(docs, mix_sources(docs))
+    return mix_documents(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

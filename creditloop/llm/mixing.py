@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from creditloop.llm.row_numbers import ROW, number_rows
 from creditloop.llm.runs import sorted_runs
 from creditloop.session import Scratch
 
@@ -83,6 +84,7 @@ def mix_sources(
     source_col: str = "source",
     seed: int = 20_000,
     group_rows: int = 20_000,
+    row_col: str | None = None,
 ) -> DataFrame:
     """How often each document is taken, so that sources reach their target words.
 
@@ -94,14 +96,18 @@ def mix_sources(
 
     Null texts and texts without words have size 0 and are never taken.  Repeated rows
     and null ids are drawn like any others.  The result depends on the rows and ``seed``
-    only, not on partitions.  One row per source, never documents, reaches the driver.
+    only, not on partitions.  ``row_col``, if given, is returned too and tells for which row
+    a count is; it has no part in the draw.  One row per source, never documents, reaches the driver.
     Other columns are ignored; an empty table gives an empty result.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "mixing")
+    row = [F.col(row_col).alias("row")] if row_col else []
     sized = scratch.keep(
         docs.select(
+            *row,
             F.col(id_col).alias("id"),
+            F.xxhash64(id_col, text_col).alias("mark"),
             F.col(source_col).cast("string").alias("source"),
             F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         ),
@@ -119,8 +125,8 @@ def mix_sources(
     )
     share = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     rows = sized.join(table, F.col("source").eqNullSafe(F.col("name"))).select(
-        "id", "size", "source_size", "target", F.floor(share).alias("copies"), (share - F.floor(share)).alias("chance"),
-        "place", F.pmod(F.xxhash64("id"), "groups").alias("group"),
+        *(["row"] if row_col else []), "id", "mark", "size", "source_size", "target", F.floor(share).alias("copies"), (share - F.floor(share)).alias("chance"),
+        "place", F.pmod("mark", "groups").alias("group"),
     )
     schema = T.StructType(rows.schema.fields + [T.StructField("task", T.LongType())])
     groups, settled = max((-(-r["rows"] // group_rows) for r in totals), default=1), []
@@ -128,7 +134,7 @@ def mix_sources(
     while True:
         last = groups <= 1
         tasks = rows.withColumn("task", F.col("place") * F.lit(1 << 32) + F.col("group"))
-        tasks = tasks.repartition("task").sortWithinPartitions("task", F.desc("size"), F.xxhash64("id"), "id")
+        tasks = tasks.repartition("task").sortWithinPartitions("task", F.desc("size"), "mark", "id")
         done = scratch.keep(tasks.mapInArrow(_settler(schema, last, seed + level), schema), f"level-{level}")
         settled.append(done.where("chance = 0 or chance = 1"))
         if last:
@@ -140,6 +146,7 @@ def mix_sources(
         result = result.unionByName(more)
     copies = (F.col("copies") + F.col("chance")).cast("long")
     return result.select(
+        *([F.col("row").alias(row_col)] if row_col else []),
         F.col("id").alias(id_col), "size", "source_size", "target", (copies * F.col("size")).alias("taken"), copies.alias("copies")
     )
 
@@ -160,14 +167,32 @@ def _settler(schema: T.StructType, last: bool, seed: int):
 def repeat_documents(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The rows of ``docs``, each as often as ``mix`` takes it, with the columns of ``docs``.
 
-    A repeated id takes the largest count among its rows.  Rows with a null id are left out.
-    The counts are hashed at every size, so the texts are never sorted.
+    ``id_col`` must tell the rows apart: a null or repeated value in ``mix`` is an error.
+    ``mix_documents`` takes any table.  The counts are hashed at every size, so the texts
+    are never sorted.
     """
-    counts = mix.groupBy(F.col(id_col).alias("_taken_id")).agg(F.max("copies").cast("int").alias("_copies")).where("_copies > 0")
+    alone = F.col("_taken_id").isNotNull() & (F.col("_rows") == 1)
+    problem = F.raise_error(F.lit(f"{id_col} is null or repeated, so it can't tell for which row a count is")).cast("int")
+    counts = (
+        mix.groupBy(F.col(id_col).alias("_taken_id"))
+        .agg(F.max("copies").cast("int").alias("_most"), F.count("*").alias("_rows"))
+        .select("_taken_id", F.when(alone, F.col("_most")).otherwise(problem).alias("_copies"))
+        .where("_copies > 0")
+    )
     joined = docs.join(counts.hint("shuffle_hash"), F.col(id_col) == F.col("_taken_id"))
     return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
+def mix_documents(docs: DataFrame, **settings) -> DataFrame:
+    """The rows of ``docs``, repeated or left out until the sources reach their target words.
+
+    Counts belong to rows, not to ids, so ids may be null or repeated.  ``settings`` are
+    those of ``mix_sources``.
+    """
+    rows = number_rows(docs, Scratch(docs.sparkSession, "mixed-rows"))
+    return repeat_documents(rows, mix_sources(rows, row_col=ROW, **settings), ROW).drop(ROW)
+
+
 def mixed_documents(spark, folder: str) -> DataFrame:
     """Words taken from every document when sources weigh 5, 2 and 1 in turn."""
     return mix_sources(spark.read.parquet(f"{folder}/documents.parquet"))

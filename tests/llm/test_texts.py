@@ -9,7 +9,7 @@ import pytest
 from creditloop.llm.credentials import credential_spans, credentials
 from creditloop.llm.folds import fold
 from creditloop.llm.language import document_languages, fit_language_model, predict_language
-from creditloop.llm.mixing import mix_sources, repeat_documents, word_targets
+from creditloop.llm.mixing import mix_documents, mix_sources, repeat_documents, word_targets
 from creditloop.llm.packing import pack_documents
 from creditloop.llm.personal_data import mask_personal_data, masked, personal_data, personal_spans
 from creditloop.llm.quality_rules import FULL_POLICY, RULES, ablation, bits, fails, rule_ledger
@@ -106,6 +106,22 @@ def test_mix_meets_targets_and_repeats(spark, odd, none):
     assert mix_sources(none).count() == 0
 
 
+def test_mixed_rows_reach_targets_with_null_and_repeated_ids(spark):
+    rows = [((None, 7, i)[i % 3], "w " * (1 + i % 37), f"s{i % 2}") for i in range(600)]
+    docs = spark.createDataFrame(rows + rows[:50], "doc_id long, text string, source string")
+    targets = {r["source_size"]: r["target"] for r in mix_sources(docs).collect()}
+    sizes, taken = Counter(), Counter()
+    for r in docs.collect():
+        sizes[r["source"]] += len(r["text"].split())
+    mixed = mix_documents(docs)
+    for r in mixed.collect():
+        taken[r["source"]] += len(r["text"].split())
+    assert mixed.columns == docs.columns and len(targets) == len(sizes) == 2
+    assert all(abs(taken[source] - targets[size]) <= 37 for source, size in sizes.items())
+    with pytest.raises(Exception, match="null or repeated"):
+        repeat_documents(docs, mix_sources(docs)).collect()
+
+
 def test_rule_ledger_equals_plain_python(spark, odd, none):
     texts = ["a b c a b c a", "x\nx\n \n\nx y", "# $ a|b", "a a a a a", "a b c d", "é 𝔘 z\x0bq", "A B\r\nA B\r\n"]
     rows = [(i, t) for i, t in enumerate(texts)]
