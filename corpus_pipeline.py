@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloop.llm.mixing import mix_documents
-from creditloop.llm.near_duplicates import near_duplicates
+from creditloop.llm.near_duplicates import first_copies
 from creditloop.llm.packing import pack_documents
 from creditloop.llm.personal_data import mask_personal_data
 from creditloop.llm.weak_quality import fit_quality, score_quality
@@ -27,8 +27,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the smallest id."""
-    dropped = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["_copy"], "left_anti")
+    return first_copies(docs)
 
 
 def mask_persons(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

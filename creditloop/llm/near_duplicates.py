@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditloop.llm.components import connected_components
+from creditloop.llm.row_numbers import ROW, number_rows
 from creditloop.llm.runs import sorted_runs
 from creditloop.llm.words import chunks, limit_batches, mix, shingle_sets, split_words, text_bytes
 from creditloop.session import Scratch
@@ -295,6 +296,30 @@ def near_duplicates(
     return result
 
 
+def first_copies(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    settings: NearDuplicateSettings = NearDuplicateSettings(),
+) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates, the one with the smallest id.
+
+    Each row is a document of its own, so ids may be null or repeated; null ids come last.
+    Rows with a null text or one without words all stay.
+    """
+    scratch = Scratch(docs.sparkSession, "first-copies")
+    rows = number_rows(docs, scratch)
+    groups = near_duplicates(rows, ROW, text_col, settings).select(ROW, "component_id")
+    order = F.struct(F.col(id_col).isNull(), F.col(id_col), F.xxhash64(text_col), F.col(ROW).alias("row"))
+    ranked = rows.select(ROW, order.alias("_order")).join(groups, ROW)
+    firsts = ranked.groupBy("component_id").agg(F.min("_order").alias("_first")).select(F.col("_first.row").alias(ROW))
+    # One bit a row, 64 to a number: small enough to send to the texts, which then needn't be shuffled.
+    part, bit = F.shiftright(ROW, 6), (F.col(ROW) % 64).cast("int")
+    marks = firsts.select(part.alias("_part"), bit.alias("_bit")).groupBy("_part").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits"))
+    marked = F.call_function("shiftright", F.col("_bits"), bit).bitwiseAND(F.lit(1)) == 1
+    return rows.join(scratch.keep(marks, "marks"), (part == F.col("_part")) & marked, "left_semi").drop(ROW)
+
+
 def document_components(spark, folder: str) -> DataFrame:
     """Components of documents whose four-word shingle sets overlap by 80% or more."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")

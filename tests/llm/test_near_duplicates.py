@@ -4,7 +4,7 @@ import re
 import numpy as np
 import pytest
 
-from creditloop.llm.near_duplicates import NearDuplicateSettings, likely_similarity, near_duplicates, registers
+from creditloop.llm.near_duplicates import NearDuplicateSettings, first_copies, likely_similarity, near_duplicates, registers
 from creditloop.llm.words import mix
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -65,6 +65,13 @@ def test_empty_table_repeated_rows_and_null_ids(spark):
     assert found == sorted([(1, 2, 1, True), (1, 2, 1, True), (None, 2, None, None), (2, 2, 1, False)], key=str)
 
 
+def test_one_row_stays_of_each_group_with_null_and_repeated_ids(spark):
+    a, b, c = "a b c d e f", "g h i j k l", "m n o p q r"
+    rows = [(2, a), (2, a), (1, a), (None, a), (None, b), (None, b), (1, c), (3, c), (4, None), (4, None)]
+    kept = first_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (None, b), (1, c), (4, None), (4, None)], key=str)
+
+
 def test_likelihood_estimate_is_near_the_true_similarity():
     pool = mix(np.arange(1, 3001, dtype=np.uint64))
     a, b = pool[:2000], pool[500:2500]
