@@ -29,7 +29,12 @@ _PHONE_RUN = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _CARD = re.compile(r"(?<![0-9])(?:[0-9]{16,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4})(?![0-9])")
 _PHONE = re.compile(r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){1,3}(?![0-9])")
 _LOGIN = re.compile(r"[A-Za-z0-9._%+-]+(?::[^\s/@]*)?@[A-Za-z0-9.-]+")
-_ACCOUNT = re.compile(r"(?: (?:number|no\.?|id))?[ ]?[:#=][ ]?([A-Z]{0,4}[0-9][A-Z0-9-]{5,33})(?![A-Za-z0-9])")
+#: What may stand between a cue and its number: a sign or just a space.
+_TO_NUMBER = re.compile(r"(?: (?i:number|no\.?|id))?(?: ?[:#=] ?| )")
+_ACCOUNT = re.compile(r"[A-Z]{0,4}[0-9][A-Z0-9-]{5,33}(?![A-Za-z0-9])")
+#: After just a space, a day or a span of years is no account number.
+_DATE = re.compile(r"(?:19|20)[0-9]{2}-(?:[0-9]{2}-[0-9]{2}|(?:19|20)[0-9]{2})(?![0-9-])")
+_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
 
 _SCHEMES = ("http://", "https://", "ftp://", "ssh://")
 _CUES = ("account", "acct", "iban", "passport", "customer")
@@ -62,6 +67,34 @@ def _is_card(run: str) -> bool:
     return 16 <= len(digits) <= 19 and luhn(digits)
 
 
+def is_iban(run: str) -> bool:
+    """Whether the check digits of an account number are right; spaces don't count."""
+    run = run.replace(" ", "")
+    return 15 <= len(run) <= 34 and int("".join(str(int(c, 36)) for c in run[4:] + run[:4])) % 97 == 1
+
+
+def _account(text: str, at: int) -> tuple[int, int] | None:
+    """Start and end of the account number that a cue before ``at`` announces.
+
+    An IBAN may stand in groups of four; words or numbers can follow it, so its check digits
+    tell where it ends.  Any other number is unbroken.
+    """
+    sign = _TO_NUMBER.match(text, at)
+    if not sign:
+        return None
+    start = sign.end()
+    if run := _IBAN.match(text, start):
+        end = run.end()
+        while end > start:
+            if is_iban(text[start:end]):
+                return start, end
+            end = text.rfind(" ", start, end)
+    number = _ACCOUNT.match(text, start)
+    if not number or (set(":#=").isdisjoint(sign.group()) and _DATE.match(text, start)):
+        return None
+    return start, number.end()
+
+
 def _digit_count(run: str) -> int:
     return sum(c.isdigit() for c in run)
 
@@ -109,8 +142,8 @@ def personal_spans(text: str) -> tuple[list[Span], list[Span]]:
         elif kind == "scheme":
             if login := _LOGIN.match(text, at + 1):
                 more.append(("login", login.start(), login.end()))
-        elif number := _ACCOUNT.match(text, at + 1):
-            more.append(("account", number.start(1), number.end(1)))
+        elif number := _account(text, at + 1):
+            more.append(("account", *number))
     order = lambda span: (KINDS.index(span[0]), span[1])
     base.sort(key=order)
     return base, sorted(base + more, key=order) if more else base

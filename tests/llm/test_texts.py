@@ -47,6 +47,22 @@ def test_personal_data_of_made_up_people():
     assert masked("nothing 1 @ + here") == "nothing 1 @ + here"
 
 
+def test_account_numbers_after_a_space_and_in_groups():
+    # Made-up account numbers; the IBANs are those of format descriptions.
+    for text, rest in {
+        "IBAN: DE89 3704 0044 0532 0130 00": "IBAN: [account]",
+        "IBAN GB82 WEST 1234 5698 7654 32 AND MORE": "IBAN [account] AND MORE",
+        "iban DE89370400440532013000.": "iban [account].",
+        "account number 12345678": "account number [account]",
+        "Account No. 12345678": "Account No. [account]",
+        "ACCOUNT NUMBER: 12345678": "ACCOUNT NUMBER: [account]",
+        "customer id=AB1234567": "customer id=[account]",
+        "account 2024-01-05 opened": "account 2024-01-05 opened",
+        "IBAN DE88 3704 0044 0532 0130 00": "IBAN DE88 3704 0044 0532 0130 00",
+    }.items():
+        assert masked(text) == rest
+
+
 def test_scans_give_a_row_for_every_row(odd, none):
     for scan in (personal_data, credentials):
         assert scan(odd).count() == len(ODD)
