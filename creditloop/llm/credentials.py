@@ -26,7 +26,7 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 
 _IDENTIFIER = re.compile(r"""(?ai:\b(?:user(?:name)?|login|client_id|access_key_id))["']? *[:=] *["']?([A-Za-z0-9._@-]{3,})""")
 _ENDPOINT = re.compile(r"""(?:[a-z][a-z0-9+]{2,15}://[^\s"'<>]{4,}|(?ai:\b(?:host|endpoint|server))["']? *[:=] *["']?[A-Za-z0-9.-]{4,})""")
-_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,128}(?![A-Za-z0-9+/_=-])")
+_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}(?![A-Za-z0-9+/_=-])")
 
 
 #: A pattern runs only over texts that hold one of its words, as these are quick to look for.

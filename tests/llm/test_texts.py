@@ -79,6 +79,13 @@ def test_weak_credentials_need_a_partner():
     assert [k for k, _, _ in credential_spans("Token: abcdefgh AKIAABCDEFGHIJKL " + "0f" * 16)[0]] == ["assign", "access", "hex"]
 
 
+def test_long_secrets_are_linked():
+    # A made-up token of 4,000 characters.
+    token = "aB3xY7" * 666 + "Qz9k"
+    spans = credential_spans(f"user=bob {token}")[1]
+    assert spans == [("identifier", 0, 8), ("secret", 9, 9 + len(token))]
+
+
 def test_packing_is_a_round_trip(spark, odd, none):
     from tokenizers import Tokenizer
 
