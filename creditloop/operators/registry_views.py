@@ -57,6 +57,12 @@ def model_info(events: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def target_steps(events: DataFrame) -> DataFrame:
+    """Where the production alias points after each of its events: ``target`` is null after a ``delete``."""
+    prod = events.where(F.col("alias") == PRODUCTION).dropDuplicates()
+    return prod.select("seq", "set_at", F.when(F.col("action") == "set", F.col("version").cast("int")).alias("target"))
+
+
 def production_timeline(events: DataFrame, runs: DataFrame) -> DataFrame:
     """Intervals during which each version held the production alias.
 

@@ -27,12 +27,13 @@ from creditloop.functions.json_features import parse_features
 from creditloop.functions.timeutil import utc_date, utc_midnight
 from creditloop.operators.features import signature_frame, tally, to_long, value_counts
 from creditloop.operators.filters import time_range_filter
-from creditloop.operators.psi import bin_counts, edge_arrays, full_grid, psi_from_bins
+from creditloop.operators.psi import bin_counts, binned_counts, edge_arrays, full_grid, psi_from_bins, split_totals
 from creditloop.operators.quantiles import approx_edges, exact_edges
 from creditloop.operators.registry_views import model_info
 from creditloop.plans.registry_jobs import MODEL_INFO_SQL
 from creditloop.session import materialize
 from creditloop.sources import tables as tb
+from creditloop.sources.sinks import LOG_DATE
 
 LOG_COLUMNS = ("log_id", "request_id", "ts", "model_version", "endpoint", "probability")
 
@@ -59,7 +60,12 @@ def baseline_rows(history: DataFrame, cutoff: dt.date, spec: FeatureSpec = RISK_
 
 
 def recent_log(log: DataFrame, cutoff: dt.date) -> DataFrame:
-    """Log rows stamped at or after 00:00 UTC of the cutoff, judged by ``ts``."""
+    """Log rows stamped at or after 00:00 UTC of the cutoff, judged by ``ts``.
+
+    Of a log stored by date, only the files of these dates are read.
+    """
+    if LOG_DATE in log.columns:
+        log = time_range_filter(log, LOG_DATE, since=cutoff)
     return time_range_filter(log, "ts", since=cutoff)
 
 
@@ -209,60 +215,65 @@ def drift_verdict_frames(
     )
 
 
-def drift_backfill_frames(
-    history: DataFrame,
-    log: DataFrame,
+def daily_verdicts(
+    binned: DataFrame,
+    baseline: tuple[DataFrame, DataFrame],
     cutoff: dt.date,
     spec: FeatureSpec = RISK_SPEC,
     threshold: float = DRIFT_THRESHOLD,
     min_rows: int = DRIFT_MIN_ROWS,
     buckets: int = PSI_BUCKETS,
 ) -> DataFrame:
-    """The daily verdict for every UTC day from the cutoff to the last logged day.
+    """The verdict of every UTC day from the cutoff to the last day with rows, from counts per day.
 
-    Day D's current side is every row with cutoff <= ts < D + 1.  The log is
-    reduced once to counts per (day, feature, value); cumulative sums then run
-    over the small (day, feature, bin) table.
+    ``binned`` holds ``day, position, feature, bin, rows, n`` (as ``bin_counts`` counts them)
+    and ``baseline`` the bins and totals of the training rows.  Day D's current side is every
+    row from the cutoff to the end of D, so the counts are summed up over the days.
     """
-    spark = history.sparkSession
-    base_long = to_long(baseline_rows(history, cutoff, spec).select(*spec.features), spec.features)
-    base_counts = materialize(value_counts(base_long))
-    edges = exact_edges(base_counts, (), buckets)
-    arrays = materialize(edge_arrays(edges))
-    base_bins, base_tot = bin_counts(base_counts, arrays, (), buckets=buckets)
-
-    recent = recent_log(log, cutoff).withColumn("day", utc_date(F.col("ts")))
-    cur_long = to_long(flatten_log(recent, spec.features).withColumn("day", utc_date(F.col("ts"))), spec.features, keep=["day"])
-    cur_bins, cur_tot = bin_counts(tally(cur_long), arrays, ["day"], (), buckets=buckets)
-    per_day_rows = recent.groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
-
-    last_day = log.agg(F.max(utc_date(F.col("ts")))).first()[0]
+    spark = binned.sparkSession
+    base_bins, base_tot = baseline
+    cur_bins, cur_tot = split_totals(binned, ["day", "position", "feature"])
+    last_day = binned.agg(F.max("day")).first()[0]
     n_days = (last_day - cutoff).days + 1 if last_day is not None and last_day >= cutoff else 0
     days = spark.range(n_days).select(F.date_add(F.lit(cutoff), F.col("id").cast("int")).alias("day"))
     groups = days.crossJoin(feature_groups(spark, spec.features))
     grid = _psi_grid(groups, base_bins, base_tot, cur_bins, cur_tot, ["day"], [], buckets)
     upto = Window.partitionBy("position", "feature", "bin").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    grid = grid.withColumn("n_cur", F.sum("n_cur").over(upto))
-    # Per-day totals are repeated on each bin row; accumulate them once per (day, feature).
-    tot_w = Window.partitionBy("position", "feature").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    per_feature = grid.select("day", "position", "feature", "nc_total", "nc_rows").dropDuplicates(["day", "position", "feature"])
-    for total in ("nc_total", "nc_rows"):
-        per_feature = per_feature.withColumn(total, F.sum(total).over(tot_w))
-    grid = grid.drop("nc_total", "nc_rows").join(per_feature, ["day", "position", "feature"])
+    for count in ("n_cur", "nc_total", "nc_rows"):
+        grid = grid.withColumn(count, F.sum(count).over(upto))
+    grid = materialize(grid)
     report = psi_from_bins(grid, ["day", "position", "feature"], buckets=buckets)
     report = report.select("day", "position", "feature", "psi", (F.col("psi") > F.lit(threshold)).alias("drifted"))
-
-    row_w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    n_recent = (
-        days.join(per_day_rows, "day", "left")
-        .select("day", F.coalesce("rows", F.lit(0)).alias("rows"))
-        .withColumn("n_recent", F.sum("rows").over(row_w))
-        .select("day", "n_recent")
-    )
+    # Every feature counts every row, so one of them tells how many there are.
+    n_recent = grid.where("position = 0 and bin = 0").select("day", F.col("nc_rows").alias("n_recent"))
     v = verdict_from_report(report, n_recent, ["day"], min_rows)
     return v.select("day", "n_recent", "status", "n_drifted", "first_drifted_feature", "max_psi")
 
 
+def daily_counts(log: DataFrame, arrays: DataFrame, keys: Sequence[str] = ("day",), spec: FeatureSpec = RISK_SPEC) -> DataFrame:
+    """Log rows per UTC day, feature and bin of the edges in ``arrays``."""
+    dated = log.withColumn("day", utc_date(F.col("ts")))
+    long = to_long(dated.select(*keys, *parse_features(F.col("features"), spec.features)), spec.features, keep=keys)
+    return binned_counts(tally(long), arrays, keys, ())
+
+
+def baseline_bins(history: DataFrame, cutoff: dt.date, spec: FeatureSpec = RISK_SPEC) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Edges of the drift baseline as arrays, and its bins and totals."""
+    long = to_long(baseline_rows(history, cutoff, spec).select(*spec.features), spec.features)
+    counts = materialize(value_counts(long))
+    arrays = materialize(edge_arrays(exact_edges(counts)))
+    return arrays, *bin_counts(counts, arrays)
+
+
+def drift_backfill_frames(
+    history: DataFrame, log: DataFrame, cutoff: dt.date, spec: FeatureSpec = RISK_SPEC, threshold: float = DRIFT_THRESHOLD, min_rows: int = DRIFT_MIN_ROWS
+) -> DataFrame:
+    """The daily verdict for every UTC day from the cutoff to the last logged day, from one scan of the log."""
+    arrays, *baseline = baseline_bins(history, cutoff, spec)
+    counts = materialize(daily_counts(recent_log(log, cutoff), arrays, spec=spec))
+    return daily_verdicts(counts, tuple(baseline), cutoff, spec, threshold, min_rows)
+
+
 def drift_of_versions(
     history: DataFrame,
     served: DataFrame,
@@ -450,15 +461,24 @@ def logged_feature_keys(spark: SparkSession, folder: str) -> DataFrame:
     return logged_keys_frames(tb.read_table(spark, folder, tb.PREDICTION_LOG), features)
 
 
-def drift_inputs(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows that the drift report compares: training rows up to the cutoff, log rows since."""
+Bounds = tuple[dt.date | dt.datetime | None, dt.date | dt.datetime | None]
+
+
+def drift_inputs(spark: SparkSession, folder: str, baseline: Bounds | None = None, current: Bounds | None = None) -> DataFrame:
+    """Training rows and logged requests between optional inclusive bounds ``(since, until)``.
+
+    The defaults are the rows that the drift report compares: training rows up to the
+    cutoff, log rows since.
+    """
     history, log, events, runs = _inputs(spark, folder)
-    cutoff = production_cutoff(events, runs)
+    if baseline is None or current is None:
+        cutoff = production_cutoff(events, runs)
+        baseline, current = baseline or (None, cutoff), current or (cutoff, None)
     features = [F.col(f).cast("double").alias(f) for f in RISK_SPEC.features]
-    base = baseline_rows(history, cutoff).select(
+    base = time_range_filter(history, RISK_SPEC.time, *baseline).select(
         F.lit("baseline").alias("side"), F.col(RISK_SPEC.id).alias("row_id"), utc_midnight(F.col(RISK_SPEC.time)).alias("at"), *features
     )
-    recent = flatten_log(recent_log(log, cutoff)).select(F.lit("current").alias("side"), F.col("log_id").alias("row_id"), F.col("ts").alias("at"), *features)
+    recent = flatten_log(time_range_filter(log, "ts", *current)).select(F.lit("current").alias("side"), F.col("log_id").alias("row_id"), F.col("ts").alias("at"), *features)
     return base.unionByName(recent)
 
 

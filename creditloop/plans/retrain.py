@@ -16,12 +16,13 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from creditloop.config import MODEL_NAME, NOT_PROMOTED, PROMOTED, RISK_SPEC, FeatureSpec, TreeParams
 from creditloop.functions.timeutil import month_starts, parse_run_date, utc_midnight
 from creditloop.operators import training
+from creditloop.operators.as_of import as_of, intervals
 from creditloop.operators.metrics import average_precision, t_test
 from creditloop.operators.registry import RUN_COLUMNS, RUNS_SCHEMA, Registry
 from creditloop.operators.scaling import fit_scaler
@@ -232,7 +233,6 @@ def walk_forward(
             p = profiles[c]
             records.append(
                 {
-                    "run_id": uuid.uuid4().hex,
                     "model_name": model_name,
                     "cutoff": c,
                     "train_size": p["train_size"],
@@ -251,12 +251,11 @@ def promoted_runs(runs: DataFrame) -> list[Row]:
     return runs.where(F.col("status") == PROMOTED).orderBy("version").collect()
 
 
-def version_at(ts: Column, promoted: list[Row]) -> Column:
-    """The version live at ``ts``: each serves from 00:00 UTC of its run's cutoff until the next one's."""
-    live = F.lit(None).cast("int")
-    for run in promoted:
-        live = F.when(ts >= utc_midnight(F.lit(run["cutoff"])), F.lit(run["version"])).otherwise(live)
-    return live
+def with_live_version(rows: DataFrame, at: str, promoted: list[Row], name: str = "version") -> DataFrame:
+    """Add the version live at ``at``: each serves from 00:00 UTC of its run's cutoff until the next one's."""
+    states = rows.sparkSession.createDataFrame([(r["cutoff"], r["version"]) for r in promoted], f"day date, {name} int")
+    held = intervals(states.select(utc_midnight(F.col("day")).alias("since"), F.col(name).alias("seq"), name), "since", "seq")
+    return as_of(rows, at, held, [name])
 
 
 def backtest_cutoffs(first: dt.date = dt.date(2025, 5, 1), last: dt.date = dt.date(2026, 4, 1)) -> list[dt.date]:

@@ -3,23 +3,30 @@
 The request table is read as a file stream.  Each micro-batch resolves the production
 alias, loads that version if it changed, validates and scores, logs accepted requests and
 quarantines rejected ones.  A request may arrive however late: it is served unless an
-earlier micro-batch decided the same id.  A micro-batch replayed after a failure replaces
-its own output.
+earlier micro-batch decided the same id.  The decided ids are keyed state of the stream,
+kept with its checkpoint, so no micro-batch reads the log.  A micro-batch replayed after a
+failure starts from the state before it and replaces its own output.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from creditloop.config import MODEL_NAME
 from creditloop.operators.registry import Registry
-from creditloop.plans.serving import serve_batch
+from creditloop.plans.serving import serve_new
 from creditloop.sources.sinks import read_log
 
+if TYPE_CHECKING:
+    import pandas as pd
+
 __all__ = ["ModelCache", "file_stream", "read_log", "request_stream", "start_scoring_stream"]
 
 
@@ -44,6 +51,35 @@ def file_stream(reader, spark: SparkSession, source: str) -> DataFrame:
 REQUEST_SCHEMA = "request_id string, received_at timestamp, endpoint string, body string"
 
 
+def _earliest_copy(key: tuple, copies: Iterator[pd.DataFrame], decided: GroupState) -> Iterator[pd.DataFrame]:
+    """The earliest received copy of a request, then the one with the smallest body, unless its id is decided."""
+    if decided.exists:
+        return
+    decided.update((True,))
+    first = None
+    for part in copies:
+        if first is not None or len(part) > 1:
+            import pandas as pd
+
+            part = pd.concat([part] if first is None else [first, part])
+            part = part.sort_values(["received_at", "body", "endpoint"], na_position="first").head(1)
+        first = part
+    yield first
+
+
+def undecided_requests(requests: DataFrame) -> DataFrame:
+    """One row for each request id that no earlier micro-batch of the stream had.
+
+    The state holds ids only, without end, since a copy may arrive at any time.
+    """
+    columns = "request_id string, received_at long, endpoint string, body string"
+    exact = requests.select("request_id", F.unix_micros("received_at").alias("received_at"), "endpoint", "body")
+    new = exact.groupBy("request_id").applyInPandasWithState(
+        _earliest_copy, columns, "decided boolean", "append", GroupStateTimeout.NoTimeout
+    )
+    return new.withColumn("received_at", F.timestamp_micros("received_at"))
+
+
 class ModelCache:
     """The serving model, reloaded only when the production alias names a new version."""
 
@@ -83,13 +119,13 @@ def start_scoring_stream(
     available_now: bool = True,
 ) -> tuple[StreamingQuery, ModelCache]:
     cache = ModelCache(registry, model_name)
-    stream = request_stream(spark, source, max_files_per_trigger)
+    stream = undecided_requests(request_stream(spark, source, max_files_per_trigger))
     # Batch numbers start anew with each checkpoint folder, so its name is part of the delivery's.
     stream_name = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         bundle = cache.current(batch_id)
-        serve_batch(batch, bundle, log_path, quarantine_path, delivery=f"{stream_name}-{batch_id}")
+        serve_new(batch, bundle, log_path, quarantine_path, delivery=f"{stream_name}-{batch_id}")
         if on_batch_end is not None:
             on_batch_end(batch_id, cache)
 

@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from creditloop.config import MODEL_NAME, RISK_FEATURES, TreeParams
 from creditloop.functions.timeutil import parse_run_date
@@ -52,12 +53,41 @@ def test_stream_serves_late_requests(spark, registry, scratch):
     assert sorted(r["request_id"] for r in read_log(spark, log).collect()) == ["late", "later", "new"]
 
 
+def test_stream_keeps_decided_ids_without_reading_the_log(spark, registry, scratch):
+    source, checkpoint = f"{scratch}/requests", f"{scratch}/checkpoint"
+    logged = []
+    # Each run writes to a log of its own, so only the stream's state can tell what is decided.
+    for i, rows in enumerate([[request("a", 5), request("a", 3), request("bad", 1, "{}")], [request("a", 1), request("bad", 2), request("b", 2)]]):
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        query, _ = start_scoring_stream(spark, source, registry, f"{scratch}/log{i}", f"{scratch}/rejected{i}", checkpoint)
+        query.awaitTermination()
+        logged.append(sorted((r["request_id"], r["ts"].day) for r in read_log(spark, f"{scratch}/log{i}").collect()))
+    assert logged == [[("a", 3)], [("b", 2)]]
+
+
+def test_replayed_micro_batch_adds_nothing(spark, registry, scratch):
+    source, log = f"{scratch}/requests", f"{scratch}/log"
+    spark.createDataFrame([request("a", 5), request("b", 3)], SCHEMA).coalesce(1).write.parquet(source)
+
+    def fail(batch_id, cache):
+        raise RuntimeError("stopped before the micro-batch was committed")
+
+    query, _ = start_scoring_stream(spark, source, registry, log, f"{scratch}/rejected", f"{scratch}/checkpoint", on_batch_end=fail)
+    with pytest.raises(StreamingQueryException):
+        query.awaitTermination()
+    assert read_log(spark, log).count() == 2
+    query, _ = start_scoring_stream(spark, source, registry, log, f"{scratch}/rejected", f"{scratch}/checkpoint")
+    query.awaitTermination()
+    assert sorted(r["request_id"] for r in read_log(spark, log).collect()) == ["a", "b"]
+
+
 def test_failed_cutoff_is_recorded(spark, small, scratch):
     registry = Registry(spark, f"{scratch}/registry")
     history = spark.read.parquet(f"{small}/loan_history.parquet")
     cutoffs = [dt.date(2020, 1, 1), dt.date(2026, 1, 1)]
     rows = rt.walk_forward(history, registry, cutoffs, TreeParams(n_estimators=2)).collect()
     assert [r["status"] for r in rows] == ["failed", "promoted_to_production"]
+    assert rows[0]["run_id"] is None and rows[0]["train_size"] == 0
     assert registry.runs().count() == 2
 
 

@@ -7,7 +7,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from creditloop.plans import drift, evaluation, registry_jobs, training_jobs
+from creditloop.plans import drift, evaluation, log_jobs, registry_jobs, training_jobs
 
 TABLES = ["loan_history", "holdout_scores", "model_runs", "alias_events", "prediction_log"]
 
@@ -22,6 +22,7 @@ CASES = [
     ("current_aliases", registry_jobs.current_aliases, registry_jobs.CURRENT_ALIASES_SQL, ["model_name", "alias"]),
     ("latest_model_version", registry_jobs.latest_model_version, registry_jobs.LATEST_MODEL_VERSION_SQL, ["model_name"]),
     ("model_info", registry_jobs.model_info, registry_jobs.MODEL_INFO_SQL, ["model_name"]),
+    ("serving_version_audit", log_jobs.serving_version_audit, log_jobs.SERVING_VERSION_AUDIT_SQL, ["live_version", "model_version"]),
     ("feature_quantile_edges", drift.feature_quantile_edges, drift.FEATURE_QUANTILE_EDGES_SQL, ["feature", "edge_index"]),
 ]
 
