@@ -1,13 +1,13 @@
 """Row positions and running totals without a single-task window.
 
 A global ``row_number()`` (a window with no partition) sends every row to one
-task.  These helpers cut the rows into key-range buckets at sampled bounds,
-work within each bucket, and add what the earlier buckets hold (a small table
-of one row per bucket and group).  ``positions`` numbers rows this way and
-``cumulative_by_value`` sums them.
+task.  These helpers have Spark cut the rows into ranges of their keys, sort each
+range, and add what the earlier ranges hold (a small table of one row per range).
+``positions`` numbers rows this way and ``cumulative_by_value`` sums them.
 
-Results are exact; the sampled bounds only balance the work.  The number of
-buckets follows the number of rows.
+The number of ranges follows the number of rows, so a range stays the same size
+however large the table is.  The ranges are written before they are counted, so a
+task that runs again can't move a row between them.
 """
 
 from __future__ import annotations
@@ -17,46 +17,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloop.functions.search import with_count_below
+from creditloop.session import materialize
 
-# Rows aimed at per bucket, and the fewest and most buckets.  Bounds are part of the
-# plan, so their number stays limited; beyond it, buckets grow and spill to disk.
-BUCKET_ROWS = 250_000
-MIN_BUCKETS = 8
-MAX_BUCKETS = 2048
+# Rows aimed at per range.
+RANGE_ROWS = 250_000
 
 
-def bucket_count(n_rows: int) -> int:
-    return min(MAX_BUCKETS, max(MIN_BUCKETS, n_rows // BUCKET_ROWS))
-
-
-def _sort_key(values: tuple) -> tuple:
-    return tuple((v is not None, v) for v in values)
-
-
-def _key_bounds(df: DataFrame, keys: Sequence[str], buckets: int, n_rows: int, seed: int = 17) -> list[tuple]:
-    """Approximate quantiles of the key tuples, from a sample of about 20 rows per bucket."""
-    if n_rows == 0 or buckets <= 1:
-        return []
-    fraction = min(1.0, 20.0 * buckets / n_rows)
-    sample = sorted((tuple(r) for r in df.select(*keys).sample(fraction=fraction, seed=seed).collect()), key=_sort_key)
-    out: list[tuple] = []
-    for i in range(1, buckets if sample else 1):
-        pick = sample[(i * len(sample)) // buckets]
-        if not out or _sort_key(pick) != _sort_key(out[-1]):
-            out.append(pick)
-    return out
-
-
-def _with_key_bucket(df: DataFrame, keys: Sequence[str], n_rows: int, buckets: int | None) -> DataFrame:
-    """Add ``__bucket``: the number of bounds strictly below the row's key tuple (lexicographic order)."""
-    bounds = _key_bounds(df, keys, buckets or bucket_count(n_rows), n_rows)
-    if not bounds:
-        return df.withColumn("__bucket", F.lit(0))
-    kinds = [df.schema[k].dataType for k in keys]
-    key = F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)])
-    arr = F.array(*[F.struct(*[F.lit(v).cast(t).alias(f"k{i}") for i, (v, t) in enumerate(zip(b, kinds))]) for b in bounds])
-    return with_count_below(df.withColumn("__bounds", arr), "__bounds", key, "__bucket", len(bounds)).drop("__bounds")
+def _in_ranges(df: DataFrame, keys: Sequence[str], ranges: int | None, n_rows: int | None) -> DataFrame:
+    """The rows sorted by ``keys``, with their range ``__range`` and 0-based place in it ``__place``."""
+    if ranges is None:
+        ranges = 1 + (n_rows if n_rows is not None else df.count()) // RANGE_ROWS
+    placed = df.repartitionByRange(ranges, *keys).sortWithinPartitions(*keys)
+    # The id holds the task's number above bit 33 and the row's place in the task below.
+    placed = materialize(placed.withColumn("__id", F.monotonically_increasing_id()))
+    return placed.select(
+        *df.columns, F.shiftright("__id", 33).alias("__range"), F.col("__id").bitwiseAND(F.lit((1 << 33) - 1)).alias("__place")
+    )
 
 
 def positions(
@@ -64,24 +40,24 @@ def positions(
     order: Sequence[str],
     groups: Sequence[str] = (),
     name: str = "position",
-    buckets: int | None = None,
+    ranges: int | None = None,
     n_rows: int | None = None,
 ) -> DataFrame:
     """Add ``name``: the 0-based place of each row in ``order`` within ``groups``.
 
-    The bucket is a pure function of the key, so the result does not depend on the
-    physical plan, task retries or partitioning.  ``order`` must identify rows
-    uniquely within a group, or tied rows are numbered in an arbitrary order.
-    ``n_rows`` saves counting the rows.
+    ``order`` must identify rows uniquely within a group, or tied rows are numbered in an
+    arbitrary order.  ``n_rows`` saves counting the rows.
     """
-    n = n_rows if n_rows is not None else df.count()
-    tagged = _with_key_bucket(df, [*groups, *order], n, buckets)
-    sizes = tagged.groupBy(*groups, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.partitionBy(*groups).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*groups, "__bucket", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
-    within = Window.partitionBy(*groups, "__bucket").orderBy(*order)
-    out = tagged.withColumn("__rn", F.row_number().over(within) - 1).join(offsets, [*groups, "__bucket"])
-    return out.withColumn(name, (F.col("__offset") + F.col("__rn")).cast("long")).drop("__bucket", "__rn", "__offset")
+    placed = _in_ranges(df, [*groups, *order], ranges, n_rows)
+    sizes = placed.groupBy("__range").agg(F.count("*").alias("__n"))
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__range", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    numbered = placed.join(offsets, "__range").withColumn(name, F.col("__offset") + F.col("__place")).select(*df.columns, name)
+    if not groups:
+        return numbered
+    firsts = numbered.groupBy(*(F.col(g).alias(f"__{g}") for g in groups)).agg(F.min(name).alias("__first"))
+    same = [F.col(g).eqNullSafe(F.col(f"__{g}")) for g in groups]
+    return numbered.join(firsts, same).withColumn(name, F.col(name) - F.col("__first")).select(*df.columns, name)
 
 
 def cumulative_by_value(
@@ -90,7 +66,7 @@ def cumulative_by_value(
     value: str,
     sums: Sequence[str],
     descending: bool = False,
-    buckets: int | None = None,
+    ranges: int | None = None,
     n_rows: int | None = None,
 ) -> DataFrame:
     """Add ``cum_<s>`` for each ``s`` in ``sums``: the total of ``s`` over rows of
@@ -100,18 +76,17 @@ def cumulative_by_value(
     counts; rows with equal values get the same running total only if they are
     already aggregated.
     """
-    n = n_rows if n_rows is not None else df.count()
     key = -F.col(value) if descending else F.col(value)
-    work = _with_key_bucket(df.withColumn("_key", key.cast("double")), [*groups, "_key"], n, buckets)
-    totals = work.groupBy(*groups, "__bucket").agg(*[F.sum(s).alias(f"_t_{s}") for s in sums])
-    before = Window.partitionBy(*groups).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    work = _in_ranges(df.withColumn("_key", key.cast("double")), [*groups, "_key"], ranges, n_rows)
+    totals = work.groupBy(*groups, "__range").agg(*[F.sum(s).alias(f"_t_{s}") for s in sums])
+    before = Window.partitionBy(*groups).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(
-        *groups, "__bucket", *[F.coalesce(F.sum(f"_t_{s}").over(before), F.lit(0)).alias(f"_o_{s}") for s in sums]
+        *groups, "__range", *[F.coalesce(F.sum(f"_t_{s}").over(before), F.lit(0)).alias(f"_o_{s}") for s in sums]
     )
-    within = Window.partitionBy(*groups, "__bucket").orderBy("_key").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy(*groups, "__range").orderBy("_key").rowsBetween(Window.unboundedPreceding, 0)
     for s in sums:
         work = work.withColumn(f"cum_{s}", F.sum(s).over(within))
-    work = work.join(totals, [*groups, "__bucket"])
+    work = work.join(totals, [*groups, "__range"])
     for s in sums:
         work = work.withColumn(f"cum_{s}", F.col(f"_o_{s}") + F.col(f"cum_{s}"))
-    return work.drop("_key", "__bucket", *[f"_o_{s}" for s in sums])
+    return work.select(*df.columns, *[f"cum_{s}" for s in sums])

@@ -1,5 +1,8 @@
 """Quantile edges per feature: exact (interpolated) and approximate.
 
+For edges at many cutoffs, ``daily_sketches`` reduces a table once to one small sketch per
+day and feature; ``sketch_edges`` merges the days up to any cutoff.
+
 Exact edges follow the linear-interpolation definition: with sorted values
 v0..v(n-1), edge k of B is interpolated at rank k*(n-1)/B.  The rank is split
 into integer part and remainder in integer arithmetic, so no rounding can move
@@ -10,13 +13,19 @@ feature.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditloop.operators.features import single_precision
 from creditloop.operators.ordering import cumulative_by_value
 
+# Size of a quantile sketch.  Ranks read from it, merged or not, are off by less than
+# 0.5% of the values with a probability of about 99%.
+SKETCH_SIZE = 800
+
 
 def exact_edges(counts: DataFrame, keys: Sequence[str] = (), buckets: int = 10) -> DataFrame:
     """Edges from value counts ``(keys..., position, feature, value, cnt)``.
@@ -60,7 +69,8 @@ def exact_edges(counts: DataFrame, keys: Sequence[str] = (), buckets: int = 10)
         F.col("_rank") >= F.col("_first"),
         F.col("_rank") <= F.col("_last"),
     ]
-    hit = ranked.join(targets, cond).select(*group, "n", "edge_index", "_rem", "_side", "value")
+    # A few ranks per group, so that groups with many values needn't be gathered.
+    hit = ranked.join(F.broadcast(targets), cond).select(*group, "n", "edge_index", "_rem", "_side", "value")
     edges = hit.groupBy(*group, "n", "edge_index", "_rem").agg(
         F.max(F.when(F.col("_side") == 0, F.col("value"))).alias("_vlo"),
         F.max(F.when(F.col("_side") == 1, F.col("value"))).alias("_vhi"),
@@ -93,3 +103,41 @@ def approx_edges(
     return agg.select(*group, "n", F.posexplode(arr).alias("edge_index", "edge")).select(
         *keys, "position", "feature", F.col("edge_index").cast("int"), "edge", "n"
     )
+
+
+def daily_sketches(rows: DataFrame, day: str, features: Sequence[str], size: int = SKETCH_SIZE) -> DataFrame:
+    """One row per day and feature: a quantile sketch of its values, and their least, greatest and number.
+
+    New days can be appended, and so can more rows of a day, as a further row.
+    """
+    aggregates = []
+    for name in features:
+        value = single_precision(F.col(name))
+        aggregates.append(
+            F.struct(F.kll_sketch_agg_double(value, F.lit(size)).alias("sketch"), F.min(value).alias("least"), F.max(value).alias("greatest"), F.count(value).alias("n")).alias(name)
+        )
+    per_day = rows.groupBy(F.col(day).alias("day")).agg(*aggregates)
+    cells = F.array(*(F.struct(F.lit(i).alias("position"), F.lit(name).alias("feature"), f"{name}.*") for i, name in enumerate(features)))
+    return per_day.select("day", F.inline(cells)).where("n > 0")
+
+
+def sketch_edges(sketches: DataFrame, cutoffs: Sequence[dt.date], buckets: int = 10) -> DataFrame:
+    """Edges of every feature over the days up to each cutoff, the cutoff included.
+
+    The first and the last edge are exact.  The days between two cutoffs are merged once.
+    Returns ``cutoff``, ``position``, ``feature``, ``edge_index``, ``edge`` and ``n``.
+    """
+    dates = sorted(set(cutoffs))
+    bounds = F.array(*(F.lit(c) for c in dates)) if dates else F.array().cast("array<date>")
+    part = F.element_at(F.filter(bounds, lambda c: c >= F.col("day")), 1) if dates else F.lit(None).cast("date")
+
+    def merged(table: DataFrame, *keys: str) -> DataFrame:
+        return table.groupBy(*keys, "position", "feature").agg(
+            F.kll_merge_agg_double("sketch").alias("sketch"), F.min("least").alias("least"), F.max("greatest").alias("greatest"), F.sum("n").alias("n")
+        )
+
+    parts = merged(sketches.where(F.col("day") <= F.lit(dates[-1] if dates else None).cast("date")).withColumn("part", part), "part")
+    upto = merged(parts.withColumn("cutoff", F.explode(F.filter(bounds, lambda c: c >= F.col("part")))), "cutoff")
+    inner = F.kll_sketch_get_quantile_double("sketch", F.array(*(F.lit(k / buckets) for k in range(1, buckets))))
+    edges = F.concat(F.array("least"), inner, F.array("greatest"))
+    return upto.select("cutoff", "position", "feature", F.posexplode(edges).alias("edge_index", "edge"), "n")

@@ -24,11 +24,11 @@ from creditloop.config import (
     FeatureSpec,
 )
 from creditloop.functions.json_features import parse_features
-from creditloop.functions.timeutil import utc_date, utc_midnight
+from creditloop.functions.timeutil import month_starts, utc_date, utc_midnight
 from creditloop.operators.features import signature_frame, tally, to_long, value_counts
 from creditloop.operators.filters import time_range_filter
 from creditloop.operators.psi import bin_counts, binned_counts, edge_arrays, full_grid, psi_from_bins, split_totals
-from creditloop.operators.quantiles import approx_edges, exact_edges
+from creditloop.operators.quantiles import approx_edges, daily_sketches, exact_edges, sketch_edges
 from creditloop.operators.registry_views import model_info
 from creditloop.plans.registry_jobs import MODEL_INFO_SQL
 from creditloop.session import materialize
@@ -406,6 +406,12 @@ def approx_quantile_edges(spark: SparkSession, folder: str) -> DataFrame:
     return approx_edges(long).select("position", "feature", "edge_index", "edge")
 
 
+def quantile_edges_by_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+    """Decile edges of every feature at each monthly backtest cutoff, from one scan of the training table."""
+    sketches = materialize(daily_sketches(tb.read_table(spark, folder, tb.LOAN_HISTORY), RISK_SPEC.time, RISK_SPEC.features))
+    return sketch_edges(sketches, month_starts(dt.date(2025, 5, 1), dt.date(2026, 4, 1)))
+
+
 def feature_bin_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Baseline and current value counts per feature in each of the ten baseline bins."""
     history, log, events, runs = _inputs(spark, folder)
