@@ -5,6 +5,7 @@ Layout under one root folder::
     runs/            one row per training run (Parquet, appended)
     alias_events/    every alias change with an increasing seq (Parquet, appended)
     models/<name>/v<version>/pipeline   the fitted PipelineModel
+    models/<name>/v<version>/importance  splits and average gain of each feature
     models/<name>/v<version>/meta       signature, cutoff and run id (JSON)
 
 The registry has a single writer.  A promotion saves the model first and
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from creditloop.config import DEPRECATED, PRODUCTION
 from creditloop.operators.registry_views import current_aliases, latest_versions
 from creditloop.operators.training import Bundle
+from creditloop.operators.trees import feature_gains, read_nodes
 
 RUNS_SCHEMA = (
     "run_id string, model_name string, cutoff date, params string, train_size long, test_size long, "
@@ -110,6 +112,8 @@ class Registry:
         if self._exists(path):
             raise FileExistsError(f"{model_name} version {version} is already registered at {path}")
         bundle.model.write().save(os.path.join(path, "pipeline"))
+        gains = feature_gains(self.nodes(model_name, version), bundle.features)
+        gains.coalesce(1).write.parquet(os.path.join(path, "importance"))
         meta = json.dumps(
             {
                 "model_name": model_name,
@@ -123,6 +127,14 @@ class Registry:
         self.spark.createDataFrame([(meta,)], "value string").coalesce(1).write.text(os.path.join(path, "meta"))
         return path
 
+    def nodes(self, model_name: str, version: int) -> DataFrame:
+        """The nodes of a version's trees."""
+        return read_nodes(self.spark, os.path.join(self.model_dir(model_name, version), "pipeline"))
+
+    def importance(self, model_name: str, version: int) -> DataFrame:
+        """The importances saved with a version."""
+        return self.spark.read.parquet(os.path.join(self.model_dir(model_name, version), "importance"))
+
     def load_model(self, model_name: str, version: int) -> Bundle:
         path = self.model_dir(model_name, version)
         meta = json.loads(self.spark.read.text(os.path.join(path, "meta")).first()[0])

@@ -19,6 +19,8 @@ from creditloop.operators.metrics import average_precision
 from creditloop.operators.registry import Registry
 from creditloop.operators.scaling import apply_scaler, fit_scaler, scaler_stats
 from creditloop.operators import splits as sp
+from creditloop.operators.training import Bundle
+from creditloop.operators.trees import score_versions
 from creditloop.plans import retrain as rt
 from creditloop.session import new_work_dir
 from creditloop.sources import tables as tb
@@ -114,6 +116,34 @@ def feature_importance(spark: SparkSession, folder: str, cutoff: dt.date = RUN_D
     return spark.createDataFrame(rows, "position int, feature string, importance double")
 
 
+def importance_of_versions(registry: Registry, runs: DataFrame) -> DataFrame:
+    """The saved importances of every promoted version, with its run's cutoff."""
+    parts = [
+        registry.importance(run["model_name"], run["version"]).select(F.lit(run["version"]).alias("version"), F.lit(run["cutoff"]).alias("cutoff"), "*")
+        for run in rt.promoted_runs(runs)
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def importance_by_version(spark: SparkSession, folder: str) -> DataFrame:
+    """How the features a model relies on shift from one promoted version of the backtest to the next."""
+    registry = _registry(spark)
+    return importance_of_versions(registry, rt.walk_forward(_history(spark, folder), registry, rt.backtest_cutoffs()))
+
+
+def version_score_shift(spark: SparkSession, folder: str, cutoffs: Sequence[dt.date] = (dt.date(2025, 5, 1), dt.date(2026, 4, 1))) -> DataFrame:
+    """Each application since the last cutoff, scored by the models of both cutoffs in one scan."""
+    history, registry = _history(spark, folder), _registry(spark)
+    versions = {}
+    for number, (name, cutoff) in enumerate(zip(("earlier", "later"), cutoffs), 1):
+        model = rt.fit_candidate(history, cutoff).model
+        registry.save_model(MODEL_NAME, number, Bundle(model, RISK_SPEC.features, number, cutoff.isoformat(), None))
+        versions[name] = (model, registry.nodes(MODEL_NAME, number))
+    recent = history.where(F.col(RISK_SPEC.time) >= F.lit(cutoffs[-1]))
+    scored = score_versions(recent.select(RISK_SPEC.id, RISK_SPEC.label, *RISK_SPEC.features), versions)
+    return scored.select(RISK_SPEC.id, RISK_SPEC.label, "earlier", "later", (F.col("later") - F.col("earlier")).alias("shift"))
+
+
 def cross_validate(
     split: DataFrame, grid: list[TreeParams], spec: FeatureSpec = RISK_SPEC, folds: int = 3, parallel_fits: int = 4
 ) -> list[float]:
