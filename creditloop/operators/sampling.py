@@ -55,6 +55,27 @@ def oversample_cohort(history: DataFrame, seed: int = 42, base: int = 20_000, ma
     return sample_with_replacement(cohort, scaled_size(base, n_rows), seed, "cohort")
 
 
+def mock_year(
+    base: DataFrame, seed: int = 42, first: dt.date = dt.date(2025, 1, 1), last: dt.date = dt.date(2026, 4, 30), spec: FeatureSpec = RISK_SPEC
+) -> DataFrame:
+    """The base rows and a resampled later year, with a wave of young applicants of whom half default.
+
+    ``origin`` tells base, resampled and young rows apart, and ``source_index`` names the base
+    row that each one is or copies.  Rows are numbered anew by date.
+    """
+    days = (last - first).days + 1
+    plain = base.select("*", F.lit("base").alias("origin"), F.col(spec.id).alias("draw_id"))
+    added = {"resampled": bootstrap(base, seed), "young": oversample_cohort(base, seed)}
+    for origin, drawn in added.items():
+        dated = drawn.withColumn(spec.time, F.date_add(F.lit(first), choice(seed, f"{origin} dates", days, F.col("draw_id")).cast("int")))
+        if origin == "young":
+            dated = dated.withColumn(spec.label, bernoulli(seed, "young labels", 0.5, F.col("draw_id")))
+        plain = plain.unionByName(dated.withColumn("origin", F.lit(origin)))
+    renamed = plain.withColumnRenamed(spec.id, "source_index")
+    numbered = positions(renamed, [spec.time, "origin", "draw_id"], name=spec.id)
+    return numbered.select(*base.columns, "origin", "source_index")
+
+
 def relabel(history: DataFrame, p: float = 0.5, seed: int = 42, spec: FeatureSpec = RISK_SPEC) -> DataFrame:
     """Replace every label with an independent Bernoulli(p) draw."""
     return history.withColumn(spec.label, bernoulli(seed, "relabel", p, F.col(spec.id)))

@@ -163,7 +163,7 @@ def drift_report_frames(
     """One row per feature: position, feature, psi, drifted, n_baseline, n_current, n_out_of_range."""
     spark = history.sparkSession
     base_long = to_long(baseline_rows(history, cutoff, spec).select(*spec.features), spec.features)
-    cur_long = to_long(flatten_log(recent_log(log, cutoff), spec.features), spec.features)
+    cur_long = to_long(recent_log(log, cutoff).select(*parse_features(F.col("features"), spec.features)), spec.features)
     edges = approx_edges(base_long) if approximate else None
     return drift_from_counts(
         tally(base_long) if approximate else materialize(value_counts(base_long)),
@@ -455,6 +455,31 @@ def drift_backfill_daily(spark: SparkSession, folder: str) -> DataFrame:
     return drift_backfill_frames(history, log, production_cutoff(events, runs))
 
 
+def score_drift_frames(runs: DataFrame, holdout: DataFrame, log: DataFrame, model_name: str = MODEL_NAME) -> DataFrame:
+    """PSI of each registered version's scores: its run's holdout against the rows it scored live."""
+    registered = runs.where((F.col("model_name") == model_name) & F.col("version").isNotNull()).select("run_id", "version", "cutoff")
+    versions = registered.select("run_id", F.col("version").cast("string").alias("model_version"))
+    sides = {
+        "baseline": holdout.where("model = 'candidate'").join(F.broadcast(registered.select("run_id")), "run_id").select("run_id", F.col("score").alias("p")),
+        "current": log.select("model_version", F.col("probability").alias("p")).join(F.broadcast(versions), "model_version").select("run_id", "p"),
+    }
+    sides = {side: rows.where(F.col("p").isNotNull() & ~F.isnan("p")) for side, rows in sides.items()}
+    long = {side: to_long(rows, ["p"], keep=["run_id"]) for side, rows in sides.items()}
+    groups = registered.select("run_id", F.lit(0).alias("position"), F.lit("p").alias("feature"))
+    psi = drift_from_counts(materialize(value_counts(long["baseline"], ["run_id"])), tally(long["current"]), groups, ["run_id"])
+    found = registered.join(psi.select("run_id", "psi", "drifted", "n_out_of_range"), "run_id")
+    for side, rows in sides.items():
+        found = found.join(rows.groupBy("run_id").agg(F.count("*").alias(f"_{side}"), F.avg("p").alias(f"mean_{side}")), "run_id", "left")
+    counts = [F.coalesce(f"_{side}", F.lit(0)).cast("long").alias(f"n_{side}") for side in sides]
+    return found.select("run_id", "version", "cutoff", *counts, "n_out_of_range", "mean_baseline", "mean_current", "psi", "drifted")
+
+
+def score_drift_by_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each production model scores live requests as it scored its holdout."""
+    _, log, _, runs = _inputs(spark, folder)
+    return score_drift_frames(runs, tb.read_table(spark, folder, tb.HOLDOUT_SCORES), log)
+
+
 def drift_by_model_version(spark: SparkSession, folder: str) -> DataFrame:
     """Drift of each production version: its own cutoff against the rows it scored."""
     history, log, _, runs = _inputs(spark, folder)
