@@ -24,6 +24,19 @@ from pyspark.sql import types as T
 from creditloop.llm.words import chunks, limit_batches, split_words, text_bytes, unit_breaks
 from creditloop.session import Scratch
 
+
+
+def _grown(values: np.ndarray, size: int) -> np.ndarray:
+    """``values`` with room for ``size`` of them, at least doubled when it must grow."""
+    return values if len(values) >= size else np.concatenate([values, np.zeros(max(size, len(values)), dtype=values.dtype)])
+
+
+def _places(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places of the runs that begin at ``starts``."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - ends + sizes, sizes) + np.arange(sizes.sum())
+
+
 class WordTokenizer:
     """Token ids of whole texts, looked up by word.
 
@@ -32,7 +45,7 @@ class WordTokenizer:
     that spell out a special token are tokenized as a whole.
     """
 
-    #: Words remembered before the memory starts anew.
+    #: Words remembered at once.  Beyond that, those seen in most batches stay, half as many.
     MOST_WORDS = 200_000
 
     def __init__(self, path: str):
@@ -42,37 +55,50 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self._forget()
+        self.slots: dict[int, int] = {}
+        self.pool = np.zeros(0, dtype=np.uint32)
+        self.ends = np.zeros(1, dtype=np.int64)
+        self.uses = np.zeros(0, dtype=np.int64)
+
+    def _add(self, keys: list[int], ids: np.ndarray, sizes: np.ndarray, uses: np.ndarray) -> None:
+        first, begin = len(self.slots), self.ends[len(self.slots)]
+        stops = begin + np.cumsum(sizes)
+        self.pool = _grown(self.pool, begin + len(ids))
+        self.pool[begin:begin + len(ids)] = ids
+        self.ends = _grown(self.ends, first + len(keys) + 1)
+        self.ends[first + 1:first + 1 + len(keys)] = stops
+        self.uses = _grown(self.uses, first + len(keys))
+        self.uses[first:first + len(keys)] = uses
+        self.slots.update(zip(keys, range(first, first + len(keys))))
 
     def _forget(self) -> None:
-        self.slots: dict[int, int] = {}
-        self.pool = np.zeros(1 << 16, dtype=np.uint32)
-        self.ends = np.zeros(1 << 14, dtype=np.int64)
+        """Keep the half of the memory that was of most use, and let older uses count less."""
+        n = len(self.slots)
+        kept = np.sort(np.argsort(-self.uses[:n], kind="stable")[:self.MOST_WORDS // 2])
+        keys = np.fromiter(self.slots, dtype=np.uint64, count=n)[kept].tolist()
+        starts, sizes, uses = self.ends[kept], np.diff(self.ends[:n + 1])[kept], self.uses[kept] // 2
+        ids = self.pool[_places(starts, sizes)]
+        self.slots = {}
+        self._add(keys, ids, sizes, uses)
 
     def _learn(self, words: list[str], keys: list[int]) -> None:
         """Tokenize new words, in runs joined by spaces where each is one unit to the tokenizer."""
-        ids: list[np.ndarray | None] = [None] * len(words)
         plain = [i for i, w in enumerate(words) if w.isascii() and "'" not in w or w.isalpha()]
+        rest = sorted(set(range(len(words))).difference(plain))
+        order, ids, sizes = [], [], []
         runs = [plain[i:i + 256] for i in range(0, len(plain), 256)]
         for run, found in zip(runs, self.tokenizer.encode_batch([" ".join(words[i] for i in run) for run in runs], add_special_tokens=False)):
             unit = np.array(found.word_ids, dtype=np.int64)
             if len(unit) and unit[-1] == len(run) - 1:
-                cuts = np.searchsorted(unit, np.arange(1, len(run)))
-                for i, own in zip(run, np.split(np.array(found.ids, dtype=np.uint32), cuts)):
-                    ids[i] = own
-        rest = [i for i, own in enumerate(ids) if own is None]
-        for i, found in zip(rest, self.tokenizer.encode_batch([words[i] for i in rest], add_special_tokens=False)):
-            ids[i] = np.array(found.ids, dtype=np.uint32)
-        first = len(self.slots)
-        begin = self.ends[first]
-        stops = begin + np.cumsum([len(x) for x in ids])
-        while len(self.ends) <= first + len(ids):
-            self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-        while len(self.pool) < stops[-1]:
-            self.pool = np.concatenate([self.pool, np.zeros_like(self.pool)])
-        self.pool[begin:stops[-1]] = np.concatenate(ids)
-        self.ends[first + 1:first + 1 + len(ids)] = stops
-        self.slots.update(zip(keys, range(first, first + len(ids))))
+                order += run
+                ids.append(np.array(found.ids, dtype=np.uint32))
+                sizes.append(np.bincount(unit, minlength=len(run)))
+            else:
+                rest += run
+        for found in self.tokenizer.encode_batch([words[i] for i in rest], add_special_tokens=False):
+            ids.append(np.array(found.ids, dtype=np.uint32))
+            sizes.append([len(ids[-1])])
+        self._add([keys[i] for i in order + rest], np.concatenate(ids), np.concatenate(sizes).astype(np.int64), np.zeros(len(words), dtype=np.int64))
 
     def encode(self, column: pa.Array) -> list[np.ndarray]:
         data, offsets = text_bytes(column)
@@ -86,10 +112,12 @@ class WordTokenizer:
             raw = data.tobytes()
             at, to = words.starts[firsts[new]].tolist(), words.ends[firsts[new]].tolist()
             self._learn([raw[a:b].decode() for a, b in zip(at, to)], [names[i] for i in new])
-        slots = np.fromiter(map(self.slots.__getitem__, names), dtype=np.int64, count=len(names))[spot]
+        slots = np.fromiter(map(self.slots.__getitem__, names), dtype=np.int64, count=len(names))
+        self.uses[slots] += 1
+        slots = slots[spot]
         sizes = self.ends[slots + 1] - self.ends[slots]
         before = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.pool[np.repeat(self.ends[slots] - before[:-1], sizes) + np.arange(before[-1])]
+        ids = self.pool[_places(self.ends[slots], sizes)]
         out = [ids[a:b] for a, b in zip(before[words.bounds[:-1]], before[words.bounds[1:]])]
         raw = data.tobytes()
         if any(token.encode() in raw for token in self.special):
