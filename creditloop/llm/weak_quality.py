@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from creditloop.llm.folds import picked
 from creditloop.llm.words import chunks, limit_batches, mix, split_words, text_bytes
 from creditloop.session import Scratch
 
@@ -133,18 +132,19 @@ class QualityModel:
         return np.where(features.any(1), found, 0.0)
 
 
-def fit_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", fit_rows: int = 8000) -> QualityModel | None:
+def fit_quality(docs: DataFrame, text_col: str = "text", fit_rows: int = 8000) -> QualityModel | None:
     """Learn labeller accuracies from all documents, and the scorer from a sample of about ``fit_rows``.
 
     None when no document has a word.
     """
     limit_batches(docs.sparkSession)
     scratch = Scratch(docs.sparkSession, "quality")
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    source = docs.select(F.col(text_col).alias("text"))
     total = docs.count()
     if not total:
         return None
-    chosen = source.select("text", F.coalesce(picked("id", min(1.0, fit_rows / total)), F.lit(False)).alias("picked"))
+    # Drawn by row: ids may be null or repeated.
+    chosen = source.select("text", (F.rand(17) < fit_rows / total).alias("picked"))
     schema = "pattern long, features binary"
     powers = 3 ** np.arange(len(LABELLERS))
 
