@@ -4,12 +4,17 @@ Each unit vector is cut into halves.  A codebook per half maps it to one cell of
 product grid, so a few codewords give many cells.  For a query, cells are visited in
 order of the chance that a vector at the threshold lies there, until the chances add
 up to the target recall.  All vectors of the visited cells are then compared.
+
+How far neighbours lie apart in each direction is measured: on close pairs of a sample,
+the walk is widened until it finds the target share of them.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -85,27 +90,77 @@ def cell_chances(half: np.ndarray, centres: np.ndarray, spread: float) -> tuple[
     return own, tail / tail.sum(1, keepdims=True)
 
 
-def visited_cells(first: np.ndarray, second: np.ndarray, recall: float) -> list[np.ndarray]:
-    """Cells of the grid for each row, likeliest first, until their chances reach ``recall``.
+def _walk(a: np.ndarray, b: np.ndarray, recall: float) -> list[tuple[int, int]]:
+    """Pairs of places in two falling lists in order of their product, until the products add up to ``recall``.
 
-    Both halves are sorted once.  A cell can only be due when every likelier pair of
-    ranks came before it, so pairs whose ranks multiply to more than the cells needed are
-    never looked at.
+    A pair comes up once both pairs just before it were visited, so only the edge of the
+    visited corner is held.
     """
+    due, taken = [(-a[0] * b[0], 0, 0)], []
+    reached, total = [0] * len(a), 0.0
+    while due and total < recall:
+        chance, i, j = heapq.heappop(due)
+        taken.append((i, j))
+        total -= chance
+        reached[i] = j + 1
+        if i + 1 < len(a) and reached[i + 1] == j:
+            heapq.heappush(due, (-a[i + 1] * b[j], i + 1, j))
+        if j + 1 < len(b) and (i == 0 or reached[i - 1] > j + 1):
+            heapq.heappush(due, (-a[i] * b[j + 1], i, j + 1))
+    return taken
+
+
+def visited_cells(first: np.ndarray, second: np.ndarray, recall: float) -> list[np.ndarray]:
+    """Cells of the grid for each row, likeliest first, until their chances reach ``recall``."""
     out = []
     order_a, order_b = np.argsort(-first, axis=1), np.argsort(-second, axis=1)
     for a, b, rank_a, rank_b in zip(first, second, order_a, order_b):
-        # Codewords that cannot add a visible share are left out of the walk.
-        least = (1 - recall) / (4 * max(len(a), len(b)))
-        rank_a, rank_b = rank_a[a[rank_a] >= least], rank_b[b[rank_b] >= least]
-        grid = np.outer(a[rank_a], b[rank_b]).ravel()
-        walk = np.argsort(-grid, kind="stable")
-        count = int(np.searchsorted(np.cumsum(grid[walk]), recall)) + 1
-        i, j = np.divmod(walk[:count], len(rank_b))
-        out.append(rank_a[i] * len(b) + rank_b[j])
+        cells = np.array(_walk(a[rank_a].tolist(), b[rank_b].tolist(), recall))
+        out.append(rank_a[cells[:, 0]] * len(b) + rank_b[cells[:, 1]])
     return out
 
 
+def close_pairs(sample: np.ndarray, cosine: float, most: int = 2000) -> np.ndarray:
+    """Pairs of different sample rows at the threshold or up to a fifth of the way above it.
+
+    These are the hardest to find.  The sample is compared block by block; ``most`` bounds
+    the pairs that are returned, spread over the whole sample.
+    """
+    found = []
+    for at in range(0, len(sample), 512):
+        near = sample[at:at + 512] @ sample.T
+        i, j = np.nonzero((near >= cosine) & (near < cosine + (1 - cosine) / 5))
+        own = np.flatnonzero(i + at != j)
+        keep = own[np.linspace(0, len(own) - 1, min(len(own), most)).astype(int)]
+        found.append(np.stack([i[keep] + at, j[keep]], axis=1))
+    pairs = np.concatenate(found)
+    return pairs[np.linspace(0, len(pairs) - 1, min(len(pairs), most)).astype(int)]
+
+
+def fitted_spread(sample: np.ndarray, books: tuple[np.ndarray, np.ndarray], s: VectorIndexSettings) -> float:
+    """The standard deviation of neighbours in a direction with which the walk finds its share of close pairs.
+
+    It starts from the directions that the sample really uses, which are fewer than its
+    dimensions if these are correlated.
+    """
+    middle = len(books[0][0])
+    strength = np.linalg.eigvalsh(np.cov(sample.T)) if len(sample) > 1 else np.ones(1)
+    used = strength.sum() ** 2 / max((strength**2).sum(), 1e-300)
+    spread = np.sqrt((2 - 2 * s.cosine) / min(max(used, 1.0), sample.shape[1]))
+    pairs = close_pairs(sample, s.cosine)
+    if not len(pairs):
+        return spread
+    left, right = sample[pairs[:, 0]], sample[pairs[:, 1]]
+    homes = cell_chances(right[:, :middle], books[0], 1.0)[0] * len(books[1]) + cell_chances(right[:, middle:], books[1], 1.0)[0]
+    for _ in range(12):
+        chances = cell_chances(left[:, :middle], books[0], spread)[1], cell_chances(left[:, middle:], books[1], spread)[1]
+        hit = [home in cells for home, cells in zip(homes, visited_cells(*chances, s.recall))]
+        if np.mean(hit) >= s.recall - 0.5 / len(hit):
+            break
+        spread *= 1.15
+    return spread
+
+
 def vector_links(
     vectors: DataFrame,
     id_col: str = "vec_id",
@@ -120,8 +175,8 @@ def vector_links(
     threshold counts.
 
     Null, empty and zero vectors, and vectors with null or non-finite components, link
-    with nothing; neither do vectors that differ in length from most others.  Equal
-    vectors are compared once and counted as often as they occur.  A row with a null id
+    with nothing.  Vectors of different lengths are never compared; each length, of which a
+    table should have few, has an index of its own.  Equal vectors are compared once and counted as often as they occur.  A row with a null id
     gets a null component and counts as no one's link.  Other columns are ignored; an
     empty table gives an empty result.
     """
@@ -138,14 +193,14 @@ def vector_links(
             yield pa.RecordBatch.from_arrays([batch.column("id"), units], names=unit.names)
 
     rows = scratch.keep(source.mapInArrow(to_unit, unit), "rows")
-    width = rows.where("unit is not null").agg(F.mode(F.length("unit")).alias("width")).first()["width"] or 0
-    usable = (F.length("unit") == width) & F.col("id").isNotNull()
+    usable = F.col("unit").isNotNull() & F.col("id").isNotNull()
     classes = scratch.keep(
         rows.where(usable).groupBy("unit").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "classes"
     )
-    total = classes.count()
-    if total:
-        parts = _compare(classes, total, kind, s, scratch)
+    sizes = classes.groupBy(F.length("unit").alias("width")).count().orderBy("width").collect()
+    if sizes:
+        compared = [_compare(classes.where(F.length("unit") == r["width"]), r["count"], kind, s, scratch) for r in sizes]
+        parts = reduce(DataFrame.unionByName, compared)
         links = parts.where("links > 0").groupBy(F.col("id").alias("first")).agg(F.sum("links").alias("links"))
         found = connected_components(parts.where("other is not null").select(F.col("id").alias("a"), F.col("other").alias("b")), scratch)
     else:
@@ -177,7 +232,7 @@ def _compare(classes: DataFrame, total: int, kind: T.StructField, s: VectorIndex
     middle = sample.shape[1] // 2
     size = max(1, round((total / s.cell_rows) ** 0.5))
     books = codebook(sample[:, :middle], size), codebook(sample[:, middle:], size)
-    spread = np.sqrt((2 - 2 * s.cosine) / sample.shape[1])
+    spread = fitted_spread(sample, books, s)
     placed = T.StructType([
         kind,
         T.StructField("unit", T.BinaryType()),

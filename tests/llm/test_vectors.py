@@ -31,3 +31,17 @@ def test_links_equal_all_cosines(spark):
 
 def test_empty_table(spark):
     assert vector_links(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_correlated_vectors_and_several_lengths(spark):
+    draw = np.random.default_rng(8)
+    # Points of few directions: neighbours lie further apart in each of them.
+    points = draw.normal(size=(3000, 5)) @ draw.normal(size=(5, 48))
+    rows = [(i, p.tolist()) for i, p in enumerate(points)]
+    rows += [(5000, [1.0, 2.0]), (5001, [2.0, 4.0]), (5002, [2.0, -1.0]), (5003, [3.0])]
+    got = vector_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), settings=VectorIndexSettings(cell_rows=32))
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got.collect()}
+    unit = points / np.linalg.norm(points, axis=1)[:, None]
+    links = (unit @ unit.T >= 0.9).sum(1) - 1
+    assert sum(found[i][0] for i in range(len(points))) >= 0.995 * links.sum()
+    assert [found[i] for i in range(5000, 5004)] == [(1, 5000), (1, 5000), (0, 5002), (0, 5003)]
