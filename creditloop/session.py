@@ -116,7 +116,8 @@ class Scratch:
     Every run has a folder of its own, so concurrent jobs never touch each
     other's tables.  ``keep`` writes a table and reads it back, which cuts the
     lineage: after the loss of an executor, Spark reads the files again.
-    ``drop`` removes a table that later steps no longer read.
+    ``drop`` removes a table that later steps no longer read; ``staged`` removes the rest
+    with the other folders written in its block.
     """
 
     def __init__(self, spark: SparkSession, kind: str = "job"):
@@ -126,9 +127,14 @@ class Scratch:
 
     def keep(self, df, name: str):
         path = f"{self.path}/{name}-{uuid.uuid4().hex[:8]}"
+        with _staged_lock:
+            _staged.append(path)
         df.write.parquet(path)
         self._kept[name] = path
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, *names: str) -> None:
-        _delete_staged(self.spark, [self._kept.pop(name) for name in names])
+        paths = [self._kept.pop(name) for name in names]
+        with _staged_lock:
+            _staged[:] = [p for p in _staged if p not in paths]
+        _delete_staged(self.spark, paths)
