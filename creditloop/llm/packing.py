@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from creditloop.llm.runs import run_places
 from creditloop.llm.words import chunks, limit_batches, split_words, text_bytes, unit_breaks
 from creditloop.session import Scratch
 
@@ -31,12 +32,6 @@ def _grown(values: np.ndarray, size: int) -> np.ndarray:
     return values if len(values) >= size else np.concatenate([values, np.zeros(max(size, len(values)), dtype=values.dtype)])
 
 
-def _places(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """All places of the runs that begin at ``starts``."""
-    ends = np.cumsum(sizes)
-    return np.repeat(starts - ends + sizes, sizes) + np.arange(sizes.sum())
-
-
 class WordTokenizer:
     """Token ids of whole texts, looked up by word.
 
@@ -77,7 +72,7 @@ class WordTokenizer:
         kept = np.sort(np.argsort(-self.uses[:n], kind="stable")[:self.MOST_WORDS // 2])
         keys = np.fromiter(self.slots, dtype=np.uint64, count=n)[kept].tolist()
         starts, sizes, uses = self.ends[kept], np.diff(self.ends[:n + 1])[kept], self.uses[kept] // 2
-        ids = self.pool[_places(starts, sizes)]
+        ids = self.pool[run_places(starts, sizes)]
         self.slots = {}
         self._add(keys, ids, sizes, uses)
 
@@ -117,7 +112,7 @@ class WordTokenizer:
         slots = slots[spot]
         sizes = self.ends[slots + 1] - self.ends[slots]
         before = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.pool[_places(self.ends[slots], sizes)]
+        ids = self.pool[run_places(self.ends[slots], sizes)]
         out = [ids[a:b] for a, b in zip(before[words.bounds[:-1]], before[words.bounds[1:]])]
         raw = data.tobytes()
         if any(token.encode() in raw for token in self.special):

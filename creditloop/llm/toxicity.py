@@ -11,7 +11,7 @@ votes for the general rate.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditloop.llm.folds import fold, picked
+from creditloop.llm.runs import run_places
 from creditloop.llm.words import chunks, limit_batches, split_words, text_bytes, unit_breaks
 
 
@@ -37,43 +38,72 @@ class ToxicitySettings:
     block: int = 64
 
 
+class Postings:
+    """Which examples hold a word and with what weight, by word and block of examples.
+
+    Every run of a word in a block also has its greatest weight.  Only weights above zero are
+    held, so the size follows the words of the examples, not the vocabulary.
+    """
+
+    def __init__(self, example: np.ndarray, word: np.ndarray, weight: np.ndarray, words: int, block: int):
+        order = np.lexsort((example, word))
+        self.example, self.weight = example[order].astype(np.int32), weight[order]
+        word, part = word[order], example[order] // block
+        first = np.ones(len(order), dtype=bool)
+        first[1:] = (word[1:] != word[:-1]) | (part[1:] != part[:-1])
+        self.starts = np.flatnonzero(first)
+        self.sizes = np.diff(np.append(self.starts, len(order)))
+        self.block = part[self.starts].astype(np.int32)
+        self.highest = np.maximum.reduceat(self.weight, self.starts) if len(order) else self.weight
+        self.of_word = np.searchsorted(word[self.starts], np.arange(words + 1))
+        self.blocks = int(self.block.max(initial=-1)) + 1
+
+
 @dataclass
 class ExampleIndex:
     """Block-max inverted index over example vectors; equal vectors are one entry."""
 
     words: np.ndarray  # sorted hashes
     idf: np.ndarray
-    vectors: np.ndarray  # one unit vector a row, in blocks
+    postings: Postings
     counts: np.ndarray  # examples per vector
     toxic: np.ndarray  # toxic ones among them
     ids: list  # one example per vector
     empty_rate: float  # share of toxic examples among those without any word of the vocabulary
     rate: float
-    block: int
-    highest: np.ndarray = field(init=False)  # per block and word
-
-    def __post_init__(self) -> None:
-        starts = np.arange(0, len(self.vectors), self.block)
-        self.highest = np.maximum.reduceat(self.vectors, starts, axis=0) if len(starts) else self.vectors
 
     def nearest(self, vector: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Entries with the highest cosines that together hold ``k`` examples, and the cosines, exactly."""
-        used = np.flatnonzero(vector)
-        bounds = self.highest[:, used] @ vector[used]
+        """Entries with the highest cosines that together hold ``k`` examples, and the cosines, exactly.
+
+        A block's cosines can't exceed the sum of its words' greatest weights times the
+        query's.  Blocks are read in the order of these bounds, a few at first, until no
+        other can hold a nearer example.
+        """
+        p, used = self.postings, np.flatnonzero(vector)
+        sizes = p.of_word[used + 1] - p.of_word[used]
+        runs, share = run_places(p.of_word[used], sizes), np.repeat(vector[used], sizes)
+        bounds = np.bincount(p.block[runs], p.highest[runs] * share, minlength=p.blocks)
+        order = np.argsort(-bounds, kind="stable")
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        turn = place[p.block[runs]]
+        by_turn = np.argsort(turn, kind="stable")
+        turn, runs, share = turn[by_turn], runs[by_turn], share[by_turn]
         found, cosines, least = np.zeros(0, dtype=np.int64), np.zeros(0), 0.0
-        for b in np.argsort(-bounds, kind="stable"):
-            if bounds[b] <= 0 or bounds[b] < least - 1e-9:
-                break
-            a = b * self.block
-            near = self.vectors[a:a + self.block][:, used] @ vector[used]
-            found = np.concatenate([found, a + np.flatnonzero(near > 0)])
-            cosines = np.concatenate([cosines, near[near > 0]])
-            order = np.lexsort((found, -cosines.round(9)))
-            held = np.cumsum(self.counts[found[order]])
+        at, step = 0, 4
+        while at < len(order) and bounds[order[at]] > 0 and bounds[order[at]] >= least - 1e-9:
+            own = slice(*np.searchsorted(turn, [at, at + step]))
+            spots = run_places(p.starts[runs[own]], p.sizes[runs[own]])
+            near = np.bincount(p.example[spots], p.weight[spots] * np.repeat(share[own], p.sizes[runs[own]]), minlength=len(self.counts))
+            new = np.flatnonzero(near)
+            found, cosines = np.concatenate([found, new]), np.concatenate([cosines, near[new]])
+            best = np.lexsort((found, -cosines.round(9)))
+            held = np.cumsum(self.counts[found[best]])
             if len(held) and held[-1] >= k:
-                order = order[:np.searchsorted(held, k) + 1]
-                least = cosines[order[-1]]
-            found, cosines = found[order], cosines[order]
+                best = best[:np.searchsorted(held, k) + 1]
+                least = cosines[best[-1]]
+            found, cosines = found[best], cosines[best]
+            at, step = at + step, 2 * step
         return found, cosines
 
 
@@ -171,18 +201,18 @@ def fit_toxicity(
     ])).groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("n"), F.sum("toxic").alias("toxic")).collect()
     empty = [r for r in rows if not r["vector"]]
     full = sorted((r for r in rows if r["vector"]), key=lambda r: bytes(r["vector"]))
-    vectors = np.zeros((len(full), len(words)))
-    for i, r in enumerate(full):
-        place, weight = np.frombuffer(r["vector"]).reshape(2, -1)
-        vectors[i, place.astype(int)] = weight
-    if len(full):
-        # Examples with the same chief word share blocks, which keeps the bounds of other blocks low.
-        order = np.lexsort((-vectors.max(1), vectors.argmax(1)))
-        vectors, full = vectors[order], [full[i] for i in order]
+    held = [np.frombuffer(r["vector"]).reshape(2, -1) for r in full]
+    # Examples with the same chief word share blocks, which keeps the bounds of other blocks low.
+    chief = [(place[weight.argmax()], -weight.max()) for place, weight in held]
+    order = sorted(range(len(full)), key=chief.__getitem__)
+    full, held = [full[i] for i in order], [held[i] for i in order]
+    place, weight = np.concatenate([np.zeros((2, 0)), *held], axis=1)
+    example = np.repeat(np.arange(len(full)), [h.shape[1] for h in held])
     number = sum(r["n"] for r in empty)
     return ExampleIndex(
-        words, idf, vectors, np.array([r["n"] for r in full], dtype=np.int64), np.array([r["toxic"] for r in full], dtype=np.int64),
-        [r["id"] for r in full], (sum(r["toxic"] for r in empty) + 0.1) / (number + 1), (toxic + 0.1) / (toxic + harmless + 1), s.block,
+        words, idf, Postings(example, place.astype(np.int64), weight, len(words), s.block),
+        np.array([r["n"] for r in full], dtype=np.int64), np.array([r["toxic"] for r in full], dtype=np.int64),
+        [r["id"] for r in full], (sum(r["toxic"] for r in empty) + 0.1) / (number + 1), (toxic + 0.1) / (toxic + harmless + 1),
     )
 
 

@@ -13,7 +13,7 @@ from creditloop.llm.mixing import mix_documents, mix_sources, repeat_documents,
 from creditloop.llm.packing import pack_documents
 from creditloop.llm.personal_data import mask_personal_data, masked, personal_data, personal_spans
 from creditloop.llm.quality_rules import FULL_POLICY, RULES, ablation, bits, fails, rule_ledger
-from creditloop.llm.toxicity import ExampleIndex, document_toxicity, fit_toxicity, score_toxicity
+from creditloop.llm.toxicity import ExampleIndex, Postings, document_toxicity, fit_toxicity, score_toxicity
 from creditloop.llm.weak_quality import fit_quality, score_quality
 
 ODD = [
@@ -200,10 +200,15 @@ def test_skipped_blocks_change_no_neighbour():
     vectors = vectors[vectors.any(1)]
     vectors /= np.linalg.norm(vectors, axis=1)[:, None]
     ones = np.ones(len(vectors), dtype=np.int64)
-    index = ExampleIndex(np.arange(40), np.ones(40), vectors, ones, ones, list(range(len(vectors))), 0.0, 0.1, 16)
-    for vector in vectors[:50]:
-        _, cosines = index.nearest(vector, 10)
-        assert np.allclose(cosines[:10], np.sort(vectors @ vector)[::-1][:len(cosines)][:10])
+    example, word = np.nonzero(vectors)
+    postings = Postings(example, word, vectors[example, word], 40, 16)
+    assert len(postings.weight) == np.count_nonzero(vectors)
+    index = ExampleIndex(np.arange(40), np.ones(40), postings, ones, ones, list(range(len(vectors))), 0.0, 0.1)
+    for vector in vectors:
+        found, cosines = index.nearest(vector, 10)
+        every = vectors @ vector
+        assert np.allclose(cosines, np.sort(every)[::-1][:len(cosines)]) and np.allclose(every[found], cosines)
+        assert len(found) == min(10, np.count_nonzero(every))
 
 
 def test_quality_scorer_needs_no_labels(spark, medium, odd, none):
