@@ -164,12 +164,12 @@ def test_stream_drift_equals_batch(spark, medium):
     pd.testing.assert_frame_equal(s[b.columns], b, check_exact=False, atol=1e-12)
 
 
-def test_edges_do_not_depend_on_the_number_of_buckets(spark, medium, monkeypatch):
+def test_edges_do_not_depend_on_the_number_of_ranges(spark, medium, monkeypatch):
     h = spark.read.parquet(f"{medium}/loan_history.parquet")
     counts = value_counts(to_long(h.select(*RISK_FEATURES), RISK_FEATURES))
     found = []
-    for buckets in (1, 40):
-        monkeypatch.setattr("creditloop.operators.ordering.MIN_BUCKETS", buckets)
+    for rows in (10**9, 500):
+        monkeypatch.setattr("creditloop.operators.ordering.RANGE_ROWS", rows)
         found.append(exact_edges(counts).toPandas().sort_values(["position", "edge_index"]).reset_index(drop=True))
     pd.testing.assert_frame_equal(*found)
 
