@@ -14,7 +14,7 @@ feature.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +33,35 @@ def exact_edges(counts: DataFrame, keys: Sequence[str] = (), buckets: int = 10)
     Returns ``(keys..., position, feature, edge_index, edge, n)`` with
     ``buckets + 1`` edges per group; ``n`` is the group's number of values.
     """
+    ranked = cumulative_by_value(counts, [*keys, "position", "feature"], "value", ["cnt"])
+    return _edges_of_ranked(ranked, counts, keys, buckets)
+
+
+def exact_edges_of_sets(counts: DataFrame, sets: Mapping[int, str], key: str, buckets: int = 10) -> DataFrame:
+    """``exact_edges`` of several overlapping sets of rows, from one sorted pass over their values.
+
+    ``counts`` has one row per value, ``(position, feature, value, ...)``, and a column of
+    counts for each set; ``sets`` names that column by the set's number, returned as ``key``.
+    """
+    columns = sorted(set(sets.values()))
+    ranked = cumulative_by_value(counts, ["position", "feature"], "value", columns)
+    return _edges_of_ranked(counts_of_sets(ranked, sets, key, cumulative=True), counts_of_sets(counts, sets, key), [key], buckets)
+
+
+def counts_of_sets(counts: DataFrame, sets: Mapping[int, str], key: str, cumulative: bool = False) -> DataFrame:
+    """The counts of each set as rows ``(key, position, feature, value, cnt)``, without those that are 0."""
+    if not sets:
+        return counts.select(F.lit(None).cast("int").alias(key), "position", "feature", "value", F.lit(0).alias("cnt"), F.lit(0).alias("cum_cnt")).limit(0)
+    cells = [
+        F.struct(F.lit(number).alias(key), F.col(c).alias("cnt"), *([F.col(f"cum_{c}").alias("cum_cnt")] if cumulative else []))
+        for number, c in sets.items()
+    ]
+    return counts.select("position", "feature", "value", F.inline(F.array(*cells))).where("cnt > 0")
+
+
+def _edges_of_ranked(ranked: DataFrame, counts: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Edges from value counts and the same with their running totals ``cum_cnt``."""
     group = [*keys, "position", "feature"]
-    ranked = cumulative_by_value(counts, group, "value", ["cnt"])
     ranked = ranked.select(
         *group, "value", (F.col("cum_cnt") - F.col("cnt")).alias("_first"), (F.col("cum_cnt") - 1).alias("_last")
     )

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloop.operators.features import to_long
+from creditloop.operators.features import single_precision
 
 
 @dataclass(frozen=True)
@@ -39,12 +39,15 @@ class Scaler:
 
 def scaler_stats(train: DataFrame, features: Sequence[str]) -> DataFrame:
     """One row per feature: position, feature, mean and scale over ``train``."""
-    long = to_long(train.select(*features), features)
-    agg = long.groupBy("position", "feature").agg(
-        F.avg("value").alias("mean"), F.stddev_pop("value").alias("_sd")
-    )
+    cells = []
+    for i, name in enumerate(features):
+        value = single_precision(F.col(name))
+        cells.append(
+            F.struct(F.lit(i).alias("position"), F.lit(name).alias("feature"), F.avg(value).alias("mean"), F.stddev_pop(value).alias("_sd"))
+        )
+    agg = train.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
     scale = F.when(F.col("_sd").isNull() | (F.col("_sd") == 0), F.lit(1.0)).otherwise(F.col("_sd"))
-    return agg.select(F.col("position").cast("int"), "feature", "mean", scale.alias("scale"))
+    return agg.select("position", "feature", "mean", scale.alias("scale"))
 
 
 def fit_scaler(train: DataFrame, features: Sequence[str]) -> Scaler:

@@ -28,7 +28,7 @@ from creditloop.functions.timeutil import month_starts, utc_date, utc_midnight
 from creditloop.operators.features import signature_frame, tally, to_long, value_counts
 from creditloop.operators.filters import time_range_filter
 from creditloop.operators.psi import bin_counts, binned_counts, edge_arrays, full_grid, psi_from_bins, split_totals
-from creditloop.operators.quantiles import approx_edges, daily_sketches, exact_edges, sketch_edges
+from creditloop.operators.quantiles import approx_edges, counts_of_sets, daily_sketches, exact_edges, exact_edges_of_sets, sketch_edges
 from creditloop.operators.registry_views import model_info
 from creditloop.plans.registry_jobs import MODEL_INFO_SQL
 from creditloop.session import materialize
@@ -284,29 +284,22 @@ def drift_of_versions(
 ) -> DataFrame:
     """PSI per model version and feature: training rows up to its cutoff against the rows it served.
 
-    ``served`` holds ``version`` and the logged ``features`` text.  Baseline rows are counted
-    once per segment between consecutive cutoffs and the segment counts are summed up to each
-    version's cutoff, so no training row is copied once per version.
+    ``served`` holds ``version`` and the logged ``features`` text.  Each distinct baseline value
+    is stored once, with a count for every cutoff, and sorted once for the edges of all versions.
     """
     spark = history.sparkSession
     vtab = spark.createDataFrame(list(versions), "version int, cutoff date")
     cutoffs = sorted({c for _, c in versions})
-    seg = F.lit(None).cast("int")
-    for i, c in reversed(list(enumerate(cutoffs))):
-        seg = F.when(F.col(spec.time) <= F.lit(c), F.lit(i)).otherwise(seg)
-    upto = cutoffs[-1] if cutoffs else None
-    base = history.where(F.col(spec.time) <= F.lit(upto).cast("date")).select(*spec.features, seg.alias("_seg"))
-    seg_counts = materialize(value_counts(to_long(base, spec.features, keep=["_seg"]), ["_seg"]))
-    vseg = spark.createDataFrame([(v, cutoffs.index(c)) for v, c in versions], "version int, _upto int")
-    base_counts = materialize(
-        seg_counts.join(F.broadcast(vseg), F.col("_seg") <= F.col("_upto"))
-        .groupBy("version", "position", "feature", "value")
-        .agg(F.sum("cnt").alias("cnt"))
-    )
+    base = history.where(F.col(spec.time) <= F.lit(cutoffs[-1] if cutoffs else None).cast("date"))
+    values = to_long(base.select(spec.time, *spec.features), spec.features, keep=[spec.time]).where(F.col("value").isNotNull())
+    upto = [F.count_if(F.col(spec.time) <= F.lit(c)).alias(f"upto_{i}") for i, c in enumerate(cutoffs)]
+    counts = materialize(values.groupBy("position", "feature", "value").agg(F.count("*").alias("cnt"), *upto))
+    sets = {v: f"upto_{cutoffs.index(c)}" for v, c in versions}
     flat = served.select("version", *parse_features(F.col("features"), spec.features))
     groups = vtab.select("version").crossJoin(feature_groups(spark, spec.features))
     report = drift_from_counts(
-        base_counts, tally(to_long(flat, spec.features, keep=["version"])), groups, ["version"], ["version"], threshold, buckets
+        counts_of_sets(counts, sets, "version"), tally(to_long(flat, spec.features, keep=["version"])), groups, ["version"], ["version"],
+        threshold, buckets, exact_edges_of_sets(counts, sets, "version", buckets),
     )
     n_recent = served.groupBy("version").agg(F.count(F.lit(1)).alias("n_recent"))
     return (

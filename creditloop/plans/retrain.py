@@ -262,11 +262,11 @@ def backtest_cutoffs(first: dt.date = dt.date(2025, 5, 1), last: dt.date = dt.da
     return month_starts(first, last)
 
 
-def monthly_frames(history: DataFrame, registry: Registry, today: str | None) -> DataFrame:
+def monthly_frames(history: DataFrame, registry: Registry, today: str | None, params: TreeParams = TreeParams()) -> DataFrame:
     """Retrain with today's date as the cutoff; ``deployed`` tells whether the model now
     loaded for serving is the new one."""
     cutoff = parse_run_date(today)
-    run = retrain(history, registry, cutoff)
+    run = retrain(history, registry, cutoff, params)
     served = registry.load_production(MODEL_NAME) if run.record["status"] == PROMOTED else None
     deployed = served is not None and served.version == run.record["version"]
     return run_record_frame(history.sparkSession, [run.record]).withColumn("deployed", F.lit(deployed))

@@ -21,13 +21,17 @@ MISSING_TOKENS = (
 
 
 def read_raw_csv(spark: SparkSession, path: str, key: str = "id", key_type: str = "long",
-                 missing: Sequence[str] = MISSING_TOKENS) -> DataFrame:
-    """Read CSV files with a header; every column is text except ``key``, cast to ``key_type``."""
+                 missing: Sequence[str] = MISSING_TOKENS, line_breaks: bool = False) -> DataFrame:
+    """Read CSV files with a header; every column is text except ``key``, cast to ``key_type``.
+
+    Large files are read by many tasks, cut at line ends.  If quoted fields hold line breaks,
+    set ``line_breaks``: each file is then read by a single task.
+    """
     raw = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", line_breaks)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", None)
