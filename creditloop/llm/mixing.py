@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from creditloop.llm.row_numbers import ROW, number_rows
+from creditloop.llm.row_numbers import ROW, number_equal_rows, number_rows
 from creditloop.llm.runs import sorted_runs
 from creditloop.session import Scratch
 
@@ -110,6 +110,7 @@ def mix_sources(
             F.xxhash64(id_col, text_col).alias("mark"),
             F.col(source_col).cast("string").alias("source"),
             F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+            F.spark_partition_id().alias("part"),
         ),
         "sizes",
     )
@@ -124,12 +125,16 @@ def mix_sources(
         "name string, place long, source_size long, target double, groups long",
     )
     share = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    rows = sized.join(table, F.col("source").eqNullSafe(F.col("name"))).select(
-        *(["row"] if row_col else []), "id", "mark", "size", "source_size", "target", F.floor(share).alias("copies"), (share - F.floor(share)).alias("chance"),
-        "place", F.pmod("mark", "groups").alias("group"),
-    )
+    shared = sized.join(table, F.col("source").eqNullSafe(F.col("name")))
+    shared = shared.withColumn("copies", F.floor(share)).withColumn("chance", share - F.col("copies"))
+    columns = [*(["row"] if row_col else []), "id", "mark", "size", "source_size", "target", "copies", "chance", "place", "group"]
+    # Equal rows share a mark; their numbers deal them to different groups.
+    open_rows = number_equal_rows(shared.where("chance > 0"), "mark", "part", "twin")
+    spread = F.when(F.col("twin") == 0, F.col("mark")).otherwise(F.xxhash64("mark", "twin"))
+    rows = open_rows.withColumn("group", F.pmod(spread, "groups")).select(*columns)
     schema = T.StructType(rows.schema.fields + [T.StructField("task", T.LongType())])
-    groups, settled = max((-(-r["rows"] // group_rows) for r in totals), default=1), []
+    certain = shared.where("chance = 0").withColumn("group", F.lit(0).cast("long")).withColumn("task", F.lit(0).cast("long"))
+    groups, settled = max((-(-r["rows"] // group_rows) for r in totals), default=1), [certain.select(*columns, "task")]
     level = 0
     while True:
         last = groups <= 1

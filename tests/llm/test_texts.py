@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from creditloop.llm.credentials import credential_spans, credentials
 from creditloop.llm.folds import fold
@@ -13,6 +14,7 @@ from creditloop.llm.mixing import mix_documents, mix_sources, repeat_documents,
 from creditloop.llm.packing import pack_documents
 from creditloop.llm.personal_data import mask_personal_data, masked, personal_data, personal_spans
 from creditloop.llm.quality_rules import FULL_POLICY, RULES, ablation, bits, fails, rule_ledger
+from creditloop.llm.row_numbers import number_equal_rows
 from creditloop.llm.toxicity import ExampleIndex, Postings, document_toxicity, fit_toxicity, score_toxicity
 from creditloop.llm.weak_quality import fit_quality, score_quality
 
@@ -225,3 +227,19 @@ def test_quality_scorer_needs_no_labels(spark, medium, odd, none):
 def test_folds_are_checksums_of_the_id_as_text(spark):
     rows = spark.range(50).select("id", fold("id", 5).alias("fold")).collect()
     assert all(r["fold"] == zlib.crc32(str(r["id"]).encode()) % 5 for r in rows)
+
+
+def test_equal_rows_are_dealt_to_many_groups(spark):
+    # One made-up document fills most of a source, in several partitions.
+    rows = [(1, "a b c", "s")] * 5000 + [(i, "w " * (1 + i % 9), "st"[i % 2]) for i in range(2, 1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(6)
+    parts = docs.select("doc_id", F.spark_partition_id().alias("part"))
+    numbers = number_equal_rows(parts, "doc_id", "part", "twin").groupBy("doc_id").agg(F.count("*").alias("n"), F.count_distinct("twin").alias("distinct"), F.max("twin").alias("last"))
+    assert numbers.where("n != distinct or n != last + 1").count() == 0 and numbers.agg(F.max("n")).first()[0] == 5000
+
+    first, again = (sorted(map(tuple, mix_sources(d, group_rows=100).collect())) for d in (docs, docs.repartition(3)))
+    assert first == again and len(first) == len(rows)
+    taken = Counter()
+    for row in mix_sources(docs, group_rows=100).collect():
+        taken[row["target"]] += row["taken"]
+    assert len(taken) == 2 and all(abs(words - target) <= 5 for target, words in taken.items())
