@@ -9,8 +9,10 @@ larger register, and equal registers are as likely as the sets are similar.
 2. Bands of registers put classes into buckets.  In small buckets, pairs are kept
    whose similarity, estimated by likelihood from both sketches, may reach the
    threshold.  Members of large buckets are all kept together.
-3. The kept pairs form groups.  Within a group, the full sets of all members are
-   compared, block by block, so a group of any size is spread over tasks.
+3. The kept pairs form groups, which are cut into blocks and compared on full sets, two
+   blocks at a time, so a group of any size is spread over tasks.  The first block meets
+   all others.  Members that this links need no more comparisons with each other, so the
+   work for a large group of copies grows with its size, not with the square.
 4. Confirmed links are joined into components.
 """
 
@@ -21,7 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -220,7 +222,48 @@ def lowest_reachable(link: np.ndarray) -> np.ndarray:
 def _confirmed(docs: DataFrame, groups: DataFrame, s: NearDuplicateSettings, scratch: Scratch) -> DataFrame:
     """Links between members of a group, from their full sets: enough of them to connect what is linked."""
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / s.block).alias("blocks"))
-    members = groups.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    members = scratch.keep(groups.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("id"), "blocks")), "members")
+    # The first block meets every other one; a group of one block is compared with itself.
+    other = F.when(F.col("block") > 0, F.array(F.lit(0).cast("long"))).when(F.col("blocks") == 1, F.array("block"))
+    first = members.withColumn("other", F.explode(F.coalesce(other, F.sequence(F.lit(1).cast("long"), F.col("blocks") - 1))))
+    links = scratch.keep(_compared(docs, first, s, scratch), "first-links")
+    large = members.where("blocks > 1")
+    if large.isEmpty():
+        return links
+    open_members = scratch.keep(_still_open(large.select("component", "id"), connected_components(links, scratch), s), "open-members")
+    if open_members.isEmpty():
+        return links
+    others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    apart = "other != block and (pooled or other < start or other >= stop)"
+    return links.unionByName(_compared(docs, open_members.withColumn("other", others).where(apart), s, scratch))
+
+
+def _still_open(members: DataFrame, clusters: DataFrame, s: NearDuplicateSettings) -> DataFrame:
+    """New blocks for the members of large groups, without groups that are linked throughout.
+
+    A cluster of linked members that fills a block gets blocks of its own, ``start`` to
+    ``stop``, which needn't be compared with each other.  All other members are ``pooled``.
+    """
+    known = members.join(clusters.select("id", F.col("component").alias("cluster")), "id", "left")
+    full = known.where("cluster is not null").groupBy("cluster").agg(F.count("*").alias("_n")).where(F.col("_n") >= s.block)
+    known = known.join(full, "cluster", "left").withColumn("cluster", F.when(F.col("_n").isNotNull(), F.col("cluster"))).drop("_n")
+    parts = known.groupBy("component", "cluster").agg(F.ceil(F.count("*") / s.block).alias("own"))
+    group = Window.partitionBy("component")
+    upto = group.orderBy("cluster").rowsBetween(Window.unboundedPreceding, 0)
+    parts = parts.select(
+        F.col("component").alias("_component"), F.col("cluster").alias("_cluster"), "own",
+        F.sum("own").over(upto).alias("stop"), F.sum("own").over(group).alias("blocks"), F.count("*").over(group).alias("_parts"),
+    ).where("_parts > 1 or _cluster is null")
+    same = (F.col("component") == F.col("_component")) & F.col("cluster").eqNullSafe(F.col("_cluster"))
+    start = F.col("stop") - F.col("own")
+    return known.join(parts, same).select(
+        "component", "id", "blocks", start.alias("start"), "stop", F.col("cluster").isNull().alias("pooled"),
+        (start + F.pmod(F.xxhash64("id"), "own")).alias("block"),
+    )
+
+
+def _compared(docs: DataFrame, members: DataFrame, s: NearDuplicateSettings, scratch: Scratch) -> DataFrame:
+    """Links found by comparing each member's ``block`` with its ``other``, both blocks of one group."""
     kind = docs.schema["id"]
     held = T.StructType([kind, T.StructField("shingles", T.BinaryType())])
 
@@ -231,14 +274,9 @@ def _confirmed(docs: DataFrame, groups: DataFrame, s: NearDuplicateSettings, scr
                 own = [shingles[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(own, pa.binary())], names=held.names)
 
-    sets = _among(docs.where("id is not null"), "id", groups, scratch).mapInArrow(to_sets, held)
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    tasks = (
-        members.join(sets, "id")
-        .withColumn("other", other)
-        .where("blocks = 1 or other != block")
-        .select(F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("task"), "id", "shingles")
-    )
+    sets = _among(docs.where("id is not null"), "id", members, scratch).mapInArrow(to_sets, held)
+    task = F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("task")
+    tasks = members.select("id", task).join(sets, "id").select("task", "id", "shingles")
     edges = T.StructType([T.StructField("a", kind.dataType), T.StructField("b", kind.dataType)])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

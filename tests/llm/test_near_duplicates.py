@@ -4,7 +4,7 @@ import re
 import numpy as np
 import pytest
 
-from creditloop.llm.near_duplicates import NearDuplicateSettings, first_copies, likely_similarity, near_duplicates, registers
+from creditloop.llm.near_duplicates import NearDuplicateSettings, _still_open, first_copies, likely_similarity, near_duplicates, registers
 from creditloop.llm.words import mix
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -57,6 +57,18 @@ def test_components_equal_a_comparison_of_all_pairs(spark, width):
     assert all(r["kept"] == (r["component_id"] == r["doc_id"]) for r in found)
 
 
+def test_linked_members_are_not_compared_again(spark):
+    members = spark.createDataFrame([("g", i) for i in range(100)] + [("h", i) for i in range(200, 240)], "component string, id long")
+    # Group g: two clusters of 40 and 30, one too small for a block, and single members.  Group h: linked throughout.
+    clusters = [(i, 0) for i in range(40)] + [(i, 40) for i in range(40, 70)] + [(i, 70) for i in range(70, 75)] + [(i, 200) for i in range(200, 240)]
+    clusters = spark.createDataFrame(clusters, "id long, component long")
+    found = {r["id"]: r for r in _still_open(members, clusters, NearDuplicateSettings(block=10)).collect()}
+    assert set(found) == set(range(100))
+    assert all(r["start"] <= r["block"] < r["stop"] and r["blocks"] == 10 for r in found.values())
+    spans = [{(r["start"], r["stop"], r["pooled"]) for i, r in found.items() if a <= i < b} for a, b in ((0, 40), (40, 70), (70, 100))]
+    assert spans == [{(3, 7, False)}, {(7, 10, False)}, {(0, 3, True)}]
+
+
 def test_empty_table_repeated_rows_and_null_ids(spark):
     schema = "doc_id long, text string"
     assert near_duplicates(spark.createDataFrame([], schema)).count() == 0
