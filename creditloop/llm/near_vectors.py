@@ -3,7 +3,8 @@
 Each unit vector is cut into halves.  A codebook per half maps it to one cell of a
 product grid, so a few codewords give many cells.  For a query, cells are visited in
 order of the chance that a vector at the threshold lies there, until the chances add
-up to the target recall.  All vectors of the visited cells are then compared.
+up to the target recall.  All vectors of the visited cells are then compared.  Of two cells,
+only one side visits the other, and a link found there counts for both vectors.
 
 How far neighbours lie apart in each direction is measured: on close pairs of a sample,
 the walk is widened until it finds the target share of them.
@@ -12,13 +13,14 @@ the walk is widened until it finds the target share of them.
 from __future__ import annotations
 
 import heapq
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,20 +29,26 @@ from creditloop.llm.near_duplicates import lowest_reachable
 from creditloop.llm.runs import sorted_runs
 from creditloop.session import Scratch
 
+# Roles of a row in a cell: stored there, asking in its own cell, or asking in another's.
+_STORED, _NEIGHBOUR, _VISITOR = 0, 1, 2
+
 
 @dataclass(frozen=True)
 class VectorIndexSettings:
     """``fit_rows`` bounds the sample that the codebooks are fitted on; every row is indexed.
 
     The number of codewords follows the number of rows, for ``cell_rows`` rows a cell
-    on average.
+    on average.  A row is sent to every cell that it visits, so large cells keep the shuffle
+    small, while comparing their rows is cheap: ``block`` by ``block`` at a time.  One task
+    gets up to ``part_bytes`` of vectors from either side of a cell.
     """
 
     cosine: float = 0.9
     recall: float = 0.999
     fit_rows: int = 20_000
-    cell_rows: int = 64
+    cell_rows: int = 4096
     block: int = 1024
+    part_bytes: int = 8 << 20
 
 
 def unit_vectors(column: pa.Array) -> list[bytes | None]:
@@ -120,6 +128,12 @@ def visited_cells(first: np.ndarray, second: np.ndarray, recall: float) -> list[
     return out
 
 
+def asked_cells(own: int, visited: np.ndarray) -> np.ndarray:
+    """A row's own cell, and those visited cells whose rows don't ask back: of any two cells, one asks the other."""
+    asks = (visited > own) == ((visited + own) % 2 == 0)
+    return np.append(visited[asks & (visited != own)], own)
+
+
 def close_pairs(sample: np.ndarray, cosine: float, most: int = 2000) -> np.ndarray:
     """Pairs of different sample rows at the threshold or up to a fifth of the way above it.
 
@@ -248,60 +262,70 @@ def _compare(classes: DataFrame, total: int, kind: T.StructField, s: VectorIndex
                 points = np.frombuffer(b"".join(batch.column("unit").to_pylist())).reshape(batch.num_rows, -1)
                 own_a, first = cell_chances(points[:, :middle], books[0], spread)
                 own_b, second = cell_chances(points[:, middle:], books[1], spread)
-                visits = pa.array([x.tolist() for x in visited_cells(first, second, s.recall)], pa.list_(pa.int64()))
-                cells = pa.array(own_a * len(books[1]) + own_b)
+                cells = own_a * len(books[1]) + own_b
+                asked = [asked_cells(own, visited).tolist() for own, visited in zip(cells, visited_cells(first, second, s.recall))]
+                visits = pa.array(asked, pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), batch.column("unit"), batch.column("copies"), cells, visits], names=placed.names
+                    [batch.column("id"), batch.column("unit"), batch.column("copies"), pa.array(cells), visits], names=placed.names
                 )
 
     cells = scratch.keep(classes.select("id", "unit", "copies").mapInArrow(place, placed), "cells")
-    parts = F.ceil(F.count("*") / s.block)
+    parts = F.ceil(F.count("*") / max(s.block, s.part_bytes // (8 * sample.shape[1])))
     stored = cells.groupBy("cell").agg(parts.alias("stored"))
     visits = cells.select("id", F.explode("visits").alias("cell"))
     asked = visits.groupBy("cell").agg(parts.alias("asked"))
     grid = scratch.keep(stored.join(asked, "cell"), "grid")
 
-    def dealt(rows: DataFrame, own: str, other: str, query: bool) -> DataFrame:
+    def dealt(rows: DataFrame, own: str, other: str, role: Column) -> DataFrame:
         """Deal the rows of a cell to parts, and send each to all parts of the other side."""
-        spot = F.pmod(F.xxhash64("id", F.lit(query)), F.col(own))
+        spot = F.pmod(F.xxhash64("id", F.lit(own)), F.col(own))
         each = rows.join(grid, "cell").select(
-            "cell", "id", "unit", "copies", spot.alias(own), F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
+            "cell", "id", "unit", "copies", role.alias("role"), spot.alias(own), F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
         )
-        return each.select(F.xxhash64("cell", F.col("stored").cast("long"), F.col("asked").cast("long")).alias("task"), "id", "unit", "copies", F.lit(query).alias("query"))
+        return each.select(F.xxhash64("cell", F.col("stored").cast("long"), F.col("asked").cast("long")).alias("task"), "id", "unit", "copies", "role")
 
-    queries = dealt(cells.select("id", "unit", "copies", F.explode("visits").alias("cell")), "asked", "stored", True)
-    members = dealt(cells.select("id", "unit", "copies", "cell"), "stored", "asked", False)
+    visitors = cells.select("id", "unit", "copies", F.col("cell").alias("home"), F.explode("visits").alias("cell"))
+    queries = dealt(visitors, "asked", "stored", F.when(F.col("home") == F.col("cell"), _NEIGHBOUR).otherwise(_VISITOR))
+    members = dealt(cells.select("id", "unit", "copies", "cell"), "stored", "asked", F.lit(_STORED))
     result = T.StructType([kind, T.StructField("links", T.LongType()), T.StructField("other", kind.dataType)])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in sorted_runs(batches, "task"):
-            query = run.column("query").to_numpy(zero_copy_only=False)
-            asks, has = np.flatnonzero(query), np.flatnonzero(~query)
-            if not len(asks) or not len(has):
-                continue
+            role = run.column("role").to_numpy(zero_copy_only=False)
             points = np.frombuffer(b"".join(run.column("unit").to_pylist())).reshape(run.num_rows, -1)
-            ids = run.column("id")
+            ids, copies = run.column("id"), run.column("copies").to_numpy()
             names = ids.dictionary_encode().indices.to_numpy(zero_copy_only=False)
-            near = (points[asks] @ points[has].T >= s.cosine) & (names[asks][:, None] != names[has][None, :])
-            row, column = np.flatnonzero(near.any(1)), np.flatnonzero(near.any(0))
-            if not len(row):
-                continue
-            counts = near[row] @ run.column("copies").to_numpy()[has]
-            yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array(asks[row])), pa.array(counts), pa.nulls(len(row), ids.type)], names=result.names
-            )
-            # Both sides as one graph: a query and its stored row are the same vector, which later steps bring together.
-            n = len(row)
-            graph = np.zeros((n + len(column), n + len(column)), dtype=bool)
-            graph[:n, n:] = near[np.ix_(row, column)]
-            graph |= graph.T
-            root = lowest_reachable(graph)
-            own = np.flatnonzero(root != np.arange(len(root)))
-            spots = np.concatenate([asks[row], has[column]])
-            yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array(spots[own])), pa.array(np.zeros(len(own), dtype=np.int64)), ids.take(pa.array(spots[root[own]]))],
-                names=result.names,
-            )
+            stored = np.flatnonzero(role == _STORED)
+            for asker in (_NEIGHBOUR, _VISITOR):
+                asking = np.flatnonzero(role == asker)
+                for i, j in itertools.product(range(0, len(asking), s.block), range(0, len(stored), s.block)):
+                    asks, has = asking[i:i + s.block], stored[j:j + s.block]
+                    near = points[asks] @ points[has].T >= s.cosine
+                    if asker == _NEIGHBOUR:
+                        near &= names[asks][:, None] != names[has][None, :]
+                    row, column = np.flatnonzero(near.any(1)), np.flatnonzero(near.any(0))
+                    if not len(row):
+                        continue
+                    near = near[np.ix_(row, column)]
+                    asks, has = asks[row], has[column]
+                    yield counted(ids.take(pa.array(asks)), near @ copies[has])
+                    if asker == _VISITOR:
+                        yield counted(ids.take(pa.array(has)), copies[asks] @ near)
+                    # Both sides as one graph: a query and its stored row are the same vector, which later steps bring together.
+                    n = len(row)
+                    graph = np.zeros((n + len(column), n + len(column)), dtype=bool)
+                    graph[:n, n:] = near
+                    graph |= graph.T
+                    root = lowest_reachable(graph)
+                    own = np.flatnonzero(root != np.arange(len(root)))
+                    spots = np.concatenate([asks, has])
+                    yield pa.RecordBatch.from_arrays(
+                        [ids.take(pa.array(spots[own])), pa.array(np.zeros(len(own), dtype=np.int64)), ids.take(pa.array(spots[root[own]]))],
+                        names=result.names,
+                    )
+
+    def counted(ids: pa.Array, links: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([ids, pa.array(links), pa.nulls(len(ids), ids.type)], names=result.names)
 
     both = queries.unionByName(members)
     return scratch.keep(both.repartition("task").sortWithinPartitions("task").mapInArrow(compare, result), "links")

@@ -1,6 +1,6 @@
 import numpy as np
 
-from creditloop.llm.near_vectors import VectorIndexSettings, vector_links
+from creditloop.llm.near_vectors import VectorIndexSettings, asked_cells, vector_links
 
 
 def test_links_equal_all_cosines(spark):
@@ -45,3 +45,22 @@ def test_correlated_vectors_and_several_lengths(spark):
     links = (unit @ unit.T >= 0.9).sum(1) - 1
     assert sum(found[i][0] for i in range(len(points))) >= 0.995 * links.sum()
     assert [found[i] for i in range(5000, 5004)] == [(1, 5000), (1, 5000), (0, 5002), (0, 5003)]
+
+
+def test_of_two_cells_one_asks_the_other():
+    cells = np.arange(9)
+    asked = {own: set(asked_cells(own, cells).tolist()) for own in cells.tolist()}
+    assert all(own in asked[own] for own in asked)
+    assert all((b in asked[a]) != (a in asked[b]) for a in asked for b in asked if a != b)
+    assert {len(found) for found in asked.values()} == {5}
+
+
+def test_links_count_for_both_vectors_across_parts_of_cells(spark):
+    draw = np.random.default_rng(5)
+    points = np.repeat(draw.normal(size=(60, 24)), 20, axis=0) + draw.normal(size=(1200, 24)) * 0.2
+    rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    unit = points / np.linalg.norm(points, axis=1)[:, None]
+    links = (unit @ unit.T >= 0.9).sum(1) - 1
+    for settings in (VectorIndexSettings(), VectorIndexSettings(cell_rows=200, block=32, part_bytes=1)):
+        got = {r["vec_id"]: r["n_links"] for r in vector_links(rows, settings=settings).collect()}
+        assert [got[i] for i in range(len(points))] == links.tolist()
