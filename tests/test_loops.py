@@ -1,6 +1,7 @@
 """The loops around retraining, with small trees, and the audits of raw and logged features."""
 
 import datetime as dt
+import threading
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -44,6 +45,21 @@ def test_monitor_backtest_carries_the_live_model(spark, small, scratch):
     assert (rows[2]["live_version"], rows[2]["live_cutoff"]) == (1, MONTHS[0])
 
 
+def test_monitor_backtest_fits_several_dates_at_once(spark, small, scratch, monkeypatch):
+    history = spark.read.parquet(f"{small}/loan_history.parquet")
+    both, met = threading.Barrier(2, timeout=20), []
+
+    def fit_beside_another(history, cutoff, params):
+        both.wait()
+        met.append(cutoff)
+        raise retrain.GuardError("made up for this test")
+
+    monkeypatch.setattr(retrain, "fit_candidate", fit_beside_another)
+    dates = [*MONTHS, dt.date(2026, 3, 1)]
+    rows = monitor.backtest_monitor(history, None, Registry(spark, scratch + "/registry"), dates, SMALL).collect()
+    assert sorted(met) == dates and [r["action"] for r in rows] == ["failed"] * 4
+
+
 def test_grid_search_picks_a_point_and_records_it(spark, small, scratch):
     history = spark.read.parquet(f"{small}/loan_history.parquet")
     row = training_jobs.retrain_with_grid(history, Registry(spark, scratch + "/registry"), MONTHS[2], {"max_depth": (1, 2), "n_estimators": (2,)}).first()
