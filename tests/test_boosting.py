@@ -7,7 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from creditloop.operators.boosting import best_split, bin_edges, fit_boosted_trees, level_sums, merge_quantiles, QUANTILES
+from creditloop.operators.boosting import best_split, bin_edges, block_quantiles, fit_boosted_trees, level_sums, merge_quantiles, QUANTILES, task_count
 
 
 def classifier(trees: int, **more) -> GBTClassifier:
@@ -56,3 +56,16 @@ def test_missing_values_are_refused(spark):
     df = spark.createDataFrame([(1.0, 0.0, 1.0), (None, 1.0, 1.0)], "a double, label double, w double")
     with pytest.raises(Exception, match="must not be null"):
         fit_boosted_trees(df, ["a"], classifier(1))
+
+
+def test_fits_that_run_together_share_the_cores():
+    assert [task_count(6_300_000, 8, fits) for fits in (1, 2, 4, 20)] == [8, 4, 2, 1]
+    assert task_count(0, 8) == 1 and task_count(1000, 8, 4) == 1
+    # Large tables still get more tasks, up to one per core.
+    assert task_count(60_000_000, 8, 4) == 4 and task_count(10**9, 8, 4) == 8
+
+
+def test_quantiles_of_a_block_are_nearest_values():
+    values = np.random.default_rng(5).random((2, 777))
+    expected = np.quantile(values, np.linspace(0, 1, QUANTILES + 1), axis=1, method="nearest").T
+    assert (block_quantiles(values) == expected).all()
