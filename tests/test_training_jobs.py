@@ -141,3 +141,15 @@ def test_approximate_report_follows_its_own_edges(spark, medium):
         psi = float(((shares[0] - shares[1]) * np.log(shares[0] / shares[1])).sum())
         assert report.loc[name, "psi"] == pytest.approx(psi, abs=1e-9)
         assert bool(report.loc[name, "drifted"]) == (psi > 0.05)
+
+
+def test_a_fit_does_not_cache_its_slice(spark, small, monkeypatch):
+    cached = []
+
+    def count_cached(*_):
+        cached.append(spark.sparkContext._jsc.getPersistentRDDs().size() - before)
+
+    monkeypatch.setattr(rt.training, "fit", count_cached)
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    rt.fit_candidate(spark.read.parquet(f"{small}/loan_history.parquet"), dt.date(2026, 1, 1))
+    assert cached == [0]
